@@ -1,0 +1,52 @@
+"""Search that gives up a measured share of the true best hits to skip more of the items."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelrank.functions.vectors import SCORE_PLACES
+from reelrank.operators.vector_search.index import VectorIndex
+
+# How far above its mean score a group of items is assumed to reach, as a share of the way to its
+# proven bound. 1 is exact; less skips more groups.
+REACHES = (1.0, 0.92, 0.87, 0.83, 0.8, 0.77, 0.74, 0.7, 0.65, 0.6)
+TRIAL_QUERIES = 400
+DEFAULT_RECALL = 0.96
+
+
+def approximate_top_k(
+    index: VectorIndex,
+    queries: DataFrame,
+    keys: Sequence[str],
+    recall: float,
+    seen: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``index.top_k``, but only about ``recall`` of the hits are among the true best.
+
+    Scores, filters and list lengths stay exact, since nothing is skipped until a list is full.
+    """
+    reach = choose_reach(index, queries, keys, recall)
+    return index.top_k(queries.withColumn("reach", F.lit(reach)), keys, seen)
+
+
+def choose_reach(
+    index: VectorIndex, queries: DataFrame, keys: Sequence[str], recall: float
+) -> float:
+    """The shortest reach that achieves ``recall`` in a trial against the exact search.
+
+    How much can be skipped depends on the vectors, so it is measured and not assumed.
+    """
+    drawn = queries.where(F.col("k") > 0).orderBy(F.xxhash64(*keys)).limit(TRIAL_QUERIES)
+    trials = drawn.withColumn("reach", F.explode(F.lit(list(REACHES))))
+    exact_last = F.min(F.when(F.col("reach") == 1, F.col("score"))).over(Window.partitionBy(*keys))
+    enough = (
+        index.top_k(trials, [*keys, "reach"])
+        .withColumn("good", (F.col("score") >= exact_last - 10.0**-SCORE_PLACES).cast("double"))
+        .groupBy(*keys, "reach")
+        .agg(F.avg("good").alias("recall"))
+        .groupBy("reach")
+        .agg(F.avg("recall").alias("recall"))
+        .where(F.col("recall") >= recall)
+    )
+    return min((row.reach for row in enough.collect()), default=1.0)
