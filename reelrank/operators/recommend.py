@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import distinct_genres
-from reelrank.functions.vectors import WIDTH, cosine, dot, norm
+from reelrank.functions.vectors import WIDTH, cosine, dot, is_usable, norm
 from reelrank.operators.ranking import by_score, number_rows, top_rows
 from reelrank.operators.ratings import best_first, liked_pairs, rated_pairs, valid_ratings
 from reelrank.operators.skew import HotKeys, salted_join
@@ -52,6 +52,14 @@ def similar(
     return _nearest(queries, others, id_column, COSINE, k, recall=recall)
 
 
+def match_vectors(
+    queries: DataFrame, movies: DataFrame, k: int, by_cosine: bool = False, width: int = WIDTH
+) -> DataFrame:
+    """``query_id, rank, movie_id, score``: the best ``k`` movies for each usable query vector."""
+    usable = queries.select("query_id", "vector").where(is_usable(F.col("vector"), width))
+    return _nearest(usable, movies, "movie_id", COSINE if by_cosine else DOT, k)
+
+
 def _nearest(
     queries: DataFrame,
     items: DataFrame,

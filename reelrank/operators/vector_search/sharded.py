@@ -196,6 +196,8 @@ class ShardedIndex:
         parts = items.groupBy("region").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts"))
         slices = visits.groupBy("region").agg(F.ceil(F.sum(hits) / BLOCK_HITS).alias("slices"))
         sizes = parts.join(slices, "region").toArrow()
+        blocks = to_numpy(sizes["parts"]) * to_numpy(sizes["slices"])
+        sizes = sizes.append_column("first_block", pa.array(blocks.cumsum() - blocks))
         grid = F.broadcast(self._spark.createDataFrame(sizes))
 
         def each(count: str) -> Column:
@@ -213,11 +215,14 @@ class ShardedIndex:
             lists = located.groupBy(*where).agg(F.collect_set("item_id").alias("seen"))
             visits = visits.join(lists, where, "left")
 
-        block = ["region", "part", "slice"]
-        tasks = max(int(to_numpy(sizes["parts"]) @ to_numpy(sizes["slices"])), 1)
-        tasks = min(tasks, 32 * self._spark.sparkContext.defaultParallelism)
-        sides = [visits, items.withColumn("slice", each("slices"))]
-        left, right = (side.repartition(tasks, *block).groupBy(*block) for side in sides)
+        block = F.col("first_block") + F.col("part") * F.col("slices") + F.col("slice")
+        left, right = (
+            side.withColumn("block", block.cast("int"))
+            .drop(*grid.columns, "part", "slice")
+            .repartitionById(max(int(blocks.sum()), 1), "block")
+            .groupBy("block")
+            for side in (visits, items.withColumn("slice", each("slices")))
+        )
         metric, nothing = self._metric, to_arrow_schema(schema).empty_table()
 
         def run(queries: pa.Table, members: pa.Table) -> pa.Table:

@@ -1,6 +1,8 @@
 """The views of the input tables that the ready-made queries share."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.catalog import build_catalog, with_poster_urls
 from reelrank.operators.models import usable_vectors
@@ -9,11 +11,19 @@ from reelrank.operators.ratings import valid_ratings
 from reelrank.schemas import MOVIES, USERS
 from reelrank.scratch import new_folder
 from reelrank.sources.store import Store
-from reelrank.sources.tables import InputTables
+from reelrank.sources.tables import read_table
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A folder of ``<name>.parquet`` input tables, with what is commonly derived from them."""
 
+    spark: SparkSession
+    folder: str
 
-class Dataset(InputTables):
-    """A folder of input tables, with what is commonly derived from them."""
+    def read(self, name: str) -> DataFrame:
+        """One input table, as delivered."""
+        return read_table(self.spark, name, f"{self.folder}/{name}.parquet")
 
     def catalog(self) -> DataFrame:
         """The cleaned movies that have a link."""

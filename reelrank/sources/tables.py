@@ -1,6 +1,4 @@
-"""The input tables of the service: one Parquet table per name in a folder."""
-
-from dataclasses import dataclass
+"""The Parquet tables that the service is fed with, as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,16 +27,9 @@ INPUT_SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
-class InputTables:
-    """Reads ``<folder>/<name>.parquet`` with the declared schema, so no file is opened early."""
-
-    spark: SparkSession
-    folder: str
-
-    def read(self, name: str) -> DataFrame:
-        """The table of that name, as delivered."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet files at ``path`` as input table ``name``, with its declared schema."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
 def read_table_stream(

@@ -1,16 +1,35 @@
-"""Helpers for comparing results with DuckDB and with plain NumPy."""
+"""Helpers for comparing results with DuckDB and with plain NumPy, and for killing jobs."""
 
 import math
 from collections import defaultdict
+from unittest import mock
 
 import duckdb
 import numpy as np
 
+from reelrank.sources.commits import CommitLog
 from reelrank.sources.tables import INPUT_SCHEMAS
 
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Killed(Exception):
+    """Stands in for the death of a job."""
+
+
+def kill_at_commit(fatal, committed=False):
+    """A context in which jobs die just before commit number ``fatal``, or just after it."""
+    write = CommitLog.write
+
+    def dying_write(log, number, content):
+        if number != fatal or committed:
+            write(log, number, content)
+        if number == fatal:
+            raise Killed
+
+    return mock.patch.object(CommitLog, "write", dying_write)
+
+
 def run_sql(folder, statement):
     """A DuckDB relation for ``statement`` over the input tables in ``folder``."""
     connection = duckdb.connect()
