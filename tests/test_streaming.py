@@ -127,5 +127,6 @@ def test_a_running_server_switches_to_a_retrained_model(spark, data, store, tmp_
     finally:
         answering.stop()
     before, after = sorted(store.read(schemas.LIVE_ANSWERS).collect())
-    assert (before.status, before.model_commit) == ("no_vector", 1)
+    # Commit 1 stocks the store, 2 only loads ratings, and 3 loads more and retrains.
+    assert (before.status, before.model_commit) == ("no_vector", 2)
     assert (after.status, len(after.hit_ids), after.model_commit) == ("ok", 10, 3)
