@@ -15,7 +15,7 @@ from reelrank.operators.ranking import DEFAULT_LIST_SIZE
 from reelrank.operators.training import Settings
 from reelrank.recommender import Recommender
 from reelrank.session import build_session
-from reelrank.sources.files import read_exports, read_line_stream, read_lines
+from reelrank.sources.files import read_exports, read_line_stream
 from reelrank.sources.store import Store
 from reelrank.sources.tables import read_table, read_table_stream
 from reelrank.streaming.loading import follow_rating_lines
@@ -79,7 +79,7 @@ def _build(store: Store, args: argparse.Namespace) -> None:
 )
 def _load_ratings(store: Store, args: argparse.Namespace) -> None:
     """Check new rating files line by line and append the good lines."""
-    counts = ratings.load_rating_lines(store, read_lines(store.spark, args.files), args.commits)
+    counts = ratings.load_rating_files(store, args.files, args.commits)
     print(f"stored {counts.source_rows} of {counts.input_rows} new lines")
 
 

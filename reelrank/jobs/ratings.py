@@ -22,8 +22,8 @@ from reelrank.schemas import (
     conform,
 )
 from reelrank.scratch import cached, materialize
-from reelrank.sources.files import list_files, read_csv_text
-from reelrank.sources.store import Store, Transaction
+from reelrank.sources.files import exact_paths, list_files, read_csv_text, read_lines
+from reelrank.sources.store import Snapshot, Store, Transaction
 
 ACCEPTED, REJECTED = "reason IS NULL", "reason IS NOT NULL"
 
@@ -43,14 +43,20 @@ def append_ratings(transaction: Transaction, checked: DataFrame) -> LoadCounts:
 def load_rating_csv(store: Store, path: str) -> LoadCounts:
     """Load the header CSV files at ``path`` that the store does not hold yet, in one commit."""
     with store.transaction() as transaction:
-        files = list_files(store.spark, path)
-        loaded = transaction.read(LOADED_FILES)
-        new_files = materialize(files.join(loaded, "file_name", "left_anti"))
-        if new_files.isEmpty():
+        new_files = _not_loaded(transaction, list_files(store.spark, path))
+        paths = exact_paths(new_files)
+        if not paths:
             return LoadCounts()
-        rows = read_csv_text(store.spark, path).join(new_files, "file_name", "left_semi")
         transaction.append(LOADED_FILES, new_files)
-        return append_ratings(transaction, check_ratings(rows))
+        return append_ratings(transaction, check_ratings(read_csv_text(store.spark, paths)))
+
+
+def load_rating_files(store: Store, path: str, commits: int = 1) -> LoadCounts:
+    """:func:`load_rating_lines` for the files at ``path``, opening only those that are new."""
+    paths = exact_paths(_not_loaded(store.snapshot(), list_files(store.spark, path)))
+    if not paths:
+        return LoadCounts()
+    return load_rating_lines(store, read_lines(store.spark, paths), commits)
 
 
 def load_rating_lines(store: Store, lines: DataFrame, commits: int = 1) -> LoadCounts:
@@ -59,12 +65,11 @@ def load_rating_lines(store: Store, lines: DataFrame, commits: int = 1) -> LoadC
     The files are shared out over ``commits`` commits. More of them mean less work to repeat after
     a stop, at the price of one more scan of the lines each.
     """
-    files = lines.select("file_name").distinct()
-    pending = materialize(files.join(store.read(LOADED_FILES), "file_name", "left_anti"))
+    pending = materialize(_not_loaded(store.snapshot(), lines.select("file_name").distinct()))
     numbered, n_files = number_rows(pending, "file_name")
     if not n_files:
         return LoadCounts()
-    large_files, loads = HotKeys(lines, "file_name"), []
+    large_files, loads = HotKeys.of(lines, "file_name"), []
     for turn in range(min(commits, n_files)):
         with store.transaction() as transaction:
             due = transaction.append(LOADED_FILES, numbered.where(F.col("number") % commits == turn))
@@ -73,6 +78,10 @@ def load_rating_lines(store: Store, lines: DataFrame, commits: int = 1) -> LoadC
     return LoadCounts(*map(sum, zip(*loads)))
 
 
+def _not_loaded(snapshot: Snapshot, files: DataFrame) -> DataFrame:
+    return files.join(snapshot.read(LOADED_FILES), "file_name", "left_anti")
+
+
 def merge_current_ratings(transaction: Transaction, checked: DataFrame) -> None:
     """Keep one rating per user and movie: the latest, then the highest. Quarantine faulty rows."""
     with cached(checked):

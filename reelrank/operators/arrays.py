@@ -12,6 +12,13 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def optional(rows: pa.Table | pa.RecordBatch, name: str, default: float) -> np.ndarray:
+    """A column with ``default`` for its nulls, or everywhere if the rows lack that column."""
+    if name not in rows.column_names:
+        return np.full(len(rows), default)
+    return to_numpy(pc.fill_null(rows[name], default))
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix of doubles, one row per list."""
     return to_numpy(pc.list_flatten(column)).astype(np.float64).reshape(len(column), -1)

@@ -19,7 +19,7 @@ def liked_since_training(log: DataFrame, users: DataFrame, movies: DataFrame) ->
         .agg(F.max("rated_time").alias("rated_time"))
     )
     scorable = salted_join(recent, movies.select("movie_id"), "movie_id", "left_semi")
-    dated = salted_join(scorable, trained, "user_id", hot=HotKeys(recent, "user_id"))
+    dated = salted_join(scorable, trained, "user_id", hot=HotKeys.of(recent, "user_id"))
     return dated.where(F.col("rated_time") > F.col("trained_at")).select("user_id", "movie_id")
 
 

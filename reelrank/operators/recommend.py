@@ -127,11 +127,11 @@ def explain(lists: DataFrame, ratings: DataFrame, movies: DataFrame, width: int
     measured = materialize(movies.select("movie_id", "vector", norm("vector", width).alias("norm")))
     listed = salted_join(lists, measured, "movie_id")
     liked = salted_join(
-        liked_pairs(ratings), measured, "movie_id", hot=HotKeys(ratings, "movie_id")
+        liked_pairs(ratings), measured, "movie_id", hot=HotKeys.of(ratings, "movie_id")
     ).withColumnsRenamed({name: f"liked_{name}" for name in measured.columns})
     similarity = cosine(dot("vector", "liked_vector", width), F.col("norm"), F.col("liked_norm"))
     compared = (
-        salted_join(liked, listed, "user_id", hot=HotKeys(ratings, "user_id"))
+        salted_join(liked, listed, "user_id", hot=HotKeys.of(ratings, "user_id"))
         .where(F.col("liked_movie_id") != F.col("movie_id"))
         .select("user_id", F.col("rank").alias("place"), "liked_movie_id", similarity.alias("similarity"))
     )

@@ -1,5 +1,6 @@
 """Spreading keys that are too frequent for one task, such as a shared guest account."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,27 +17,40 @@ MAX_SHARES = 100_000
 
 
 class HotKeys:
-    """The most frequent values of an id column, estimated from one light pass over it.
+    """The most frequent values of a key column, each with its number of shares.
 
     The list is fixed once found, so both sides of a join and every retry agree on it. It decides
     only where rows are processed, never which rows are.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        shares = F.least(F.ceil(F.col("count") / SAMPLED_PER_SHARE), F.lit(MAX_SHARES))
+    def __init__(self, key: str, table: DataFrame | None):
+        self._key, self._table = key, table
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "HotKeys":
+        """Estimate them in one light pass over ``rows``."""
+        one_in = ROWS_PER_SHARE / SAMPLED_PER_SHARE
+        sampled = rows.select(key).sample(1 / one_in, seed=1).groupBy(key).count()
+        return cls.from_counts(sampled, key, F.col("count") * one_in)
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, key: str, count: Column, rows_per_share: int | None = None
+    ) -> "HotKeys":
+        """Take them from a table that already has one row and a ``count`` per key."""
+        shares = F.least(F.ceil(count / (rows_per_share or ROWS_PER_SHARE)), F.lit(MAX_SHARES))
         found = (
-            rows.select(F.xxhash64(key).alias("_hot"))
-            .sample(SAMPLED_PER_SHARE / ROWS_PER_SHARE, seed=1)
-            .groupBy("_hot")
-            .count()
-            .where(F.col("count") > SAMPLED_PER_SHARE)
-            .select("_hot", shares.cast("int").alias("_shares"))
+            counts.select(F.xxhash64(key).alias("_hot"), shares.cast("int").alias("_shares"))
+            .where(F.col("_shares") > 1)
             .orderBy(F.desc("_shares"))
-            .limit(MAX_HOT_KEYS)
-            .toArrow()
+            .take(MAX_HOT_KEYS)
         )
-        self._key = key
-        self._table = rows.sparkSession.createDataFrame(found) if len(found) else None
+        if not found:
+            return cls(key, None)
+        # Keys with equal hashes share one entry, so that the join below never repeats a row.
+        by_hash = dict(found)
+        table = pa.table({"_hot": list(by_hash), "_shares": list(by_hash.values())})
+        return cls(key, counts.sparkSession.createDataFrame(table))
 
     def __bool__(self) -> bool:
         return self._table is not None
@@ -66,7 +80,7 @@ def salted_join(
     ``how`` is inner, left, left_semi or left_anti. Finding the hot keys evaluates ``rows``; when
     they are costly, pass ``hot`` as found on the table that they derive from.
     """
-    hot = HotKeys(rows, key) if hot is None else hot
+    hot = HotKeys.of(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
     salted = hot.split(rows, F.spark_partition_id())

@@ -1,30 +1,21 @@
-"""What one task does: match a batch of queries against a block of items of bounded size."""
+"""A bounded set of items as one task holds it: by tag, and in tiles of close vectors."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.functions.vectors import SCORE_PLACES
-from reelrank.operators.arrays import groups, is_among, to_matrix, to_numpy
-from reelrank.operators.vector_search.geometry import (
-    Boxes,
-    Frame,
-    Splits,
-    beats,
-    for_metric,
-    rounded,
-)
+from reelrank.operators.arrays import is_among, optional, to_matrix, to_numpy
+from reelrank.operators.vector_search.geometry import Boxes, Frame, Splits, for_metric
 
 # A matrix product covers at most this many items and queries, so that it stays in the CPU cache.
 TILE_ITEMS = 512
 TILE_QUERIES = 256
 
-# Queries are searched in chunks that ask for about this many hits, which bounds a task's memory.
-CHUNK_HITS = 200_000
-MIN_HITS_PER_QUERY = 40
+# A frame is fitted to about this many of a shelf's items.
+FRAME_ITEMS = 4096
 
 # Codes for a query that names no tag, and for a tag that no item of the block has.
 NO_TAG, ABSENT_TAG = -1, -2
@@ -32,29 +23,27 @@ NO_TAG, ABSENT_TAG = -1, -2
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def optional(queries: pa.Table, name: str, default: float) -> np.ndarray:
-    """A query column with ``default`` for its nulls, or everywhere if it was left out."""
-    if name not in queries.column_names:
-        return np.full(len(queries), default)
-    return to_numpy(pc.fill_null(queries[name], default))
+def in_runs(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Query positions in runs that suit one matrix product."""
+    return (rows[start : start + TILE_QUERIES] for start in range(0, len(rows), TILE_QUERIES))
 
 
 class Block:
-    """Items in id order. Each shelf is cut into tiles of close vectors when first searched."""
+    """Items in id order. Each shelf is cut into tiles when it is first searched."""
 
     def __init__(self, items: pa.Table, metric: str):
         items = items.sort_by("item_id")
         self.metric = metric
         self.ids = to_numpy(items["item_id"])
         self.vectors = for_metric(to_matrix(items["vector"]), metric)
-        self._tiles: dict[int, tuple[list[np.ndarray], Boxes | None]] = {}
+        self._tiles: dict[int, tuple[list[np.ndarray], Boxes]] = {}
         if "year" in items.column_names:
-            self.years = to_numpy(items["year"])
+            self._years = to_numpy(items["year"])
         if "tags" in items.column_names:
             tags = items["tags"].combine_chunks()
             coded = pc.dictionary_encode(tags.flatten())
-            self._tags = coded.dictionary
             owners = to_numpy(pc.list_parent_indices(tags))
+            self._tags = coded.dictionary
             self._tagged = np.unique(self._pair(to_numpy(coded.indices), owners))
 
     def tag_codes(self, queries: pa.Table, name: str) -> np.ndarray:
@@ -64,15 +53,21 @@ class Block:
         codes = to_numpy(pc.fill_null(pc.index_in(queries[name], self._tags), ABSENT_TAG))
         return np.where(to_numpy(queries[name].is_null()), NO_TAG, codes)
 
+    def members(self, shelf: int) -> np.ndarray:
+        """The positions of a shelf's items."""
+        count = len(self.ids)
+        if shelf == NO_TAG:
+            return np.arange(count)
+        start, end = np.searchsorted(self._tagged, [shelf * count, (shelf + 1) * count])
+        return self._tagged[start:end] - shelf * count
+
     def tiles(
         self, shelf: int, queries: np.ndarray, reach: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """A shelf's tiles as item positions, with :meth:`Boxes.bounds` of the queries in them."""
         if shelf not in self._tiles:
-            self._tiles[shelf] = self._cut(self._members(shelf), queries)
+            self._tiles[shelf] = self._cut(self.members(shelf), queries)
         tiles, boxes = self._tiles[shelf]
-        if boxes is None:
-            return tiles, np.full((len(queries), 1), np.inf), np.zeros((len(queries), 1))
         runs = (boxes.bounds(queries[run], reach[run]) for run in in_runs(np.arange(len(queries))))
         return tiles, *map(np.vstack, zip(*runs))
 
@@ -82,11 +77,12 @@ class Block:
         if "not_id" in names:
             own = self._positions(queries["not_id"])
             yield lambda query, item: item != own[query]
-        if "year_from" in names or "year_to" in names:
+        if "year_from" in names:
             first = optional(queries, "year_from", np.iinfo(np.int32).min)
+            yield lambda query, item: self._years[item] >= first[query]
+        if "year_to" in names:
             last = optional(queries, "year_to", np.iinfo(np.int32).max)
-            yield lambda query, item: self.years[item] >= first[query]
-            yield lambda query, item: self.years[item] <= last[query]
+            yield lambda query, item: self._years[item] <= last[query]
         if "with_tag" in names:
             needed = self.tag_codes(queries, "with_tag")
             yield lambda query, item: (needed[query] == NO_TAG) | self._has(needed[query], item)
@@ -95,11 +91,12 @@ class Block:
             yield lambda query, item: ~self._has(barred[query], item)
         if "seen" in names:
             lists = queries["seen"].combine_chunks()
-            owners, items = to_numpy(pc.list_parent_indices(lists)), self._positions(lists.flatten())
-            seen = np.sort(self._pair(owners, items)[items >= 0])
+            items = self._positions(lists.flatten())
+            seen = np.sort(self._pair(to_numpy(pc.list_parent_indices(lists)), items)[items >= 0])
             yield lambda query, item: ~is_among(self._pair(query, item), seen)
 
     def _pair(self, label: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """A label and an item position as one number that sorts by label first."""
         return label.astype(np.int64) * len(self.ids) + item
 
     def _has(self, tag: np.ndarray, item: np.ndarray) -> np.ndarray:
@@ -108,122 +105,15 @@ class Block:
         return found
 
     def _positions(self, ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Where ids stand in the block; -1 for nulls and for ids that it lacks."""
         values = to_numpy(pc.fill_null(ids, 0))
         known = is_among(values, self.ids) & to_numpy(ids.is_valid())
         return np.where(known, np.searchsorted(self.ids, values), -1)
 
-    def _members(self, shelf: int) -> np.ndarray:
-        count = len(self.ids)
-        if shelf == NO_TAG:
-            return np.arange(count)
-        start, end = np.searchsorted(self._tagged, [shelf * count, (shelf + 1) * count])
-        return self._tagged[start:end] - shelf * count
-
-    def _cut(self, members: np.ndarray, queries: np.ndarray) -> tuple[list, Boxes | None]:
-        if len(members) <= TILE_ITEMS:
-            return [members], None
-        frame = Frame.fit(self.vectors[members[:: len(members) // 4096 + 1]], queries, self.metric)
-        points = frame.points(self.vectors[members])
-        _, leaves = Splits.fit(points, math.ceil(math.log2(len(members) / TILE_ITEMS)))
-        tiles = [np.sort(members[leaf]) for leaf in leaves]
-        low = np.array([points[leaf].min(axis=0) for leaf in leaves])
-        high = np.array([points[leaf].max(axis=0) for leaf in leaves])
-        mean = np.array([self.vectors[tile].mean(axis=0) for tile in tiles])
-        return tiles, Boxes(frame, low, high, mean)
-
-
-def in_runs(rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Query positions in runs that suit one matrix product."""
-    return (rows[start : start + TILE_QUERIES] for start in range(0, len(rows), TILE_QUERIES))
-
-
-def best_matches(queries: pa.Table, block: Block, keys: Sequence[str]) -> Iterator[pa.Table]:
-    """Each query's best ``k`` items of the block: its keys, rank, item_id, score and rounded.
-
-    A query with ``floor`` and ``floor_id`` has a full list from other blocks that ends with this
-    rounded score and id, and gets only items that beat it.
-    """
-    queries = queries.combine_chunks()
-    for shelf, rows in groups(block.tag_codes(queries, "shelf")):
-        if shelf == ABSENT_TAG:
-            continue
-        wanted = np.minimum(to_numpy(queries["k"])[rows], len(block.ids))
-        for _, chunk in groups(np.maximum(wanted, MIN_HITS_PER_QUERY).cumsum() // CHUNK_HITS):
-            asked = queries.take(rows[chunk])
-            lists = _search(asked, wanted[chunk], block, shelf)
-            hits = {key: asked[key].take(lists.query) for key in keys}
-            hits.update(rank=lists.rank, item_id=block.ids[lists.item], score=lists.score)
-            yield pa.table({**hits, "rounded": rounded(lists.score)})
-
-
-class _Lists:
-    """The best hits so far of a chunk of queries, and the floor that a new hit must beat."""
-
-    def __init__(self, queries: pa.Table, k: np.ndarray, block: Block):
-        self.k, self._ids, self._tests = k, block.ids, list(block.restrictions(queries))
-        self.floor = optional(queries, "floor", -np.inf).copy()
-        self.floor_id = optional(queries, "floor_id", np.iinfo(np.int64).max).copy()
-        self.query, self.item = np.empty(0, np.int64), np.empty(0, np.int64)
-        self.score, self.rank = np.empty(0), np.empty(0, np.int32)
-        self._offered = []
-
-    def offer(self, scores: np.ndarray, rows: np.ndarray, members: np.ndarray) -> None:
-        """Note the allowed entries of a score matrix that beat their floors, a few k per query."""
-        cut = self.floor[rows] - 10.0**-SCORE_PLACES * (1 + np.abs(self.floor[rows]))
-        hopeful = scores.max(axis=1) >= cut
-        if not hopeful.any():
-            return
-        scores, rows, width = scores[hopeful], rows[hopeful], len(members)
-        places = np.flatnonzero(scores >= cut[hopeful, None])
-        if self._tests:
-            query, item = rows.repeat(width)[places], np.tile(members, len(rows))[places]
-            places = places[np.logical_and.reduce([test(query, item) for test in self._tests])]
-        if len(places) > 3 * self.k[rows].sum():
-            places = _leading(scores, places, np.minimum(self.k[rows, None], width))
-        query, item, score = rows[places // width], members[places % width], scores.ravel()[places]
-        new = beats(rounded(score), self._ids[item], self.floor[query], self.floor_id[query])
-        self._offered.append((query[new], item[new], score[new]))
-
-    def settle(self) -> None:
-        """Merge what was offered into the lists and raise the floors of those that are full."""
-        held = (self.query, self.item, self.score)
-        query, item, score = map(np.concatenate, zip(held, *self._offered))
-        levels, level = np.unique(-rounded(score), return_inverse=True)
-        order = np.argsort((query * len(levels) + level) * len(self._ids) + item)
-        sizes = np.bincount(query, minlength=len(self.k))
-        rank = np.arange(1, len(order) + 1) - np.repeat(sizes.cumsum() - sizes, sizes)
-        limit = np.repeat(self.k, sizes)
-        kept, last = order[rank <= limit], order[rank == limit]
-        self.query, self.item, self.score = query[kept], item[kept], score[kept]
-        self.rank, self._offered = rank[rank <= limit].astype(np.int32), []
-        self.floor[query[last]] = rounded(score[last])
-        self.floor_id[query[last]] = self._ids[item[last]]
-
-
-def _leading(scores: np.ndarray, places: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Those flat ``places`` that can be among their row's best ``k``; of ties, the first ``k``."""
-    level = np.full(scores.shape, -np.inf)
-    level.ravel()[places] = rounded(scores.ravel()[places])
-    last = np.take_along_axis(np.sort(level, axis=1), -k, axis=1)
-    tied = level == last
-    best = (level > last) | (tied & (tied.cumsum(axis=1, dtype=np.int16) <= k))
-    return places[best.ravel()[places]]
-
-
-def _search(queries: pa.Table, k: np.ndarray, block: Block, shelf: int) -> _Lists:
-    """Visit tiles from the most promising down, in growing waves that each raise the floors."""
-    vectors = for_metric(to_matrix(queries["vector"]), block.metric)
-    tiles, bounds, guesses = block.tiles(shelf, vectors, optional(queries, "reach", 1.0))
-    first_ids = block.ids[[tile[0] for tile in tiles]]
-    lists = _Lists(queries, k, block)
-    wave_ends = [4**n for n in range(math.ceil(math.log2(len(tiles)) / 2))]
-    for wave in np.split(np.argsort(-guesses, axis=1), wave_ends, axis=1):
-        bound = rounded(np.take_along_axis(bounds, wave, axis=1))
-        open_ = beats(bound, first_ids[wave], lists.floor[:, None], lists.floor_id[:, None])
-        visitors = np.nonzero(open_)[0]
-        for tile, visits in groups(wave[open_]):
-            items = block.vectors[tiles[tile]].T.copy()
-            for rows in in_runs(visitors[visits]):
-                lists.offer(vectors[rows] @ items, rows, tiles[tile])
-        lists.settle()
-    return lists
+    def _cut(self, members: np.ndarray, queries: np.ndarray) -> tuple[list[np.ndarray], Boxes]:
+        vectors = self.vectors[members]
+        frame = Frame.fit(vectors[:: len(members) // FRAME_ITEMS + 1], queries, self.metric)
+        points = frame.points(vectors)
+        _, leaves = Splits.fit(points, math.ceil(math.log2(max(len(members) / TILE_ITEMS, 1))))
+        extents = ((points[at].min(0), points[at].max(0), vectors[at].mean(0)) for at in leaves)
+        return [np.sort(members[at]) for at in leaves], Boxes(frame, *map(np.array, zip(*extents)))

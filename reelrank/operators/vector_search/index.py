@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.operators.vector_search.block import Block, best_matches
+from reelrank.operators.vector_search.block import Block
 from reelrank.operators.vector_search.geometry import COSINE, DOT
+from reelrank.operators.vector_search.matching import best_matches
 from reelrank.operators.vector_search.sharded import Kernel, ShardedIndex, hit_schema
 from reelrank.scratch import materialize
 

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.operators.arrays import to_lists, to_matrix, to_numpy
+from reelrank.operators.arrays import optional, to_lists, to_matrix, to_numpy
 from reelrank.operators.ranking import rank_rows
 from reelrank.operators.skew import salted_join
-from reelrank.operators.vector_search.block import Block, best_matches, in_runs, optional
+from reelrank.operators.vector_search.block import Block, in_runs
 from reelrank.operators.vector_search.geometry import (
     Boxes,
     Frame,
@@ -30,6 +30,7 @@ from reelrank.operators.vector_search.geometry import (
     for_metric,
     rounded,
 )
+from reelrank.operators.vector_search.matching import best_matches
 from reelrank.scratch import materialize
 
 # The size of the items that one task holds at a time, and of the lists that it fills.

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from reelrank.operators import least_squares, skew, text_search, training
-from reelrank.operators.vector_search import block, index, sharded
+from reelrank.operators import common_words, least_squares, skew, text_search, training
+from reelrank.operators.vector_search import block, index, matching, sharded
 from reelrank.session import build_session
 from reelrank.sources.store import Store
 from tests.odd_tables import write_odd_tables
@@ -61,12 +61,14 @@ def at_scale(spark, monkeypatch):
         (sharded, "BLOCK_BYTES", 6_000),
         (sharded, "BLOCK_HITS", 1_000),
         (block, "TILE_ITEMS", 8),
-        (block, "CHUNK_HITS", 2_000),
+        (matching, "SMALL_SHELF", 8),
+        (matching, "CHUNK_HITS", 300),
         (least_squares, "BLOCK_PAIRS", 500),
         (least_squares, "CHUNK_IDS", 7),
         (training, "MLLIB_RATINGS_PER_ID", 0),
         (text_search, "RARE_MOVIES", 2),
-        (text_search, "GROUPS_PER_SHARE", 4),
+        (text_search, "FEW_PAIRS", 0),
+        (common_words, "PROFILES_PER_SHARE", 4),
     ]:
         monkeypatch.setattr(module, name, value)
     settings = {

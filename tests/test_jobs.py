@@ -39,7 +39,7 @@ def test_rating_csv_is_typed_quarantined_and_loaded_once(spark, store, tmp_path)
     assert quarantined == dict(zip(faulty, ["user_id", "movie_id", "rating", "timestamp"]))
 
     assert ratings.load_rating_csv(store, str(inbox)) == (0, 0)
-    (inbox / "b.csv").write_text(HEADER + good[0])
+    (inbox / "b[1]*{x} 5%.csv").write_text(HEADER + good[0])
     assert ratings.load_rating_csv(store, str(inbox)) == (1, 1)
     assert store.read(RATINGS).count() == 3
 

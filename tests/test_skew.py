@@ -31,7 +31,7 @@ def test_hot_and_null_keys_reach_several_tasks(spark, at_scale, skewed):
 
 
 def test_small_tables_have_no_hot_keys(skewed):
-    assert not HotKeys(skewed, "key")
+    assert not HotKeys.of(skewed, "key")
 
 
 def test_the_ratings_of_a_heavy_user_are_summed_in_several_blocks(spark, at_scale, skewed):

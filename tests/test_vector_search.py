@@ -6,10 +6,11 @@ import pytest
 
 from reelrank.operators.arrays import to_lists
 from reelrank.operators.recommend import recommend, similar
-from reelrank.operators.vector_search import COSINE, DOT, block, build_index
-from reelrank.operators.vector_search.block import NO_TAG, Block, best_matches
+from reelrank.operators.vector_search import COSINE, DOT, block, build_index, matching
+from reelrank.operators.vector_search.block import NO_TAG, Block
 from reelrank.operators.vector_search.geometry import for_metric, rounded
 from reelrank.operators.vector_search.index import BroadcastIndex
+from reelrank.operators.vector_search.matching import best_matches
 from reelrank.operators.vector_search.sharded import ShardedIndex
 from tests.support import assert_same_rows, rows_of
 
@@ -78,6 +79,7 @@ def brute_force(items, queries, metric, seen=()):
 @pytest.mark.parametrize("shape", SHAPES)
 def test_one_block_is_searched_exactly(monkeypatch, shape, metric):
     monkeypatch.setattr(block, "TILE_ITEMS", 16)
+    monkeypatch.setattr(matching, "SMALL_SHELF", 16)
     items, queries = make_case(shape)
     found = pa.concat_tables(best_matches(queries, Block(items, metric), ["query_id"]))
     hits = zip(*found.drop_columns("rounded").to_pydict().values())
