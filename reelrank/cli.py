@@ -136,7 +136,8 @@ def _compact(store: Store, _: argparse.Namespace) -> None:
 def _serve(store: Store, args: argparse.Namespace) -> None:
     """Answer a table of requests."""
     requests = read_table(store.spark, "rec_requests", args.requests)
-    _show(serving.serve(store, requests, args.output, args.width).groupBy("status").count(), "status")
+    answers = serving.serve(store, requests, args.output, args.width)
+    _show(answers.groupBy("status").count(), "status")
 
 
 @command("similar", *LISTING)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import matches_whole
 
+EPOCH = datetime(1970, 1, 1)
+
 # 9999-12-31 23:59:59 in epoch seconds. Greater values are usually milliseconds sent by mistake.
 LAST_EPOCH_SECOND = 253_402_300_799
 
@@ -33,10 +35,16 @@ def is_epoch_second(seconds: Column) -> Column:
 
 def utc_time(seconds: Column) -> Column:
     """Epoch seconds as a UTC time, or null if they are not plausible."""
-    moment = F.timestamp_add("SECOND", seconds, time_literal(datetime(1970, 1, 1)))
+    moment = F.timestamp_add("SECOND", seconds, time_literal(EPOCH))
     return F.when(is_epoch_second(seconds), moment)
 
 
+def epoch_seconds(moment: Column) -> Column:
+    """The epoch second in which a UTC time falls."""
+    microseconds = F.timestamp_diff("MICROSECOND", time_literal(EPOCH), moment)
+    return F.floor(microseconds.cast("decimal(20)") / 1_000_000).cast("bigint")
+
+
 def month_text(moment: Column) -> Column:
     """``yyyy-MM``. Cut from the plain text, as ``date_format`` goes through the session's zone."""
     return F.substring(moment.cast("date").cast("string"), 1, 7)

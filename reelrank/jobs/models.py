@@ -42,8 +42,8 @@ def attach_movie_models(transaction: Transaction, models: DataFrame) -> DataFram
     Movies that the store lacks are not inserted. They are recorded as unknown and returned.
     """
     stored, patch = transaction.read(MOVIES), conform(models, UNKNOWN_MOVIES.schema)
-    transaction.upsert(MOVIES, updated_rows(stored, patch, MOVIES.key))
-    return transaction.upsert(UNKNOWN_MOVIES, patch.join(stored, "movie_id", "left_anti"))
+    updated = transaction.upsert(MOVIES, updated_rows(stored, patch, MOVIES.key))
+    return transaction.upsert(UNKNOWN_MOVIES, patch.join(updated, "movie_id", "left_anti"))
 
 
 def publish(transaction: Transaction, factors: Factors, stamp: Stamp | None = None) -> Stamp:

@@ -72,7 +72,8 @@ def load_rating_lines(store: Store, lines: DataFrame, commits: int = 1) -> LoadC
     large_files, loads = HotKeys.of(lines, "file_name"), []
     for turn in range(min(commits, n_files)):
         with store.transaction() as transaction:
-            due = transaction.append(LOADED_FILES, numbered.where(F.col("number") % commits == turn))
+            share = numbered.where(F.col("number") % commits == turn)
+            due = transaction.append(LOADED_FILES, share)
             their_lines = salted_join(lines, due, "file_name", "left_semi", large_files)
             loads.append(append_ratings(transaction, check_lines(their_lines)))
     return LoadCounts(*map(sum, zip(*loads)))

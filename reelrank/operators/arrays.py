@@ -5,6 +5,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+def with_columns(rows: DataFrame, added: str) -> StructType:
+    """The schema of a task that adds the columns in a DDL string to those of ``rows``."""
+    return StructType(rows.schema.fields + StructType.fromDDL(added).fields)
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

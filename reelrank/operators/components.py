@@ -13,8 +13,8 @@ from reelrank.scratch import materialize
 
 EDGES = "child BIGINT, parent BIGINT"
 
-# The edges that one task contracts at a time.
-CONTRACTED_EDGES = 2_000_000
+# The edges that one task merges at a time.
+MERGED_EDGES = 2_000_000
 
 
 class Forest:
@@ -53,17 +53,17 @@ class Forest:
 def connected_components(edges: DataFrame) -> DataFrame:
     """An edge from every node to the smallest node of its component, except from that node.
 
-    Tasks first contract the edges that they hold. Large-star and small-star steps (Kiveris et
+    Tasks first merge the edges that they hold. Large-star and small-star steps (Kiveris et
     al., 2014) then join what spans tasks, in a number of passes logarithmic in the chain length.
     """
-    edges = _contract(edges)
+    edges = _merge_in_tasks(edges)
     while not _is_finished(edges):
         both_ways = edges.union(edges.select("parent", "child"))
         large_star = _to_least_neighbour(both_ways).where(F.col("parent") > F.col("child"))
         edges = materialize(large_star.select("parent", "least").distinct().toDF("child", "parent"))
         ends = F.explode(F.array("child", "parent")).alias("child")
         small_star = _to_least_neighbour(edges).select(ends, F.col("least").alias("parent"))
-        edges = _contract(small_star)
+        edges = _merge_in_tasks(small_star)
     return edges
 
 
@@ -75,11 +75,11 @@ def _to_least_neighbour(edges: DataFrame) -> DataFrame:
 def _is_finished(edges: DataFrame) -> bool:
     """Whether every node that is a child is in no other edge."""
     ends = edges.select(F.expr("stack(2, child, true, parent, false) AS (node, is_child)"))
-    uses = ends.groupBy("node").agg(F.count("*").alias("n"), F.bool_or("is_child").alias("is_child"))
-    return uses.where(F.col("is_child") & (F.col("n") > 1)).isEmpty()
+    unfinished = F.bool_or("is_child") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unfinished.alias("unfinished")).where("unfinished").isEmpty()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _merge_in_tasks(edges: DataFrame) -> DataFrame:
     def stars(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         child, parent = map(to_numpy, pa.Table.from_batches(held).columns)
         forest = Forest(np.concatenate([child, parent]))
@@ -90,7 +90,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= CONTRACTED_EDGES:
+            if sum(map(len, held)) >= MERGED_EDGES:
                 yield from stars(held)
                 held = []
         if held:

@@ -20,44 +20,47 @@ def count_candidates(requests: DataFrame, movies: DataFrame) -> DataFrame:
     required = [F.lit(ANY_MOVIE), genre_tag(F.col("genre")), word_tag(F.col("title_has"))]
     barred = word_tag(F.col("title_lacks"))
     terms = F.array(_term(required, 1), F.when(barred.isNotNull(), _term([*required, barred], -1)))
-    asked = requests.select("request_id", "year_from", "year_to", F.inline(F.array_compact(terms)))
-
-    def in_range(entry: Column) -> Column:
-        year = entry["release_year"]
-        return year.between(F.coalesce("year_from", year), F.coalesce("year_to", year))
-
-    passing = F.aggregate(
-        F.filter("years", in_range), F.lit(0).cast("bigint"), lambda n, entry: n + entry["count"]
+    asked = requests.select("request_id", F.inline(F.array_compact(terms)))
+    distinct = materialize(asked.select("term").distinct()).select("term", "term.*")
+    year = F.col("release_year")
+    totals = (
+        salted_join(distinct, _count_by_year(distinct.select("tag_set"), movies), "tag_set")
+        .where(year.between(F.coalesce("year_from", year), F.coalesce("year_to", year)))
+        .groupBy("term")
+        .agg(F.sum("count").alias("count"))
     )
-    histograms = _year_histograms(asked.select("tag_set").distinct(), movies)
     return (
-        salted_join(asked, histograms, "tag_set", "left")
+        salted_join(asked, totals, "term", "left")
         .groupBy("request_id")
-        .agg(F.sum(F.col("sign") * F.coalesce(passing, F.lit(0))).alias("n_candidates"))
+        .agg(F.sum(F.col("sign") * F.coalesce("count", F.lit(0))).alias("n_candidates"))
     )
 
 
 def _term(tags: list[Column], sign: int) -> Column:
     tag_set = F.sort_array(F.array_distinct(F.array_compact(F.array(*tags))))
-    return F.struct(tag_set.alias("tag_set"), F.lit(sign).alias("sign"))
+    term = F.struct(tag_set.alias("tag_set"), "year_from", "year_to")
+    return F.struct(term.alias("term"), F.lit(sign).alias("sign"))
 
 
-def _year_histograms(tag_sets: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per tag set, its movies counted by four-digit year. Only its rarest tag's movies are read."""
+def _count_by_year(tag_sets: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per tag set and four-digit year, its movies. Only the movies of its rarest tag are read."""
     tags = F.array_append(movie_tags(), ANY_MOVIE).alias("tags")
-    tagged = materialize(movies.select("release_year", tags)).withColumn("tag", F.explode("tags"))
-    anchors = (
-        tag_sets.withColumn("tag", F.explode("tag_set"))
+    tagged = materialize(movies.select("movie_id", "release_year", tags))
+    postings = tagged.select("movie_id", F.explode("tags").alias("tag"))
+    members = (
+        tag_sets.distinct()
+        .withColumn("tag", F.explode("tag_set"))
         .where((F.col("tag") != ANY_MOVIE) | (F.size("tag_set") == 1))
-        .join(tagged.groupBy("tag").count(), "tag")
+    )
+    rarest = (
+        salted_join(members, postings.groupBy("tag").count(), "tag")
         .groupBy("tag_set")
         .agg(F.min_by("tag", F.struct("count", "tag")).alias("tag"))
     )
     return (
-        salted_join(tagged, anchors, "tag")
+        salted_join(postings, rarest, "tag")
+        .join(tagged, "movie_id")
         .where(F.forall("tag_set", lambda tag: F.array_contains("tags", tag)))
         .groupBy("tag_set", "release_year")
         .count()
-        .groupBy("tag_set")
-        .agg(F.collect_list(F.struct("release_year", "count")).alias("years"))
     )

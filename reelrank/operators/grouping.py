@@ -45,7 +45,7 @@ def near_duplicate_groups(movies: DataFrame, min_cosine: float) -> DataFrame:
     if min_cosine <= 0:
         raise ValueError("min_cosine must be positive")
     items = materialize(movies.select(F.col("movie_id").alias("item_id"), "vector"))
-    queries = items.withColumn("floor", F.lit(float(min_cosine)))
+    queries = items.withColumns({"floor": F.lit(float(min_cosine)), "k": F.lit(1)})
     links = build_index(items, COSINE).scan(queries, ["item_id"], _link, StructType.fromDDL(EDGES))
     members = materialize(
         items.join(connected_components(links), F.col("item_id") == F.col("child"), "left").select(

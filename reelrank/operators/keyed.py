@@ -20,7 +20,9 @@ def newer_rows(
 
     Writing only these rows makes a merge indifferent to order, repeats and batch boundaries.
     """
-    known = stored.select(*key, F.struct(*version).alias("_stored"))
+    # Picking out the touched keys first lets a small batch be merged without shuffling the table.
+    touched = stored.join(arriving.select(*key).distinct(), list(key), "left_semi")
+    known = touched.select(*key, F.struct(*version).alias("_stored"))
     return (
         latest_per_key(arriving, key, version)
         .join(known, list(key), "left")
@@ -49,5 +51,5 @@ def require_unique_keys(rows: DataFrame, key: str) -> None:
     counts = rows.groupBy(key).count()
     offender = counts.where(F.col(key).isNull() | (F.col("count") > 1)).first()
     if offender:
-        raise ValueError(f"{key} must be unique and not null, but {offender[1]} rows have "
-                         f"{offender[0]}")
+        value, count = offender
+        raise ValueError(f"{key} must be unique and not null, but {count} rows have {value}")

@@ -3,24 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.ratings import LIKED_RATING, liked_pairs, timed_ratings
+from reelrank.functions.times import LAST_EPOCH_SECOND, epoch_seconds
+from reelrank.operators.ratings import LIKED_RATING, liked_pairs, valid_ratings
 from reelrank.operators.skew import HotKeys, salted_join
 from reelrank.scratch import materialize
 
 
 def liked_since_training(log: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """The distinct ``movies`` that each of the ``users`` liked after their model was trained."""
-    trained = users.select("user_id", "model.trained_at")
-    earliest = trained.agg(F.min("trained_at")).scalar()
+    trained = users.select("user_id", epoch_seconds(F.col("model.trained_at")).alias("trained_at"))
+    earliest = trained.agg(F.min("trained_at")).first()[0]
     recent = materialize(
-        timed_ratings(log)
-        .where((F.col("rating") >= LIKED_RATING) & (F.col("rated_time") > earliest))
+        valid_ratings(log)
+        .where(F.col("rating") >= LIKED_RATING)
+        .where(F.col("rated_at").between(earliest, LAST_EPOCH_SECOND))
         .groupBy("user_id", "movie_id")
-        .agg(F.max("rated_time").alias("rated_time"))
+        .agg(F.max("rated_at").alias("rated_at"))
     )
     scorable = salted_join(recent, movies.select("movie_id"), "movie_id", "left_semi")
     dated = salted_join(scorable, trained, "user_id", hot=HotKeys.of(recent, "user_id"))
-    return dated.where(F.col("rated_time") > F.col("trained_at")).select("user_id", "movie_id")
+    return dated.where(F.col("rated_at") > F.col("trained_at")).select("user_id", "movie_id")
 
 
 def ranking_quality(lists: DataFrame, relevant: DataFrame, k: int) -> DataFrame:

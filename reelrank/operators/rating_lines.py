@@ -41,13 +41,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "rated_time": utc_time(value(3, "bigint")),
         "reason": reason,
     }
-    return _split(lines).withColumns(parsed).drop("_fields")
+    rows = lines.where(F.col("line_text") != HEADER)
+    return rows.withColumn("_fields", F.split("line_text", ",")).withColumns(parsed).drop("_fields")
 
 
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type of its values, and whether the field fits.
 
-    Only lines with four fields count, and empty values are ignored.
+    Only lines with four fields count, and empty values are ignored. Every file gets its four rows.
     """
     names, types = HEADER.split(","), [*TYPE_FORMS, "string"]
     value = F.regexp_replace("value", r'(?s)\A"(.*)"\z', "$1")
@@ -58,16 +59,13 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     fits = (F.col("inferred_type") == "bigint") | (
         (F.col("inferred_type") == "double") & (F.col("field") == "rating")
     )
+    fields = F.split("line_text", ",")
+    counts = (F.size(fields) == len(names)) & (F.col("line_text") != HEADER)
+    values = F.when(counts, fields).otherwise(F.array_repeat(F.lit(""), len(names)))
     return (
-        _split(lines)
-        .where(F.size("_fields") == len(names))
-        .select("file_name", F.posexplode("_fields").alias("place", "value"))
+        lines.select("file_name", F.posexplode(values).alias("place", "value"))
         .withColumn("breadth", breadth.otherwise(len(TYPE_FORMS)))
         .groupBy("file_name", F.get(F.lit(names), "place").alias("field"))
         .agg(F.count("breadth").alias("n_values"), inferred.alias("inferred_type"))
         .withColumn("fits", fits)
     )
-
-
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_text") != HEADER).withColumn("_fields", F.split("line_text", ","))

@@ -17,6 +17,9 @@ from reelrank.operators.skew import HotKeys, salted_join
 from reelrank.operators.vector_search import COSINE, DOT, approximate_top_k, build_index
 from reelrank.scratch import materialize
 
+# Up to this many genre labels are broadcast.
+BROADCAST_GENRES = 10_000
+
 
 def recommend(
     users: DataFrame,
@@ -83,12 +86,15 @@ def _nearest(
 
 def genre_shelves(users: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     """``user_id, genre, rank, movie_id, score``: each user's best ``k`` movies of every genre."""
-    tags = F.coalesce(distinct_genres("genres"), F.array().cast("array<string>"))
-    items = materialize(movies.select(F.col("movie_id").alias("item_id"), "vector", tags.alias("tags")))
+    tags = F.coalesce(distinct_genres("genres"), F.array().cast("array<string>")).alias("tags")
+    items = materialize(movies.select(F.col("movie_id").alias("item_id"), "vector", tags))
     genres, count = number_rows(items.select(F.explode("tags").alias("shelf")).distinct(), "shelf")
-    every_genre = F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0))))
+    every_genre = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(count - 1, 0))))
     slots = users.select("user_id", "vector", F.lit(k).alias("k"), every_genre.alias("number"))
-    queries = salted_join(slots.withColumn("number", F.col("number").cast("bigint")), genres, "number")
+    if count <= BROADCAST_GENRES:
+        queries = slots.join(F.broadcast(genres), "number")
+    else:
+        queries = salted_join(slots, genres, "number")
     hits = build_index(items, DOT).top_k(queries.drop("number"), ["user_id", "shelf"])
     return hits.withColumnsRenamed({"shelf": "genre", "item_id": "movie_id"})
 
@@ -121,20 +127,24 @@ def like_favourite(ratings: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     return hits.select("user_id", "rank", "seed_id", "movie_id", "score")
 
 
-def explain(lists: DataFrame, ratings: DataFrame, movies: DataFrame, width: int = WIDTH) -> DataFrame:
-    """For each entry of users' ``lists``, the closest other movie that the user likes, if any."""
+def explain(
+    lists: DataFrame, ratings: DataFrame, movies: DataFrame, width: int = WIDTH
+) -> DataFrame:
+    """For each entry of users' ``lists``, the closest other movie that the user likes, if any.
+
+    Each like is compared with its user's few entries, and a heavy user's likes are spread out.
+    """
     lists = materialize(lists.select("user_id", "rank", "movie_id"))
     measured = materialize(movies.select("movie_id", "vector", norm("vector", width).alias("norm")))
-    listed = salted_join(lists, measured, "movie_id")
-    liked = salted_join(
-        liked_pairs(ratings), measured, "movie_id", hot=HotKeys.of(ratings, "movie_id")
-    ).withColumnsRenamed({name: f"liked_{name}" for name in measured.columns})
+    hot_movies, hot_users = (HotKeys.of(ratings, key) for key in ("movie_id", "user_id"))
+    liked = salted_join(liked_pairs(ratings), measured, "movie_id", hot=hot_movies)
+    liked = liked.withColumnsRenamed({name: f"liked_{name}" for name in measured.columns})
     similarity = cosine(dot("vector", "liked_vector", width), F.col("norm"), F.col("liked_norm"))
     compared = (
-        salted_join(liked, listed, "user_id", hot=HotKeys.of(ratings, "user_id"))
+        salted_join(liked, salted_join(lists, measured, "movie_id"), "user_id", hot=hot_users)
         .where(F.col("liked_movie_id") != F.col("movie_id"))
-        .select("user_id", F.col("rank").alias("place"), "liked_movie_id", similarity.alias("similarity"))
+        .select("user_id", "movie_id", "liked_movie_id", similarity.alias("similarity"))
     )
-    closest = top_rows(compared, ["user_id", "place"], by_score("liked_movie_id", "similarity"), 1)
-    reasons = closest.drop("rank").withColumnRenamed("place", "rank")
-    return lists.join(reasons, ["user_id", "rank"], "left")
+    entry = ["user_id", "movie_id"]
+    closest = top_rows(compared, entry, by_score("liked_movie_id", "similarity"), 1).drop("rank")
+    return lists.join(closest, entry, "left").select(*lists.columns, "liked_movie_id", "similarity")

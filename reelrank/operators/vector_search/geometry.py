@@ -26,7 +26,8 @@ TYPICAL_LENGTH = 2.5
 def rounded(scores: np.ndarray) -> np.ndarray:
     """Scores as they count for ranking, with halves rounded away from zero as in SQL."""
     scale = 10.0**SCORE_PLACES
-    return np.trunc(scores * scale + np.copysign(0.5, scores)) / scale
+    steps = np.trunc(scores * scale + np.copysign(0.5, scores))
+    return np.where(np.isinf(steps), scores, steps / scale)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -120,12 +121,12 @@ class Boxes(NamedTuple):
         more boxes and gives up the guarantee.
         """
         moved, origin = queries @ self.frame.query_axes, self.frame.origin
-        apart = np.zeros((len(queries), len(self.low)))
-        for along, low, high in zip(unit(moved).T, self.low.T.copy(), self.high.T.copy()):
+        directions, apart = unit(moved), np.zeros((len(queries), len(self.low)))
+        for along, low, high in zip(directions.T, self.low.T.copy(), self.high.T.copy()):
             gap = np.clip(along[:, None], low, high)
             gap -= along[:, None]
             apart += np.square(gap, out=gap)
-        lengths = np.outer(np.linalg.norm(moved, axis=1), self.high[:, -1])
+        lengths = np.outer((directions * moved).sum(axis=1), self.high[:, -1])
         base = queries @ origin + SLACK * (np.abs(queries) @ np.abs(origin))
         bound = base[:, None] + lengths * (np.maximum(1 - apart / 2, 0) + SLACK)
         lead = bound - queries @ self.mean.T

@@ -4,14 +4,14 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.operators.vector_search.block import Block
+from reelrank.operators.vector_search.block import Block, Kernel
 from reelrank.operators.vector_search.geometry import COSINE, DOT
-from reelrank.operators.vector_search.matching import best_matches
-from reelrank.operators.vector_search.sharded import Kernel, ShardedIndex, hit_schema
+from reelrank.operators.vector_search.matching import best_matches, hit_schema
+from reelrank.operators.vector_search.sharded import ShardedIndex
 from reelrank.scratch import materialize
 
 # Items that take more memory than this in a task are sharded instead of broadcast.
@@ -22,9 +22,8 @@ class BroadcastIndex:
     """Every task holds all items, so a query's list is final where it is computed."""
 
     def __init__(self, items: DataFrame, metric: str):
-        self._context = items.sparkSession.sparkContext
         self._ids, self._metric = items.select("item_id"), metric
-        self._shared = self._context.broadcast(items.drop("bytes").toArrow())
+        self._shared = items.sparkSession.sparkContext.broadcast(items.drop("bytes").toArrow())
 
     def top_k(
         self, queries: DataFrame, keys: Sequence[str], seen: DataFrame | None = None
@@ -58,10 +57,7 @@ class BroadcastIndex:
                     yield from table.to_batches()
 
         # Queries are small next to the work they cause, so their file sizes make poor task sizes.
-        shuffle_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cores = self._context.defaultParallelism
-        tasks = min(max(cores, shuffle_tasks), 4 * cores)
-        return queries.repartition(tasks, *keys).mapInArrow(run, schema)
+        return queries.repartition(_busy_tasks(queries.sparkSession), *keys).mapInArrow(run, schema)
 
 
 VectorIndex = BroadcastIndex | ShardedIndex
@@ -81,6 +77,14 @@ def build_index(items: DataFrame, metric: str) -> VectorIndex:
     return ShardedIndex(items, metric, count, size)
 
 
+def _busy_tasks(spark: SparkSession) -> int:
+    """Enough tasks for all cores, but few more, since each has to tile the items anew."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return tasks if may_grow else min(tasks, 4 * cores)
+
+
 def _task_bytes(items: DataFrame) -> Column:
     """What an item takes in a task: id, year, doubles, and its tags with their positions."""
     size = 16 + 8 * F.size("vector")

@@ -5,9 +5,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from reelrank.functions.vectors import SCORE_PLACES
-from reelrank.operators.arrays import groups, optional, to_matrix, to_numpy
+from reelrank.operators.arrays import groups, optional, to_matrix, to_numpy, with_columns
 from reelrank.operators.vector_search.block import ABSENT_TAG, Block, in_runs
 from reelrank.operators.vector_search.geometry import beats, for_metric, rounded
 
@@ -19,8 +21,14 @@ MIN_HITS_PER_QUERY = 40
 SMALL_SHELF = 512
 
 
+def hit_schema(queries: DataFrame, keys: Sequence[str]) -> StructType:
+    """The schema of what :func:`best_matches` yields."""
+    hit = "rank INT, item_id BIGINT, score DOUBLE, rounded DOUBLE"
+    return with_columns(queries.select(*keys), hit)
+
+
 def best_matches(queries: pa.Table, block: Block, keys: Sequence[str]) -> Iterator[pa.Table]:
-    """Each query's best ``k`` items of the block: its keys, rank, item_id, score and rounded.
+    """Each query's best ``k`` items of the block, one row per hit.
 
     A query with ``floor`` and ``floor_id`` has a full list from other blocks that ends with this
     rounded score and id, and gets only items that beat it.
@@ -116,7 +124,7 @@ class _Lists:
 
 
 def _just_below(score: np.ndarray) -> np.ndarray:
-    """A value below every score that rounds to a tie with ``score``."""
+    """A value below every score that could tie with ``score``."""
     step = 10.0**-SCORE_PLACES
     return score * (1 - np.copysign(step, score)) - step
 

@@ -1,169 +1,110 @@
 """Search of items that are too many to broadcast.
 
-Items are split into regions of similar vectors. A query first visits its most promising region;
-the last score of that list then rules out most others. A query for a small shelf skips the
-regions and meets all items of its shelf in one hash bucket. However uneven the regions and
-buckets are, both sides are cut further, so that every task gets blocks of bounded size.
+A query first visits its most promising region; the last score of that list then rules out most
+others. A query for a small shelf skips the regions and meets all items of its shelf in one hash
+bucket. However uneven regions and buckets are, both sides are cut further, so that every task gets
+a block of bounded size.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.operators.arrays import optional, to_lists, to_matrix, to_numpy
+from reelrank.operators.arrays import to_numpy
 from reelrank.operators.ranking import rank_rows
 from reelrank.operators.skew import salted_join
-from reelrank.operators.vector_search.block import Block, in_runs
-from reelrank.operators.vector_search.geometry import (
-    Boxes,
-    Frame,
-    Splits,
-    beats,
-    for_metric,
-    rounded,
-)
-from reelrank.operators.vector_search.matching import best_matches
+from reelrank.operators.vector_search.block import Block, Kernel
+from reelrank.operators.vector_search.matching import best_matches, hit_schema
+from reelrank.operators.vector_search.regions import MAX_DEPTH, Router, fit_regions
 from reelrank.scratch import materialize
 
 # The size of the items that one task holds at a time, and of the lists that it fills.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
 BLOCK_HITS = 2_000_000
 MIN_HITS_PER_VISIT = 20
 
-# At most 2**MAX_DEPTH regions are fitted to a sample of SAMPLE_PER_REGION items each. That bounds
-# everything that is collected or broadcast here, as MAX_LARGE_SHELVES does for shelves.
-MAX_DEPTH = 14
-SAMPLE_PER_REGION = 16
-MIN_SAMPLE = 8192
+# Bounds the broadcast list of large shelves. Any beyond it are searched, exactly, in buckets.
 MAX_LARGE_SHELVES = 100_000
 
-Kernel = Callable[[pa.Table, Block], Iterator[pa.Table]]
-
-
-def with_columns(rows: DataFrame, added: str) -> StructType:
-    """The schema of ``rows`` followed by the columns in a DDL string."""
-    return StructType(rows.schema.fields + StructType.fromDDL(added).fields)
-
-
-def hit_schema(queries: DataFrame, keys: Sequence[str]) -> StructType:
-    """The schema of what :func:`best_matches` yields."""
-    return with_columns(
-        queries.select(*keys), "rank INT, item_id BIGINT, score DOUBLE, rounded DOUBLE"
-    )
-
 
 class ShardedIndex:
-    """Regions are fitted to the first queries that arrive and reused for all later ones."""
+    """Regions are fitted when the first queries arrive and reused for all later ones."""
 
     def __init__(self, items: DataFrame, metric: str, count: int, size: int):
-        self._spark = items.sparkSession
         self._items, self._metric, self._count = items, metric, count
-        wanted = math.ceil(math.log2(max(size / BLOCK_BYTES, 1)))
-        self._depth = min(wanted, MAX_DEPTH)
-        self._router: _Router | None = None
+        self._n_regions = min(math.ceil(size / BLOCK_BYTES), 2**MAX_DEPTH)
+        self._router: Router | None = None
 
     def top_k(
         self, queries: DataFrame, keys: Sequence[str], seen: DataFrame | None = None
     ) -> DataFrame:
         """See :meth:`BroadcastIndex.top_k`."""
-        queries = self._choose_home(queries.where(F.col("k") > 0))
         carried = list(dict.fromkeys([*keys, "k"]))
-        visit = partial(
-            self._visit,
-            keys=keys,
-            kernel=partial(best_matches, keys=carried),
-            schema=hit_schema(queries, carried),
-            seen=seen,
-        )
+        kernel, schema = partial(best_matches, keys=carried), hit_schema(queries, carried)
 
         def merged(hits: DataFrame) -> DataFrame:
             return rank_rows(hits, keys, [F.desc("rounded"), F.asc("item_id")], F.col("k"))
 
+        queries = self._with_home(queries.where(F.col("k") > 0))
         at_home = queries.withColumn("regions", F.array("home"))
-        first = materialize(merged(visit(self._with_buckets(queries), at_home)))
+        first = self._visit(self._with_buckets(queries), at_home, keys, kernel, schema, seen)
+        first = materialize(merged(first))
         floors = first.where(F.col("rank") == F.col("k")).select(
             *keys, F.col("rounded").alias("floor"), F.col("item_id").alias("floor_id")
         )
         unsettled = queries.where(F.col("home") >= 0).join(floors, list(keys), "left")
-        further = visit(self._items, self._route(unsettled))
+        further = self.scan(unsettled, keys, kernel, schema, seen)
         return merged(first.unionByName(further)).select(*keys, "rank", "item_id", "score")
 
     def scan(
-        self, queries: DataFrame, keys: Sequence[str], kernel: Kernel, schema: StructType
+        self,
+        queries: DataFrame,
+        keys: Sequence[str],
+        kernel: Kernel,
+        schema: StructType,
+        seen: DataFrame | None = None,
     ) -> DataFrame:
         """Apply ``kernel`` to the queries with every block that can reach their ``floor``."""
-        self._fit_regions(queries)
-        routed = self._route(queries.withColumn("k", F.lit(1)))
-        return self._visit(self._items, routed, keys, kernel, schema)
-
-    def _fit_regions(self, queries: DataFrame) -> None:
-        if self._router is not None:
-            return
-        metric = self._metric
-        sample = self._sample(self._items, max(MIN_SAMPLE, SAMPLE_PER_REGION << self._depth))
-        asked = self._sample(queries, MIN_SAMPLE)
-        frame = Frame.fit(sample, sample if asked is None else asked, metric)
-        splits, _ = Splits.fit(frame.points(sample), min(self._depth, len(sample).bit_length() - 1))
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                vectors = for_metric(to_matrix(batch["vector"]), metric)
-                points = frame.points(vectors)
-                placed = batch.append_column("region", pa.array(splits.leaf_of(points)))
-                placed = placed.append_column("scaled", to_lists(vectors))
-                yield placed.append_column("point", to_lists(points))
-
-        schema = with_columns(self._items, "region INT, scaled ARRAY<DOUBLE>, point ARRAY<DOUBLE>")
-        placed = self._items.mapInArrow(place, schema)
-        width = len(frame.origin)
-        extents = placed.groupBy("region").agg(
-            _per_axis("min", "point", width + 1).alias("low"),
-            _per_axis("max", "point", width + 1).alias("high"),
-            _per_axis("avg", "scaled", width).alias("mean"),
-            F.min("item_id").alias("first_id"),
-        )
-        boxes = (tuple(frame), extents.toArrow().sort_by("first_id"))
-        self._router = _Router(self._spark.sparkContext.broadcast(boxes), metric)
-        self._items = materialize(placed.drop("scaled", "point"))
+        routed = materialize(self._router_for(queries).with_regions(queries))
+        return self._visit(self._items, routed, keys, kernel, schema, seen)
 
-    def _sample(self, rows: DataFrame, size: int) -> np.ndarray | None:
-        share = min(1.0, 2 * size / max(rows.count(), 1))
-        drawn = rows.select("vector").sample(share, seed=1).orderBy(F.rand(1)).limit(size).toArrow()
-        return for_metric(to_matrix(drawn["vector"]), self._metric) if len(drawn) else None
+    def _router_for(self, queries: DataFrame) -> Router:
+        if self._router is None:
+            fitted = fit_regions(self._items, queries, self._metric, self._n_regions)
+            self._items, self._router = fitted
+        return self._router
 
-    def _choose_home(self, queries: DataFrame) -> DataFrame:
-        """Add the region to visit first. Negative numbers stand for the buckets of small shelves."""
+    def _with_home(self, queries: DataFrame) -> DataFrame:
+        """Add the region to visit first, or the bucket if the query is for a small shelf."""
         queries = materialize(queries)
-        self._fit_regions(queries)
-        homed = queries.mapInArrow(self._router.add_home, with_columns(queries, "home INT"))
-        if "shelf" in queries.columns:
-            large = (
-                self._items.select(F.explode("tags").alias("tag"), "bytes")
-                .groupBy(F.xxhash64("tag").alias("_large"))
-                .agg(F.sum("bytes").alias("bytes"))
-                .where(F.col("bytes") > BLOCK_BYTES)
-                .orderBy(F.desc("bytes"), "_large")
-                .limit(MAX_LARGE_SHELVES)
-                .select("_large")
-            )
-            is_small = F.col("shelf").isNotNull() & F.col("_large").isNull()
-            homed = (
-                homed.join(F.broadcast(large), F.xxhash64("shelf") == F.col("_large"), "left")
-                .withColumn("home", F.when(is_small, self._bucket()).otherwise(F.col("home")))
-                .drop("_large")
-            )
-        return materialize(homed)
+        homed = self._router_for(queries).with_home(queries)
+        if "shelf" not in queries.columns:
+            return materialize(homed)
+        large = (
+            self._items.select(F.explode("tags").alias("tag"), "bytes")
+            .groupBy(F.xxhash64("tag").alias("_large"))
+            .agg(F.sum("bytes").alias("bytes"))
+            .where(F.col("bytes") > BLOCK_BYTES)
+            .orderBy(F.desc("bytes"), "_large")
+            .limit(MAX_LARGE_SHELVES)
+            .select("_large")
+        )
+        is_small = F.col("shelf").isNotNull() & F.col("_large").isNull()
+        return materialize(
+            homed.join(F.broadcast(large), F.xxhash64("shelf") == F.col("_large"), "left")
+            .withColumn("home", F.when(is_small, self._bucket()).otherwise(F.col("home")))
+            .drop("_large")
+        )
 
     def _bucket(self) -> Column:
-        return -1 - F.pmod(F.hash("shelf"), F.lit(1 << self._depth))
+        """A shelf's bucket, numbered below zero to tell it from the regions."""
+        return -1 - F.pmod(F.hash("shelf"), F.lit(self._n_regions))
 
     def _with_buckets(self, queries: DataFrame) -> DataFrame:
         """The items in their regions, and again in the bucket of each small shelf asked for."""
@@ -176,11 +117,8 @@ class ShardedIndex:
             .select("item_id", self._bucket().alias("region"))
             .distinct()
         )
-        return self._items.unionByName(self._items.drop("region").join(buckets, "item_id"))
-
-    def _route(self, queries: DataFrame) -> DataFrame:
-        schema = with_columns(queries, "regions ARRAY<INT>")
-        return materialize(queries.mapInArrow(self._router.add_regions, schema))
+        copies = materialize(self._items.drop("region").join(buckets, "item_id"))
+        return self._items.unionByName(copies)
 
     def _visit(
         self,
@@ -189,40 +127,28 @@ class ShardedIndex:
         keys: Sequence[str],
         kernel: Kernel,
         schema: StructType,
-        seen: DataFrame | None = None,
+        seen: DataFrame | None,
     ) -> DataFrame:
         """Cut each region's items into parts and its visitors into slices, and pair those up."""
         visits = routed.withColumn("region", F.explode("regions")).drop("regions")
-        hits = F.greatest(F.least("k", F.lit(self._count)), F.lit(MIN_HITS_PER_VISIT))
-        parts = items.groupBy("region").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts"))
-        slices = visits.groupBy("region").agg(F.ceil(F.sum(hits) / BLOCK_HITS).alias("slices"))
-        sizes = parts.join(slices, "region").toArrow()
-        blocks = to_numpy(sizes["parts"]) * to_numpy(sizes["slices"])
-        sizes = sizes.append_column("first_block", pa.array(blocks.cumsum() - blocks))
-        grid = F.broadcast(self._spark.createDataFrame(sizes))
-
-        def each(count: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-        items = items.join(grid, "region").withColumn("part", F.pmod(F.xxhash64("item_id"), "parts"))
-        visits = (
-            visits.join(grid, "region")
-            .withColumn("slice", F.pmod(F.xxhash64(*keys), "slices"))
-            .withColumn("part", each("parts"))
-        )
+        grid, n_blocks = self._grid(items, visits)
+        items = items.join(grid, "region").withColumn("part", _one_of("parts", "item_id"))
+        visits = visits.join(grid, "region").withColumn("slice", _one_of("slices", *keys))
+        visits = visits.withColumn("part", _each_of("parts"))
         if seen is not None:
+            # A visit takes along only the seen ids of its own part, however many the query has.
             located = salted_join(seen, items.select("item_id", "region", "part"), "item_id")
-            where = located.drop("item_id").columns
-            lists = located.groupBy(*where).agg(F.collect_set("item_id").alias("seen"))
-            visits = visits.join(lists, where, "left")
+            owner = located.drop("item_id").columns
+            lists = located.groupBy(*owner).agg(F.collect_set("item_id").alias("seen"))
+            visits = visits.join(lists, owner, "left")
 
         block = F.col("first_block") + F.col("part") * F.col("slices") + F.col("slice")
         left, right = (
             side.withColumn("block", block.cast("int"))
             .drop(*grid.columns, "part", "slice")
-            .repartitionById(max(int(blocks.sum()), 1), "block")
+            .repartitionById(max(n_blocks, 1), "block")
             .groupBy("block")
-            for side in (visits, items.withColumn("slice", each("slices")))
+            for side in (visits, items.withColumn("slice", _each_of("slices")))
         )
         metric, nothing = self._metric, to_arrow_schema(schema).empty_table()
 
@@ -234,41 +160,20 @@ class ShardedIndex:
 
         return left.cogroup(right).applyInArrow(run, schema)
 
+    def _grid(self, items: DataFrame, visits: DataFrame) -> tuple[DataFrame, int]:
+        """Per visited region or bucket, its numbers of parts and slices; and the blocks in all."""
+        hits = F.greatest(F.least("k", F.lit(self._count)), F.lit(MIN_HITS_PER_VISIT))
+        parts = items.groupBy("region").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts"))
+        slices = visits.groupBy("region").agg(F.ceil(F.sum(hits) / BLOCK_HITS).alias("slices"))
+        sizes = parts.join(slices, "region").toArrow()
+        blocks = to_numpy(sizes["parts"]) * to_numpy(sizes["slices"])
+        sizes = sizes.append_column("first_block", pa.array(blocks.cumsum() - blocks))
+        return F.broadcast(items.sparkSession.createDataFrame(sizes)), int(blocks.sum())
 
-def _per_axis(aggregate: str, column: str, width: int) -> Column:
-    return F.expr(f"array({', '.join(f'{aggregate}({column}[{i}])' for i in range(width))})")
-
-
-class _Router:
-    """Picks regions for queries inside a task, from the broadcast boxes of all regions."""
-
-    def __init__(self, shared: Broadcast, metric: str):
-        self._shared, self._metric = shared, metric
 
-    def add_home(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add ``home``, the most promising region."""
-        regions = to_numpy(self._shared.value[1]["region"])
-        for queries, _, guesses in self._bounds(batches):
-            yield queries.append_column("home", pa.array(regions[guesses.argmax(axis=1)]))
+def _one_of(count: str, *by: str) -> Column:
+    return F.pmod(F.xxhash64(*by), count)
 
-    def add_regions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add ``regions``: all but the home whose bound beats the query's floor."""
-        regions, first_ids = (to_numpy(self._shared.value[1][n]) for n in ("region", "first_id"))
-        for queries, bounds, _ in self._bounds(batches):
-            floor = optional(queries, "floor", -np.inf)[:, None]
-            floor_id = optional(queries, "floor_id", np.iinfo(np.int64).max)[:, None]
-            unvisited = regions != optional(queries, "home", -1)[:, None]
-            open_ = beats(rounded(bounds), first_ids, floor, floor_id) & unvisited
-            ends = np.concatenate([[0], open_.sum(axis=1).cumsum()]).astype(np.int32)
-            chosen = pa.ListArray.from_arrays(ends, regions[np.nonzero(open_)[1]])
-            yield queries.append_column("regions", chosen)
 
-    def _bounds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        frame, found = self._shared.value
-        extents = (to_matrix(found[name]) for name in ("low", "high", "mean"))
-        boxes = Boxes(Frame(*frame), *extents)
-        for batch in batches:
-            for rows in in_runs(np.arange(len(batch))):
-                queries = batch.slice(rows[0], len(rows))
-                vectors = for_metric(to_matrix(queries["vector"]), self._metric)
-                yield queries, *boxes.bounds(vectors, optional(queries, "reach", 1.0))
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

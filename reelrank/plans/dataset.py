@@ -51,8 +51,8 @@ class Dataset:
 
     def known_users(self) -> DataFrame:
         """Every ``user_id`` of the rating log or the model, once."""
-        raters, modelled = (self.read(name).select("user_id") for name in ("ratings", "user_models"))
-        return raters.union(modelled).dropna().distinct()
+        raters = self.read("ratings").select("user_id")
+        return raters.union(self.read("user_models").select("user_id")).dropna().distinct()
 
     def ratings_with_deliveries(self) -> DataFrame:
         """The valid ratings of the log, followed by the good lines of the delivered files."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import list_quality, scoring
 from reelrank.operators.keyed import latest_per_key
-from reelrank.operators.models import SIDES, accepted_exports, check_exports, one_side, usable_vectors
+from reelrank.operators.models import accepted_exports, check_exports, one_side, usable_vectors
 from reelrank.operators.recommend import recommend, similar
 from reelrank.plans.dataset import Dataset
 from reelrank.scratch import materialize
@@ -51,8 +51,8 @@ def recommendation_churn(spark: SparkSession, folder: str, k: int = 10) -> DataF
     exported = accepted_exports(check_exports(data.read("factor_exports")))
     latest = latest_per_key(exported, ["side", "id"], ["export_id"]).select("side", "id", "model")
     imported = usable_vectors(materialize(latest))
-    new_users, new_movies = (one_side(imported, side) for side in SIDES)
-    new_movies = new_movies.join(data.catalog(), "movie_id", "left_semi")
+    new_users = one_side(imported, "user")
+    new_movies = one_side(imported, "movie").join(data.catalog(), "movie_id", "left_semi")
     old_users = data.user_vectors()
     in_both = old_users.join(new_users, "user_id").select("user_id")
     old_lists = recommend(old_users.join(in_both, "user_id"), data.candidates(), k)

@@ -22,8 +22,8 @@ SELECT abs(error) AS abs_error FROM scored_events WHERE error IS NOT NULL ORDER
 RANKING_QUALITY = f"""{TOP_TEN},
 relevant AS (
     SELECT DISTINCT user_id, movie_id
-    FROM timed_events JOIN user_vectors USING (user_id) SEMI JOIN candidates USING (movie_id)
-    WHERE rating >= 4 AND rated_time > model.trained_at
+    FROM valid_events JOIN user_vectors USING (user_id) SEMI JOIN candidates USING (movie_id)
+    WHERE rating >= 4 AND rated_at <= 253402300799 AND rated_at > epoch(model.trained_at)
 ),
 totals AS (
     SELECT user_id, count(*) AS n_relevant, count(rank) AS n_hits,

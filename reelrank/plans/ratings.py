@@ -79,7 +79,8 @@ def unpublishable_movies(spark: SparkSession, folder: str) -> DataFrame:
     for table in ("movies", "links"):
         listed = data.read(table).select("movie_id", F.lit(True).alias(table))
         rated = rated.join(listed, "movie_id", "left")
-    reason = F.when(F.col("movies"), "no_link").when(F.col("links"), "no_movie").otherwise("neither")
+    reason = F.when(F.col("movies"), "no_link").when(F.col("links"), "no_movie")
+    reason = reason.otherwise("neither")
     lacking = rated.where(F.col("movies").isNull() | F.col("links").isNull())
     return lacking.select("movie_id", reason.alias("reason"), "n_ratings", "n_users")
 

@@ -41,6 +41,8 @@ cells AS (
     SELECT file_name, unnest(['userId', 'movieId', 'rating', 'timestamp']) AS field,
            nullif(regexp_replace(unnest(fields), '(?s)^"(.*)"$', '\1'), '') AS cell
     FROM checked_lines WHERE len(fields) = 4
+    UNION ALL
+    SELECT file_name, unnest(['userId', 'movieId', 'rating', 'timestamp']), NULL FROM rating_lines
 )
 SELECT file_name, field, count(cell) AS n_values,
        CASE WHEN bool_and(regexp_full_match(cell, '-?\d{{1,18}}')) THEN 'bigint'

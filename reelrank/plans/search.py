@@ -19,7 +19,8 @@ def search_title(spark: SparkSession, folder: str) -> DataFrame:
 def search_all_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The most relevant movies for each search, by title, genres and year together."""
     data = Dataset(spark, folder)
-    return text_search.search(data.read("search_requests"), data.catalog(), text_search.all_fields())
+    searches = data.read("search_requests")
+    return text_search.search(searches, data.catalog(), text_search.all_fields())
 
 
 def search_then_similar(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

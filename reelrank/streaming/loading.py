@@ -34,4 +34,5 @@ def follow_factor_exports(
     exports: DataFrame, store: Store, every: str | None = None, width: int = WIDTH
 ) -> StreamingQuery:
     """Put exported vectors into service as they arrive. Per id, the latest export wins."""
-    return start_stream(exports, store, "factor_exports", partial(publish_exports, width=width), every)
+    apply = partial(publish_exports, width=width)
+    return start_stream(exports, store, "factor_exports", apply, every)

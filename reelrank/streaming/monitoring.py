@@ -49,8 +49,9 @@ def track_prediction_error(
             (error() * error()).alias("squared_error"),
         )
         sums = (F.sum(name).alias(name) for name in arrived.columns[1:])
-        months = arrived.union(transaction.read(MONTHLY_ERRORS).select(*arrived.columns))
+        earlier = transaction.read(MONTHLY_ERRORS).select(*arrived.columns)
+        months = arrived.union(earlier).groupBy("period").agg(*sums)
         rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
-        transaction.replace(MONTHLY_ERRORS, months.groupBy("period").agg(*sums).withColumn("rmse", rmse))
+        transaction.replace(MONTHLY_ERRORS, months.withColumn("rmse", rmse))
 
     return start_stream(log, store, MONTHLY_ERRORS.name, apply, every)

@@ -33,9 +33,9 @@ def track_top_rated(
         arrived = valid_ratings(batch).select("user_id", "movie_id", "rating")
         touched = arrived.select("user_id").distinct()
         earlier = _entries(transaction.read(TOP_RATED).join(touched, "user_id", "left_semi"))
-        entry = F.struct("rank", "movie_id", "rating")
+        entries = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "rating")))
         lists = top_rated(earlier.drop("rank").union(arrived), k).groupBy("user_id")
-        transaction.upsert(TOP_RATED, lists.agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+        transaction.upsert(TOP_RATED, lists.agg(entries.alias("entries")))
 
     return start_stream(ratings, store, TOP_RATED.name, apply, every)
 

@@ -61,8 +61,8 @@ LINES = [
     '"001","2","04.50","99999999999"',
     "999999999999999999,2,3,0",
 ]
-# 02:30 on this day does not exist on New York clocks.
-TIMES = [None, datetime(2018, 3, 11, 2, 30), datetime(2016, 1, 15, 12, 0, 0, 500_000)]
+# The first of these times does not exist on New York clocks.
+TIMES = [datetime(2018, 3, 11, 2, 30), datetime(1969, 12, 31, 23, 59, 58, 500_000), None]
 SECONDS = [None, -1, 0, 1451606399, 1451606400, 1454284800, 253402300799, 253402300800, 2**63 - 1]
 SIZES = [None, None, -1, 0, 1, 3, 5, 1500, 2**31 - 1]
 

@@ -39,7 +39,8 @@ def assert_nearly_best(found, exact):
             target[owner].append((-round(score, 6), item))
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in exact)
     assert all(hits == sorted(set(hits)) for hits in lists.values())
-    good = [np.mean([s <= true_lists[o][-1][0] + 1e-6 for s, _ in hits]) for o, hits in lists.items()]
+    last = {owner: hits[-1][0] + 1e-6 for owner, hits in true_lists.items()}
+    good = [np.mean([level <= last[owner] for level, _ in hits]) for owner, hits in lists.items()]
     assert not good or np.mean(good) >= 0.9
 
 

@@ -14,7 +14,7 @@ from tests.support import rows_of
 
 
 def test_long_chains_and_hubs_that_span_tasks(spark, at_scale, monkeypatch):
-    monkeypatch.setattr(components, "CONTRACTED_EDGES", 1)
+    monkeypatch.setattr(components, "MERGED_EDGES", 1)
     chain = np.random.default_rng(0).permutation(120).tolist()
     edges = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     edges += [(999, spoke) for spoke in range(500, 600)] * 2

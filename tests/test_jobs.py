@@ -114,7 +114,8 @@ def test_publishing_is_all_or_nothing_and_can_be_repeated(spark, odd_tables):
     assert_same_rows(model_plans.stored_models(store).collect(), before)
     assert_same_rows(publish(), publish())
     assert {888, 999} <= {row.movie_id for row in store.read(UNKNOWN_MOVIES).collect()}
-    assert {row.reason for row in store.read(REJECTED_EXPORTS).collect()} == {"factor_text", "no_id"}
+    reasons = {row.reason for row in store.read(REJECTED_EXPORTS).collect()}
+    assert reasons == {"factor_text", "no_id"}
 
 
 def test_folding_in_changes_only_the_models_of_the_fitted_ids(spark, odd_tables):

@@ -18,7 +18,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, at_scale, skewed, how):
-    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (5, "c"), (None, "d")], "key long, v string")
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (5, "c"), (None, "d")], ["key", "value"])
     expected = rows_of(skewed.join(lookup, "key", how))
     assert rows_of(salted_join(skewed, lookup, "key", how)) == expected
 

@@ -15,8 +15,9 @@ KEYED = Table("keyed", "id BIGINT, title STRING, model STRING", ("id",))
 
 @pytest.fixture
 def stocked(spark, store):
+    rows = spark.createDataFrame([(1, "A", "m"), (2, "B", None)], KEYED.schema)
     with store.transaction() as transaction:
-        transaction.upsert(KEYED, spark.createDataFrame([(1, "A", "m"), (2, "B", None)], KEYED.schema))
+        transaction.upsert(KEYED, rows)
     return store
 
 
@@ -49,8 +50,9 @@ def test_partial_update_sets_only_its_columns_and_inserts_nothing(spark, stocked
 def test_many_upserts_keep_few_parts_and_the_latest_rows(spark, stocked):
     turns = MAX_KEYED_PARTS + 2
     for turn in range(turns):
+        rows = spark.range(2 + turn, 4 + turn).withColumn("title", F.lit(turn))
         with stocked.transaction() as transaction:
-            transaction.upsert(KEYED, spark.range(2 + turn, 4 + turn).withColumn("title", F.lit(turn)))
+            transaction.upsert(KEYED, rows)
     expected = [(1, "A", "m")] + [(2 + n, str(min(n, turns - 1)), None) for n in range(turns + 1)]
     assert len(stocked.snapshot().parts(KEYED)) <= MAX_KEYED_PARTS
     assert rows_of(Store(spark, stocked.location).read(KEYED)) == expected
@@ -105,6 +107,6 @@ def test_ambiguous_keys_are_refused(spark, ids):
 
 def test_only_newer_rows_win(spark):
     stored = spark.createDataFrame([(1, 5), (2, 5), (3, None)], "id long, version long")
-    arriving = [(1, 4), (1, 5), (2, 6), (2, 7), (2, 7), (3, -1), (4, 0)]
-    winners = newer_rows(spark.createDataFrame(arriving, stored.schema), stored, ["id"], ["version"])
+    rows = [(1, 4), (1, 5), (2, 6), (2, 7), (2, 7), (3, -1), (4, 0)]
+    winners = newer_rows(spark.createDataFrame(rows, stored.schema), stored, ["id"], ["version"])
     assert rows_of(winners) == [(2, 7), (3, -1), (4, 0)]

@@ -71,7 +71,8 @@ def test_monthly_error(data, store, feed):
         SELECT strftime(rated_time, '%Y-%m') AS period, count(*) AS n_ratings,
                count(error) AS n_scored, sqrt(avg(error * error)) AS rmse
         FROM scored_events WHERE rated_time IS NOT NULL GROUP BY 1"""
-    assert_matches_sql(store.read(schemas.MONTHLY_ERRORS).drop("squared_error"), data.folder, expected)
+    months = store.read(schemas.MONTHLY_ERRORS).drop("squared_error")
+    assert_matches_sql(months, data.folder, expected)
 
 
 def test_catalog_changes_in_any_order(data, feed):

@@ -21,7 +21,7 @@ SHAPES = {
     "mostly_zero": lambda draw, n: draw.normal(size=(n, 6)) * (draw.random((n, 1)) < 0.3),
     "all_equal": lambda draw, n: np.ones((n, 6)),
     "tiny": lambda draw, n: draw.normal(size=(n, 6)) * 1e-3,
-    "wild_lengths": lambda draw, n: draw.normal(size=(n, 6)) * 10.0 ** draw.integers(-30, 30, (n, 1)),
+    "any_length": lambda draw, n: draw.normal(size=(n, 6)) * 10.0 ** draw.integers(-30, 30, (n, 1)),
 }
 
 
@@ -86,7 +86,9 @@ def test_one_block_is_searched_exactly(monkeypatch, shape, metric):
     assert_same_rows(hits, brute_force(items, queries, metric))
 
 
-@pytest.mark.parametrize("shape, metric", [("off_centre", DOT), ("ties", COSINE), ("all_equal", DOT)])
+@pytest.mark.parametrize(
+    "shape, metric", [("off_centre", DOT), ("ties", COSINE), ("all_equal", DOT)]
+)
 @pytest.mark.parametrize("placement", [BroadcastIndex, ShardedIndex])
 def test_both_placements_are_exact(spark, request, placement, shape, metric):
     if placement is ShardedIndex:
