@@ -121,13 +121,21 @@ class Boxes(NamedTuple):
         more boxes and gives up the guarantee.
         """
         moved, origin = queries @ self.frame.query_axes, self.frame.origin
-        directions, apart = unit(moved), np.zeros((len(queries), len(self.low)))
-        for along, low, high in zip(directions.T, self.low.T.copy(), self.high.T.copy()):
-            gap = np.clip(along[:, None], low, high)
-            gap -= along[:, None]
-            apart += np.square(gap, out=gap)
+        directions = unit(moved)
+        cosines = np.maximum(1 - self._squared_distances(directions) / 2, 0) + SLACK
         lengths = np.outer((directions * moved).sum(axis=1), self.high[:, -1])
         base = queries @ origin + SLACK * (np.abs(queries) @ np.abs(origin))
-        bound = base[:, None] + lengths * (np.maximum(1 - apart / 2, 0) + SLACK)
+        bound = base[:, None] + lengths * cosines
         lead = bound - queries @ self.mean.T
         return bound - lead * (1 - reach[:, None]), bound - lead / 2
+
+    def _squared_distances(self, directions: np.ndarray) -> np.ndarray:
+        """From each direction to each box, counting only the axes that separate some boxes."""
+        low, high = self.low[:, :-1].T.copy(), self.high[:, :-1].T.copy()
+        total = np.zeros((len(directions), len(self.low)))
+        gap = np.empty_like(total)
+        for axis in np.flatnonzero(low.max(axis=1) >= high.min(axis=1)):
+            along = directions[:, axis, None]
+            np.minimum(np.maximum(along, low[axis], out=gap), high[axis], out=gap)
+            total += np.square(np.subtract(gap, along, out=gap), out=gap)
+        return total

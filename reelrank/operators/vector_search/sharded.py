@@ -23,6 +23,7 @@ from reelrank.operators.vector_search.block import Block, Kernel
 from reelrank.operators.vector_search.matching import best_matches, hit_schema
 from reelrank.operators.vector_search.regions import MAX_DEPTH, Router, fit_regions
 from reelrank.scratch import materialize
+from reelrank.session import task_limit
 
 # The size of the items that one task holds at a time, and of the lists that it fills.
 BLOCK_BYTES = 24 << 20
@@ -143,10 +144,11 @@ class ShardedIndex:
             visits = visits.join(lists, owner, "left")
 
         block = F.col("first_block") + F.col("part") * F.col("slices") + F.col("slice")
+        tasks = min(max(n_blocks, 1), task_limit(items.sparkSession))
         left, right = (
             side.withColumn("block", block.cast("int"))
             .drop(*grid.columns, "part", "slice")
-            .repartitionById(max(n_blocks, 1), "block")
+            .repartitionById(tasks, "block")
             .groupBy("block")
             for side in (visits, items.withColumn("slice", _each_of("slices")))
         )

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs run many short queries: keep their generated code, and skip debugging aids.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -22,3 +25,9 @@ def build_session(
     """Start or join a session; without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("reelrank").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def task_limit(spark: SparkSession) -> int:
+    """The most tasks that a stage should be split into: the session's shuffle width or more."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_tasks, 8 * spark.sparkContext.defaultParallelism)

@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from reelrank.operators import common_words, least_squares, skew, text_search, training
-from reelrank.operators.vector_search import block, index, matching, sharded
 from reelrank.session import build_session
 from reelrank.sources.store import Store
+from tests.limits import shrunken_limits
 from tests.odd_tables import write_odd_tables
 
 
@@ -16,12 +15,14 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, since no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -52,32 +53,6 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Shrink every size limit, so that small inputs take the routes meant for huge ones."""
-    for module, name, value in [
-        (skew, "ROWS_PER_SHARE", 8),
-        (skew, "SAMPLED_PER_SHARE", 8),
-        (index, "BROADCAST_BYTES", 0),
-        (sharded, "BLOCK_BYTES", 6_000),
-        (sharded, "BLOCK_HITS", 1_000),
-        (block, "TILE_ITEMS", 8),
-        (matching, "SMALL_SHELF", 8),
-        (matching, "CHUNK_HITS", 300),
-        (least_squares, "BLOCK_PAIRS", 500),
-        (least_squares, "CHUNK_IDS", 7),
-        (training, "MLLIB_RATINGS_PER_ID", 0),
-        (text_search, "RARE_MOVIES", 2),
-        (text_search, "FEW_PAIRS", 0),
-        (common_words, "PROFILES_PER_SHARE", 4),
-    ]:
-        monkeypatch.setattr(module, name, value)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def at_scale(spark):
+    with shrunken_limits(spark):
+        yield
