@@ -60,7 +60,5 @@ def parse_vector_text(text: Column, width: int = WIDTH) -> Column:
     well_formed = matches_whole(
         text, f"{TEXT_TOKEN_PATTERN}(?: {TEXT_TOKEN_PATTERN}){{{width - 1}}}"
     )
-    values = F.transform(
-        F.split(text, " "), lambda token: F.substring_index(token, "|", -1).try_cast("float")
-    )
-    return F.when(well_formed, values)
+    values = F.transform(F.split(text, " "), lambda token: F.substring_index(token, "|", -1))
+    return F.when(well_formed, values.try_cast("array<float>"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import WIDTH
+from reelrank.jobs.quarantine import quarantine
 from reelrank.operators.keyed import newer_rows, updated_rows
 from reelrank.operators.models import (
     SIDES,
@@ -102,7 +103,7 @@ def import_exports(transaction: Transaction, exports: DataFrame, width: int = WI
     Per side and id the greatest ``export_id`` ever seen wins. Returns the rows that won just now.
     """
     with cached(check_exports(exports, width)) as checked:
-        transaction.append(REJECTED_EXPORTS, checked.where(F.col("reason").isNotNull()))
+        quarantine(transaction, REJECTED_EXPORTS, checked.where(F.col("reason").isNotNull()))
         arriving = conform(accepted_exports(checked), IMPORTED_FACTORS.schema)
         stored = transaction.read(IMPORTED_FACTORS)
         winners = newer_rows(arriving, stored, IMPORTED_FACTORS.key, ["export_id"])

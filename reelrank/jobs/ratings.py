@@ -9,18 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.jobs.counts import LoadCounts, verify_write
+from reelrank.jobs.quarantine import quarantine
 from reelrank.operators.keyed import newer_rows
 from reelrank.operators.ranking import number_rows
 from reelrank.operators.rating_lines import check_lines
 from reelrank.operators.ratings import check_ratings
 from reelrank.operators.skew import HotKeys, salted_join
-from reelrank.schemas import (
-    CURRENT_RATINGS,
-    LOADED_FILES,
-    RATINGS,
-    REJECTED_RATINGS,
-    conform,
-)
+from reelrank.schemas import CURRENT_RATINGS, LOADED_FILES, RATINGS, REJECTED_RATINGS, conform
 from reelrank.scratch import cached, materialize
 from reelrank.sources.files import exact_paths, list_files, read_csv_text, read_lines
 from reelrank.sources.store import Snapshot, Store, Transaction
@@ -90,4 +85,4 @@ def merge_current_ratings(transaction: Transaction, checked: DataFrame) -> None:
         stored = transaction.read(CURRENT_RATINGS)
         winners = newer_rows(arriving, stored, CURRENT_RATINGS.key, ["rated_time", "rating"])
         transaction.upsert(CURRENT_RATINGS, winners)
-        transaction.append(REJECTED_RATINGS, checked.where(REJECTED))
+        quarantine(transaction, REJECTED_RATINGS, checked.where(REJECTED))

@@ -37,6 +37,12 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values in rising order, each once. Sorting is far quicker here than ``np.unique``."""
+    ordered = np.sort(values)
+    return np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
+
+
 def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct label in rising order, with the positions at which it stands."""
     order = np.argsort(labels, kind="stable")

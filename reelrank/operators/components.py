@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.arrays import to_numpy
+from reelrank.operators.arrays import distinct, to_numpy
 from reelrank.operators.skew import salted_join
 from reelrank.scratch import materialize
 
@@ -21,7 +21,7 @@ class Forest:
     """Union-find over the positions of sorted ``ids`` inside a task; a root is its tree's least."""
 
     def __init__(self, ids: np.ndarray):
-        self.ids = np.unique(ids)
+        self.ids = distinct(ids)
         self._parent = np.arange(len(self.ids))
 
     def nodes(self, ids: np.ndarray) -> np.ndarray:

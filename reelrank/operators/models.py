@@ -112,5 +112,6 @@ def accepted_exports(checked: DataFrame) -> DataFrame:
     owners = F.array(
         *(F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES)
     )
-    accepted = checked.where(F.col("reason").isNull()).select(F.inline(owners), "*")
+    # A filter on the reason would be pushed down and parse every text several more times.
+    accepted = checked.select(F.inline(F.when(F.col("reason").isNull(), owners)), "*")
     return accepted.where(F.col("id").isNotNull()).drop("user_id", "movie_id", "reason")

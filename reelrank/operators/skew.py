@@ -23,8 +23,8 @@ class HotKeys:
     only where rows are processed, never which rows are.
     """
 
-    def __init__(self, key: str, table: DataFrame | None):
-        self._key, self._table = key, table
+    def __init__(self, key_hash: Column, table: DataFrame | None):
+        self._key_hash, self._table = key_hash, table
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "HotKeys":
@@ -39,18 +39,20 @@ class HotKeys:
     ) -> "HotKeys":
         """Take them from a table that already has one row and a ``count`` per key."""
         shares = F.least(F.ceil(count / (rows_per_share or ROWS_PER_SHARE)), F.lit(MAX_SHARES))
+        # Equal keys of different types hash differently, so every table is hashed in this type.
+        key_hash = F.xxhash64(F.col(key).try_cast(counts.schema[key].dataType.simpleString()))
         found = (
-            counts.select(F.xxhash64(key).alias("_hot"), shares.cast("int").alias("_shares"))
+            counts.select(key_hash.alias("_hot"), shares.cast("int").alias("_shares"))
             .where(F.col("_shares") > 1)
             .orderBy(F.desc("_shares"))
             .take(MAX_HOT_KEYS)
         )
         if not found:
-            return cls(key, None)
+            return cls(key_hash, None)
         # Keys with equal hashes share one entry, so that the join below never repeats a row.
         by_hash = dict(found)
         table = pa.table({"_hot": list(by_hash), "_shares": list(by_hash.values())})
-        return cls(key, counts.sparkSession.createDataFrame(table))
+        return cls(key_hash, counts.sparkSession.createDataFrame(table))
 
     def __bool__(self) -> bool:
         return self._table is not None
@@ -68,7 +70,7 @@ class HotKeys:
     def _with_shares(self, rows: DataFrame) -> DataFrame:
         if not self:
             return rows.withColumn("_shares", F.lit(1))
-        marked = rows.join(F.broadcast(self._table), F.xxhash64(self._key) == F.col("_hot"), "left")
+        marked = rows.join(F.broadcast(self._table), self._key_hash == F.col("_hot"), "left")
         return marked.withColumn("_shares", F.coalesce("_shares", F.lit(1))).drop("_hot")
 
 

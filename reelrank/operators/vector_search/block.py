@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.operators.arrays import is_among, optional, to_matrix, to_numpy
+from reelrank.operators.arrays import distinct, is_among, optional, to_matrix, to_numpy
 from reelrank.operators.vector_search.geometry import Boxes, Frame, Splits, for_metric
 
 # A matrix product covers at most this many items and queries, so that it stays in the CPU cache.
@@ -44,7 +44,7 @@ class Block:
             coded = pc.dictionary_encode(tags.flatten())
             owners = to_numpy(pc.list_parent_indices(tags))
             self._tags = coded.dictionary
-            self._tagged = np.unique(self._pair(to_numpy(coded.indices), owners))
+            self._tagged = distinct(self._pair(to_numpy(coded.indices), owners))
 
     def tag_codes(self, queries: pa.Table, name: str) -> np.ndarray:
         """A tag column of the queries as this block's codes."""
@@ -73,7 +73,7 @@ class Block:
 
     def restrictions(self, queries: pa.Table) -> Iterator[PairTest]:
         """Tests of (query positions, item positions) for the columns that limit the hits."""
-        names = queries.column_names
+        names = [name for name in queries.column_names if queries[name].null_count < len(queries)]
         if "not_id" in names:
             own = self._positions(queries["not_id"])
             yield lambda query, item: item != own[query]

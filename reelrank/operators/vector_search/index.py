@@ -57,7 +57,10 @@ class BroadcastIndex:
                     yield from table.to_batches()
 
         # Queries are small next to the work they cause, so their file sizes make poor task sizes.
-        return queries.repartition(_busy_tasks(queries.sparkSession), *keys).mapInArrow(run, schema)
+        spread = queries.repartition(_busy_tasks(queries.sparkSession), F.xxhash64(*keys))
+        if "shelf" in queries.columns:
+            spread = spread.sortWithinPartitions("shelf")
+        return spread.mapInArrow(run, schema)
 
 
 VectorIndex = BroadcastIndex | ShardedIndex

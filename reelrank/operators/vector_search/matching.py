@@ -98,9 +98,11 @@ class _Lists:
         places = np.flatnonzero(scores >= _just_below(self._floor[rows, None]))
         if self._tests:
             query, item = rows.repeat(width)[places], np.tile(members, len(rows))[places]
-            allowed = np.logical_and.reduce([test(query, item) for test in self._tests])
-            flat[places[~allowed]] = -np.inf
-            places = places[allowed]
+            for test in self._tests:
+                allowed = test(query, item)
+                if not allowed.all():
+                    flat[places[~allowed]] = -np.inf
+                    places, query, item = places[allowed], query[allowed], item[allowed]
         k = np.minimum(self._k[rows, None], width)
         if len(places) > 3 * k.sum():
             places = places[_leading(scores, k).ravel()[places]]

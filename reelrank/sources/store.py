@@ -20,8 +20,10 @@ from reelrank.operators.keyed import latest_per_key, replace_rows
 from reelrank.schemas import Table, conform
 from reelrank.sources.commits import CommitLog
 
-# Once a keyed table has this many parts, those after the first are merged into one.
-MAX_KEYED_PARTS = 8
+# So that a long-running stream does not pile up parts, this many recent ones of one generation are
+# merged into a part of the next. The first part, which is usually the bulk load, is left alone.
+KEYED_PARTS_PER_MERGE = 6
+LOG_PARTS_PER_MERGE = 100
 
 
 class Snapshot:
@@ -66,18 +68,17 @@ class Transaction(Snapshot):
     """
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without a key, leaving its earlier files alone."""
+        """Add rows to a table without a key."""
         if table.key:
             raise ValueError(f"{table.name} has a key; use upsert")
+        self._merge_recent(table, LOG_PARTS_PER_MERGE)
         return self._write(table, rows, after=self.parts(table))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert new keys and replace the whole rows of known ones. Keys must not repeat."""
         if not table.key:
             raise ValueError(f"{table.name} has no key; use append")
-        parts = self.parts(table)
-        if len(parts) >= MAX_KEYED_PARTS:
-            self._write(table, self._read_parts(table, parts[1:]), after=parts[:1])
+        self._merge_recent(table, KEYED_PARTS_PER_MERGE)
         return self._write(table, rows, after=self.parts(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -93,8 +94,17 @@ class Transaction(Snapshot):
         """What the commit file will hold."""
         return {"parts": dict(self._parts), "marks": dict(self.marks)}
 
-    def _write(self, table: Table, rows: DataFrame, after: list[str]) -> DataFrame:
-        part = uuid.uuid4().hex
+    def _merge_recent(self, table: Table, count: int) -> None:
+        while len(parts := self.parts(table)) > count:
+            oldest, newest = (int(parts[at].partition("-")[0]) for at in (-count, -1))
+            if oldest != newest:
+                break
+            self._write(table, self._read_parts(table, parts[-count:]), parts[:-count], newest + 1)
+
+    def _write(
+        self, table: Table, rows: DataFrame, after: list[str], generation: int = 0
+    ) -> DataFrame:
+        part = f"{generation}-{uuid.uuid4().hex}"
         conform(rows, table.schema).write.parquet(self._path(table, part))
         self._parts[table.name] = [*after, part]
         return self._read_parts(table, [part])

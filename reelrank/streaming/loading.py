@@ -15,7 +15,10 @@ from reelrank.streaming.sink import start_stream
 
 
 def follow_rating_lines(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append the good lines of arriving rating files and quarantine the others."""
+    """Append the good lines of arriving rating files and quarantine the others.
+
+    The stream keeps its own record of what it has read, so give its inbox to no other load.
+    """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         append_ratings(transaction, check_lines(batch))

@@ -96,7 +96,7 @@ def test_changes_can_be_applied_twice_and_keyless_ones_are_kept(spark, odd_table
             catalog.apply_changes(transaction, changes)
         states.append(store.snapshot())
     assert_same_rows(*(state.read(MOVIES).collect() for state in states))
-    assert rows_of(states[0].read(REJECTED_CHANGES)) == rows_of(changes.where("movie_id IS NULL"))
+    assert rows_of(store.read(REJECTED_CHANGES)) == rows_of(changes.where("movie_id IS NULL"))
 
 
 def test_publishing_is_all_or_nothing_and_can_be_repeated(spark, odd_tables):

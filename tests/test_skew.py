@@ -23,6 +23,10 @@ def test_salted_join_equals_plain_join(spark, at_scale, skewed, how):
     assert rows_of(salted_join(skewed, lookup, "key", how)) == expected
 
 
+def test_keys_of_different_widths_still_meet(spark, at_scale, skewed):
+    assert salted_join(skewed, spark.createDataFrame([(1,)], "key int"), "key").count() == 300
+
+
 def test_hot_and_null_keys_reach_several_tasks(spark, at_scale, skewed):
     joined = salted_join(skewed, spark.range(900).toDF("key"), "key", "left")
     placed = joined.select("key", F.spark_partition_id()).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.keyed import newer_rows, require_unique_keys, updated_rows
 from reelrank.schemas import Table
 from reelrank.sources.commits import ConcurrentWriteError
-from reelrank.sources.store import MAX_KEYED_PARTS, Store
+from reelrank.sources.store import Store
 from tests.support import rows_of
 
 LOG = Table("log", "id BIGINT")
@@ -47,14 +47,24 @@ def test_partial_update_sets_only_its_columns_and_inserts_nothing(spark, stocked
     assert rows_of(updated) == [(1, "A", None), (2, "B", "new")]
 
 
-def test_many_upserts_keep_few_parts_and_the_latest_rows(spark, stocked):
-    turns = MAX_KEYED_PARTS + 2
+def test_many_appends_keep_few_parts_and_all_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("reelrank.sources.store.LOG_PARTS_PER_MERGE", 2)
+    with store.transaction() as transaction:
+        for _ in range(6):
+            transaction.append(LOG, spark.range(1))
+    assert len(store.snapshot().parts(LOG)) == 3
+    assert rows_of(store.read(LOG)) == [(0,)] * 6
+
+
+def test_many_upserts_keep_few_parts_and_the_latest_rows(spark, stocked, monkeypatch):
+    monkeypatch.setattr("reelrank.sources.store.KEYED_PARTS_PER_MERGE", 3)
+    turns = 10
     for turn in range(turns):
         rows = spark.range(2 + turn, 4 + turn).withColumn("title", F.lit(turn))
         with stocked.transaction() as transaction:
             transaction.upsert(KEYED, rows)
     expected = [(1, "A", "m")] + [(2 + n, str(min(n, turns - 1)), None) for n in range(turns + 1)]
-    assert len(stocked.snapshot().parts(KEYED)) <= MAX_KEYED_PARTS
+    assert len(stocked.snapshot().parts(KEYED)) == 3
     assert rows_of(Store(spark, stocked.location).read(KEYED)) == expected
     with stocked.transaction() as transaction:
         transaction.compact(KEYED)
