@@ -112,7 +112,7 @@ def _fold_in(store: Store, args: argparse.Namespace) -> None:
 @command("export", option("folder", "new folder for the text files"))
 def _export(store: Store, args: argparse.Namespace) -> None:
     """Write the vectors in service as index|value text, numbered by the store's latest commit."""
-    snapshot = store.snapshot()
+    snapshot = store.published()
     sides = snapshot.read(schemas.USERS), snapshot.read(schemas.MOVIES)
     models.export_models(*sides, args.folder, snapshot.number, args.width)
 

@@ -122,6 +122,13 @@ class Store:
         """The latest commit or an earlier one. Later commits never change what it reads."""
         return Snapshot(self, *self._commit(number))
 
+    def published(self) -> Snapshot:
+        """The latest commit of a store that must exist, so that a wrong location is noticed."""
+        snapshot = self.snapshot()
+        if not snapshot.number:
+            raise FileNotFoundError(f"there is no store at {self.location}")
+        return snapshot
+
     def read(self, table: Table) -> DataFrame:
         """The latest rows of one table. Use :meth:`snapshot` to read several that must agree."""
         return self.snapshot().read(table)
