@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.functions.filters import in_genre, released_between, title_has, title_lacks
 from reelrank.jobs import build, catalog, models, ratings, serving
-from reelrank.operators.models import usable_vectors
+from reelrank.operators.models import both_sides, coverage, usable_vectors
 from reelrank.operators.ranking import DEFAULT_LIST_SIZE
+from reelrank.operators.scoring import error_by_version
 from reelrank.operators.training import Settings
 from reelrank.recommender import Recommender
 from reelrank.session import build_session
@@ -124,6 +125,18 @@ def _publish(store: Store, args: argparse.Namespace) -> None:
         models.publish_exports(transaction, read_exports(store.spark, args.folder), args.width)
 
 
+@command("inspect")
+def _inspect(store: Store, args: argparse.Namespace) -> None:
+    """Print the size of every table, which models are in service, and how well they fit."""
+    snapshot = store.published()
+    for table in filter(snapshot.parts, schemas.ALL_TABLES):
+        print(f"{table.name}: {snapshot.read(table).count()} rows")
+    sides = snapshot.read(schemas.USERS), snapshot.read(schemas.MOVIES)
+    _show(coverage(both_sides(*sides), args.width), "side", "state", "version_id")
+    vectors = (usable_vectors(side, args.width) for side in sides)
+    _show(error_by_version(snapshot.read(schemas.RATINGS), *vectors, args.width), "rmse")
+
+
 @command("compact")
 def _compact(store: Store, _: argparse.Namespace) -> None:
     """Rewrite every table as one part, which speeds up reading after many small writes."""

@@ -23,9 +23,10 @@ SEGMENT_ITERATIONS = 20
 
 def taste_segments(users: DataFrame, segments: int, seed: int = 12) -> DataFrame:
     """``user_id, segment``: a k-means grouping of the users' vectors, numbered from 0."""
-    vectors = materialize(users.select("user_id", array_to_vector("vector").alias("vector")))
-    if vectors.isEmpty():
-        return vectors.select("user_id", F.lit(0).alias("segment"))
+    if not users.agg(F.min("vector") != F.max("vector")).first()[0]:
+        # K-means needs two different points.
+        return users.select("user_id", F.lit(0).alias("segment"))
+    vectors = users.select("user_id", array_to_vector("vector").alias("vector"))
     means = KMeans(
         k=segments,
         seed=seed,

@@ -4,10 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.operators import components
+from reelrank.operators import components, grouping
 from reelrank.operators.arrays import to_lists
 from reelrank.operators.components import EDGES, connected_components
-from reelrank.operators.grouping import near_duplicate_groups
 from reelrank.plans.dataset import Dataset
 from reelrank.plans.similarity import taste_segments
 from tests.support import rows_of
@@ -29,7 +28,7 @@ def test_an_arc_is_one_group_though_its_ends_are_far_apart(spark):
     near_copies = [0, 0, 1] + draw.normal(size=(6000, 3)) * 0.01
     vectors = np.vstack([arc, np.zeros((2, 3)), near_copies])
     movies = pa.table({"movie_id": np.arange(len(vectors)), "vector": to_lists(vectors)})
-    groups = near_duplicate_groups(spark.createDataFrame(movies), 0.985)
+    groups = grouping.near_duplicate_groups(spark.createDataFrame(movies), 0.985)
     sizes = rows_of(groups.groupBy("group_id", "group_size").count())
     assert sizes == [(0, 20, 20), (20, 1, 1), (21, 1, 1), (22, 6000, 6000)]
 
@@ -50,3 +49,10 @@ def test_users_sit_in_the_segment_with_the_nearest_centre(spark, request, tables
 
 def test_no_users_no_segments(spark, empty_tables):
     assert taste_segments(spark, empty_tables).collect() == []
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 3])
+def test_fewer_different_vectors_than_segments(spark, kinds):
+    users = spark.range(6).selectExpr("id AS user_id", f"array(float(id % {kinds})) AS vector")
+    segments = [segment for _, segment in rows_of(grouping.taste_segments(users, 16))]
+    assert len(set(segments)) == kinds and segments[kinds:] == segments[:-kinds]
