@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -14,6 +15,11 @@ def with_columns(rows: DataFrame, added: str) -> StructType:
     return StructType(rows.schema.fields + StructType.fromDDL(added).fields)
 
 
+def empty_table(schema: StructType) -> pa.Table:
+    """What a task with this schema returns when it has no rows."""
+    return to_arrow_schema(schema).empty_table()
+
+
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of plain values as an array."""
     return column.to_numpy(zero_copy_only=False)

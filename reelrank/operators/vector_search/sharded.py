@@ -13,10 +13,9 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.operators.arrays import to_numpy
+from reelrank.operators.arrays import empty_table, to_numpy
 from reelrank.operators.ranking import rank_rows
 from reelrank.operators.skew import salted_join
 from reelrank.operators.vector_search.block import Block, Kernel
@@ -152,7 +151,7 @@ class ShardedIndex:
             .groupBy("block")
             for side in (visits, items.withColumn("slice", _each_of("slices")))
         )
-        metric, nothing = self._metric, to_arrow_schema(schema).empty_table()
+        metric, nothing = self._metric, empty_table(schema)
 
         def run(queries: pa.Table, members: pa.Table) -> pa.Table:
             if not len(queries) or not len(members):
