@@ -129,7 +129,7 @@ def _publish(store: Store, args: argparse.Namespace) -> None:
 def _inspect(store: Store, args: argparse.Namespace) -> None:
     """Print the size of every table, which models are in service, and how well they fit."""
     snapshot = store.published()
-    for table in filter(snapshot.parts, schemas.ALL_TABLES):
+    for table in snapshot.tables.values():
         print(f"{table.name}: {snapshot.read(table).count()} rows")
     sides = snapshot.read(schemas.USERS), snapshot.read(schemas.MOVIES)
     _show(coverage(both_sides(*sides), args.width), "side", "state", "version_id")
@@ -141,7 +141,7 @@ def _inspect(store: Store, args: argparse.Namespace) -> None:
 def _compact(store: Store, _: argparse.Namespace) -> None:
     """Rewrite every table as one part, which speeds up reading after many small writes."""
     with store.transaction() as transaction:
-        for table in schemas.ALL_TABLES:
+        for table in transaction.tables.values():
             transaction.compact(table)
 
 

@@ -96,4 +96,6 @@ def _merge_in_tasks(edges: DataFrame) -> DataFrame:
         if held:
             yield from stars(held)
 
-    return materialize(edges.distinct().mapInArrow(run, EDGES).distinct())
+    # A retried task may pick another, equally good forest. Saving each task's edges before the next
+    # shuffle keeps the pieces of two attempts from being mixed.
+    return materialize(edges.distinct().mapInArrow(run, EDGES)).distinct()

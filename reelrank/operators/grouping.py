@@ -48,8 +48,9 @@ def near_duplicate_groups(movies: DataFrame, min_cosine: float) -> DataFrame:
     items = materialize(movies.select(F.col("movie_id").alias("item_id"), "vector"))
     queries = items.withColumns({"floor": F.lit(float(min_cosine)), "k": F.lit(1)})
     links = build_index(items, COSINE).scan(queries, ["item_id"], _link, StructType.fromDDL(EDGES))
+    components = connected_components(materialize(links))
     members = materialize(
-        items.join(connected_components(links), F.col("item_id") == F.col("child"), "left").select(
+        items.join(components, F.col("item_id") == F.col("child"), "left").select(
             F.col("item_id").alias("movie_id"), F.coalesce("parent", "item_id").alias("group_id")
         )
     )

@@ -13,6 +13,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return top_rows(rows, key, [F.desc(name) for name in version], 1).drop("rank")
 
 
+def touched_by(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``batch``.
+
+    For a small batch Spark finds them in one scan, so later steps need not shuffle the table.
+    """
+    return table.join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
 def newer_rows(
     arriving: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
@@ -20,9 +28,7 @@ def newer_rows(
 
     Writing only these rows makes a merge indifferent to order, repeats and batch boundaries.
     """
-    # Picking out the touched keys first lets a small batch be merged without shuffling the table.
-    touched = stored.join(arriving.select(*key).distinct(), list(key), "left_semi")
-    known = touched.select(*key, F.struct(*version).alias("_stored"))
+    known = touched_by(arriving, stored, key).select(*key, F.struct(*version).alias("_stored"))
     return (
         latest_per_key(arriving, key, version)
         .join(known, list(key), "left")

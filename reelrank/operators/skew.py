@@ -29,7 +29,7 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Estimate them in one light pass over ``rows``."""
-        one_in = ROWS_PER_SHARE / SAMPLED_PER_SHARE
+        one_in = max(ROWS_PER_SHARE / SAMPLED_PER_SHARE, 1)
         sampled = rows.select(key).sample(1 / one_in, seed=1).groupBy(key).count()
         return cls.from_counts(sampled, key, F.col("count") * one_in)
 

@@ -52,6 +52,7 @@ class ShardedIndex:
             return rank_rows(hits, keys, [F.desc("rounded"), F.asc("item_id")], F.col("k"))
 
         queries = self._with_home(queries.where(F.col("k") > 0))
+        seen = None if seen is None else materialize(seen)
         at_home = queries.withColumn("regions", F.array("home"))
         first = self._visit(self._with_buckets(queries), at_home, keys, kernel, schema, seen)
         first = materialize(merged(first))

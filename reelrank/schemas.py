@@ -79,8 +79,6 @@ UNKNOWN_MOVIES = Table(
     "unknown_movies", f"movie_id BIGINT, model {MODEL}, export_id BIGINT", ("movie_id",)
 )
 
-ALL_TABLES = [value for value in list(globals().values()) if isinstance(value, Table)]
-
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Give ``rows`` exactly the columns and types of ``schema``.

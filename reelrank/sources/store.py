@@ -11,6 +11,7 @@ size of the change and not of the table. A store takes one writer at a time.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import astuple
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,15 @@ LOG_PARTS_PER_MERGE = 100
 
 
 class Snapshot:
-    """All tables as of one commit, and the ``marks`` in which jobs note their progress."""
+    """All ``tables`` as of one commit, and the ``marks`` in which jobs note their progress."""
 
     def __init__(self, store: "Store", number: int, content: dict):
         self.spark = store.spark
         self.number = number
         self.marks: dict[str, int] = content.get("marks", {})
+        self.tables = {
+            name: Table(name, schema, tuple(key)) for name, schema, key in content.get("tables", [])
+        }
         self._parts: dict[str, list[str]] = content.get("parts", {})
         self._location = store.location
 
@@ -92,7 +96,8 @@ class Transaction(Snapshot):
 
     def content(self) -> dict:
         """What the commit file will hold."""
-        return {"parts": dict(self._parts), "marks": dict(self.marks)}
+        tables = [astuple(table) for table in self.tables.values()]
+        return {"tables": tables, "parts": dict(self._parts), "marks": dict(self.marks)}
 
     def _merge_recent(self, table: Table, count: int) -> None:
         while len(parts := self.parts(table)) > count:
@@ -106,7 +111,7 @@ class Transaction(Snapshot):
     ) -> DataFrame:
         part = f"{generation}-{uuid.uuid4().hex}"
         conform(rows, table.schema).write.parquet(self._path(table, part))
-        self._parts[table.name] = [*after, part]
+        self.tables[table.name], self._parts[table.name] = table, [*after, part]
         return self._read_parts(table, [part])
 
 

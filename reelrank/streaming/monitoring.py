@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.times import month_text
 from reelrank.functions.vectors import WIDTH
+from reelrank.operators.keyed import touched_by
 from reelrank.operators.ratings import timed_ratings
 from reelrank.operators.scoring import error, predict
 from reelrank.schemas import DAILY_COUNTS, MONTHLY_ERRORS
@@ -42,7 +43,8 @@ def track_prediction_error(
     """Keep, per month, how many ratings the given vectors can score and how wrong they are."""
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        arrived = predict(timed_ratings(batch), users, movies, width).select(
+        needed = touched_by(batch, users, ["user_id"]), touched_by(batch, movies, ["movie_id"])
+        arrived = predict(timed_ratings(batch), *needed, width).select(
             month_text(F.col("rated_time")).alias("period"),
             F.lit(1).alias("n_ratings"),
             F.col("prediction").isNotNull().cast("int").alias("n_scored"),

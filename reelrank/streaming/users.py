@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.operators.keyed import touched_by
 from reelrank.operators.least_squares import (
     PairBlocks,
     Solver,
@@ -31,8 +32,7 @@ def track_top_rated(
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         arrived = valid_ratings(batch).select("user_id", "movie_id", "rating")
-        touched = arrived.select("user_id").distinct()
-        earlier = _entries(transaction.read(TOP_RATED).join(touched, "user_id", "left_semi"))
+        earlier = _entries(touched_by(arrived, transaction.read(TOP_RATED), TOP_RATED.key))
         entries = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "rating")))
         lists = top_rated(earlier.drop("rank").union(arrived), k).groupBy("user_id")
         transaction.upsert(TOP_RATED, lists.agg(entries.alias("entries")))
@@ -65,8 +65,8 @@ def track_user_vectors(
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         with cached(pair_terms(valid_ratings(batch))) as terms:
-            touched = terms.select(F.col("user_id").alias("id")).distinct()
-            earlier = transaction.read(USER_MOMENTS).join(touched, "id", "left_semi")
+            raters = terms.select(F.col("user_id").alias("id"))
+            earlier = touched_by(raters, transaction.read(USER_MOMENTS), USER_MOMENTS.key)
             arrived = PairBlocks(terms, "user").moments(partners)
             totals = transaction.upsert(USER_MOMENTS, add_moments(earlier.union(arrived)))
         solved = solve_moments(totals, solver)

@@ -9,7 +9,6 @@ from reelrank.operators.vector_search import block, index, matching, sharded
 
 LIMITS = [
     (skew, "ROWS_PER_SHARE", 8),
-    (skew, "SAMPLED_PER_SHARE", 8),
     (index, "BROADCAST_BYTES", 0),
     (sharded, "BLOCK_BYTES", 6_000),
     (sharded, "BLOCK_HITS", 1_000),

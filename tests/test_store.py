@@ -26,6 +26,10 @@ def test_a_table_that_was_never_written_is_empty_and_typed(store):
     assert store.read(KEYED).count() == 0
 
 
+def test_a_store_knows_its_own_tables(spark, stocked):
+    assert Store(spark, stocked.location).snapshot().tables == {"keyed": KEYED}
+
+
 def test_append_keeps_repeats_and_earlier_parts(spark, store):
     for _ in range(2):
         with store.transaction() as transaction:
