@@ -47,7 +47,8 @@ def near_duplicate_groups(movies: DataFrame, min_cosine: float) -> DataFrame:
         raise ValueError("min_cosine must be positive")
     items = materialize(movies.select(F.col("movie_id").alias("item_id"), "vector"))
     queries = items.withColumns({"floor": F.lit(float(min_cosine)), "k": F.lit(1)})
-    links = build_index(items, COSINE).scan(queries, ["item_id"], _link, StructType.fromDDL(EDGES))
+    index = build_index(items, COSINE, useful_copies=1)
+    links = index.scan(queries, ["item_id"], _link, StructType.fromDDL(EDGES))
     components = connected_components(materialize(links))
     members = materialize(
         items.join(components, F.col("item_id") == F.col("child"), "left").select(

@@ -73,9 +73,12 @@ def _nearest(
     recall: float | None = None,
 ) -> DataFrame:
     keys = [name for name in queries.columns if name not in ("vector", "not_id")]
-    index = build_index(items.select(F.col(id_column).alias("item_id"), "vector"), metric)
+    items = items.select(F.col(id_column).alias("item_id"), "vector")
     queries = queries.withColumn("k", F.lit(k))
-    if seen is not None:
+    if seen is None:
+        index = build_index(items, metric, useful_copies=k + ("not_id" in queries.columns))
+    else:
+        index = build_index(items, metric)
         seen = rated_pairs(seen).withColumnRenamed(id_column, "item_id")
     if recall is None:
         hits = index.top_k(queries, keys, seen)
@@ -95,7 +98,8 @@ def genre_shelves(users: DataFrame, movies: DataFrame, k: int) -> DataFrame:
         queries = slots.join(F.broadcast(genres), "number")
     else:
         queries = salted_join(slots, genres, "number")
-    hits = build_index(items, DOT).top_k(queries.drop("number"), ["user_id", "shelf"])
+    index = build_index(items, DOT, useful_copies=k)
+    hits = index.top_k(queries.drop("number"), ["user_id", "shelf"])
     return hits.withColumnsRenamed({"shelf": "genre", "item_id": "movie_id"})
 
 

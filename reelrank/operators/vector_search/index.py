@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.operators.ranking import top_rows
 from reelrank.operators.vector_search.block import Block, Kernel
 from reelrank.operators.vector_search.geometry import COSINE, DOT
 from reelrank.operators.vector_search.matching import best_matches, hit_schema
 from reelrank.operators.vector_search.sharded import ShardedIndex
+from reelrank.schemas import no_rows
 from reelrank.scratch import materialize
 
 # Items that take more memory than this in a task are sharded instead of broadcast.
@@ -22,8 +24,9 @@ class BroadcastIndex:
     """Every task holds all items, so a query's list is final where it is computed."""
 
     def __init__(self, items: DataFrame, metric: str):
-        self._ids, self._metric = items.select("item_id"), metric
-        self._shared = items.sparkSession.sparkContext.broadcast(items.drop("bytes").toArrow())
+        table = items.drop("bytes").toArrow()
+        self._ids, self._metric, self._is_empty = items.select("item_id"), metric, not len(table)
+        self._shared = items.sparkSession.sparkContext.broadcast(table)
 
     def top_k(
         self, queries: DataFrame, keys: Sequence[str], seen: DataFrame | None = None
@@ -49,11 +52,13 @@ class BroadcastIndex:
     ) -> DataFrame:
         """Apply ``kernel`` to batches of the queries together with the items."""
         shared, metric = self._shared, self._metric
+        if self._is_empty:
+            return no_rows(queries.sparkSession, schema.toDDL())
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = Block(shared.value, metric) if len(shared.value) else None
+            block = Block(shared.value, metric)
             for batch in batches:
-                for table in kernel(pa.table(batch), block) if block else ():
+                for table in kernel(pa.table(batch), block):
                     yield from table.to_batches()
 
         # Queries are small next to the work they cause, so their file sizes make poor task sizes.
@@ -66,10 +71,12 @@ class BroadcastIndex:
 VectorIndex = BroadcastIndex | ShardedIndex
 
 
-def build_index(items: DataFrame, metric: str) -> VectorIndex:
+def build_index(items: DataFrame, metric: str, useful_copies: int | None = None) -> VectorIndex:
     """Prepare items for any number of searches under ``metric``, which is DOT or COSINE.
 
-    Ids must be unique, and all vectors must have the same number of finite values.
+    Ids must be unique, and all vectors must have the same number of finite values. Items that differ
+    only in their id always tie, so a list of k can hold only the k smallest of those ids. Callers
+    who know that bound pass it as ``useful_copies``, and a huge group of copies then costs nothing.
     """
     if metric not in (DOT, COSINE):
         raise ValueError(f"unknown metric {metric!r}")
@@ -77,7 +84,12 @@ def build_index(items: DataFrame, metric: str) -> VectorIndex:
     count, size = items.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     if size <= BROADCAST_BYTES:
         return BroadcastIndex(items, metric)
-    return ShardedIndex(items, metric, count, size)
+    if useful_copies is None:
+        return ShardedIndex(items, metric, count, size)
+    content = items.drop("item_id", "bytes").columns
+    hashed = items.withColumn("_hash", F.xxhash64(*content))
+    listable = top_rows(hashed, ["_hash", *content], [F.asc("item_id")], useful_copies)
+    return build_index(listable.select("item_id", *content), metric)
 
 
 def _busy_tasks(spark: SparkSession) -> int:

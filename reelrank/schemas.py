@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -91,6 +91,11 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*(_convert(f, given.get(f.name)).alias(f.name) for f in fields))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return conform(spark.range(0).limit(0), schema)
+
+
 def _convert(field: StructField, given: DataType | None) -> Column:
     if given is None:
         return F.lit(None).cast(field.dataType)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.keyed import latest_per_key, replace_rows
-from reelrank.schemas import Table, conform
+from reelrank.schemas import Table, conform, no_rows
 from reelrank.sources.commits import CommitLog
 
 # So that a long-running stream does not pile up parts, this many recent ones of one generation are
@@ -50,7 +50,7 @@ class Snapshot:
 
     def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:
-            return conform(self.spark.range(0).limit(0), table.schema)
+            return no_rows(self.spark, table.schema)
         if not table.key or len(parts) == 1:
             paths = [self._path(table, part) for part in parts]
             return self.spark.read.schema(table.schema).parquet(*paths)

@@ -129,6 +129,16 @@ def test_seeds_are_left_out_by_id_and_ties_go_to_the_smaller_id(spark):
     assert listed(similar(fourth, movies, "movie_id", 1)) == [1]
 
 
+def test_a_huge_group_of_copies_shrinks_to_the_listable_ones(spark, monkeypatch):
+    monkeypatch.setattr("reelrank.operators.vector_search.index.BROADCAST_BYTES", 1000)
+    copies = spark.range(5000).selectExpr("id AS movie_id", "array(1F, 2F) AS vector")
+    items = copies.withColumnRenamed("movie_id", "item_id")
+    assert isinstance(build_index(items, COSINE, useful_copies=3), BroadcastIndex)
+    hits = rows_of(similar(copies, copies, "movie_id", 2))
+    expected = [[other for other in range(3) if other != seed][:2] for seed in range(5000)]
+    assert [row[2] for row in hits] == [other for pair in expected for other in pair]
+
+
 def test_unknown_metric_is_refused(spark):
     with pytest.raises(ValueError, match="metric"):
         build_index(spark.range(1), "manhattan")
