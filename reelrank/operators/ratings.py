@@ -7,6 +7,7 @@ from reelrank.functions.text import distinct_genres
 from reelrank.functions.times import is_epoch_second, month_text, utc_time
 from reelrank.functions.vectors import is_finite
 from reelrank.operators.ranking import top_rows
+from reelrank.schemas import MALFORMED
 
 # The lowest rating that counts as liking a movie.
 LIKED_RATING = 4.0
@@ -44,7 +45,7 @@ def liked_pairs(ratings: DataFrame) -> DataFrame:
 def check_ratings(log: DataFrame) -> DataFrame:
     """Convert raw events, typed or all text, and give those that cannot be stored a ``reason``.
 
-    The reason names the first faulty field, and ``line_text`` keeps what such a row said.
+    The reason is 'field_count' or the first faulty field; ``line_text`` keeps what the row said.
     """
     fields = ["user_id", "movie_id", "rating", "rated_at"]
     typed = log.withColumns(
@@ -56,15 +57,18 @@ def check_ratings(log: DataFrame) -> DataFrame:
             "_given": F.array(*(F.col(name).cast("string") for name in fields)),
         }
     )
+    malformed = F.col(MALFORMED) if MALFORMED in log.columns else F.lit(None)
     reason = (
-        F.when(F.col("user_id").isNull(), "user_id")
+        F.when(malformed.isNotNull(), "field_count")
+        .when(F.col("user_id").isNull(), "user_id")
         .when(F.col("movie_id").isNull(), "movie_id")
         .when(F.col("rating").isNull() | ~is_finite(F.col("rating")), "rating")
         .when(F.col("rated_time").isNull(), "timestamp")
     )
-    line_text = F.when(F.col("reason").isNotNull(), F.array_join("_given", ",", ""))
+    given = F.coalesce(malformed, F.array_join("_given", ",", ""))
+    line_text = F.when(F.col("reason").isNotNull(), given)
     checked = typed.withColumn("reason", reason).withColumn("line_text", line_text)
-    return checked.drop("_given", "rated_at")
+    return checked.drop("_given", "rated_at", MALFORMED)
 
 
 def best_first() -> list[Column]:

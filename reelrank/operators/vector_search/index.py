@@ -74,9 +74,10 @@ VectorIndex = BroadcastIndex | ShardedIndex
 def build_index(items: DataFrame, metric: str, useful_copies: int | None = None) -> VectorIndex:
     """Prepare items for any number of searches under ``metric``, which is DOT or COSINE.
 
-    Ids must be unique, and all vectors must have the same number of finite values. Items that differ
-    only in their id always tie, so a list of k can hold only the k smallest of those ids. Callers
-    who know that bound pass it as ``useful_copies``, and a huge group of copies then costs nothing.
+    Ids must be unique, and all vectors must have the same number of finite values.
+
+    Items that differ only in their id always tie, so a list of k can hold only the k smallest of
+    those ids. Given that bound as ``useful_copies``, a huge group of copies costs nothing.
     """
     if metric not in (DOT, COSINE):
         raise ValueError(f"unknown metric {metric!r}")

@@ -16,6 +16,9 @@ class Table:
     key: tuple[str, ...] = ()
 
 
+# The column in which a reader keeps a line that does not have its file's fields.
+MALFORMED = "malformed"
+
 MODEL = "STRUCT<factor: ARRAY<FLOAT>, version_id: STRING, trained_at: TIMESTAMP_NTZ>"
 RATING = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_time TIMESTAMP_NTZ"
 RATING_LINE = "line_id BIGINT, file_name STRING, line_text STRING"

@@ -28,15 +28,16 @@ def test_rating_csv_is_typed_quarantined_and_loaded_once(spark, store, tmp_path)
     inbox = tmp_path / "new ratings"
     inbox.mkdir()
     # Faulty rows made up for the test.
-    faulty = ["x,2,3,4", "1,,3,4", "1,2,NaN,4", "1,2,3,1548320581000"]
+    faulty = ["x,2,3,4", "1,,3,4", "1,2,NaN,4", "1,2,3,1548320581000", "1,2,3,5,100"]
     good = ["4294967297,2,-1.0,1451606400"] * 2
     (inbox / "a.csv").write_text(HEADER + "\n".join(good + faulty))
     counts = ratings.load_rating_csv(store, str(inbox))
-    assert reconcile(store.snapshot(), {RATINGS: counts}).collect() == [("ratings", 6, 2, 2, True)]
+    assert reconcile(store.snapshot(), {RATINGS: counts}).collect() == [("ratings", 7, 2, 2, True)]
     stored = [row[:4] for row in rows_of(store.read(RATINGS))]
     assert stored == [(4294967297, 2, -1.0, datetime(2016, 1, 1))] * 2
     quarantined = dict(store.read(REJECTED_RATINGS).select("line_text", "reason").collect())
-    assert quarantined == dict(zip(faulty, ["user_id", "movie_id", "rating", "timestamp"]))
+    reasons = ["user_id", "movie_id", "rating", "timestamp", "field_count"]
+    assert quarantined == dict(zip(faulty, reasons))
 
     assert ratings.load_rating_csv(store, str(inbox)) == (0, 0)
     (inbox / "b[1]*{x} 5%.csv").write_text(HEADER + good[0])
