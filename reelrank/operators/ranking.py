@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import SCORE_PLACES
+from reelrank.session import task_limit
 
 # The length of a list when a request names none.
 DEFAULT_LIST_SIZE = 10
 
+# On a large cluster, the cut shares of a group are first merged into this many.
+MERGED_SHARES = 1000
+
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 NUMBERING_BUCKETS = 1024
 
@@ -43,10 +47,15 @@ def top_rows(
     Each input partition's share of a group is cut to ``k`` before the group is brought together.
     Spark does that by itself for a small constant; otherwise it takes a window of its own.
     """
-    if not (isinstance(k, int) and k <= int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING))):
-        shares = rows.withColumn("_share", F.spark_partition_id())
-        rows = rank_rows(shares, [*by, "_share"], order, k).drop("_share", "rank")
-    return rank_rows(rows, by, order, k)
+    spark = rows.sparkSession
+    if isinstance(k, int) and k <= int(spark.conf.get(GROUP_LIMIT_SETTING)):
+        return rank_rows(rows, by, order, k)
+    shares = [F.spark_partition_id()]
+    if task_limit(spark) > MERGED_SHARES:
+        shares.append(F.col("_share") % MERGED_SHARES)
+    for share in shares:
+        rows = rank_rows(rows.withColumn("_share", share), [*by, "_share"], order, k).drop("rank")
+    return rank_rows(rows.drop("_share"), by, order, k)
 
 
 def compact_number(*key: str) -> Column:

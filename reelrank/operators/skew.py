@@ -85,5 +85,8 @@ def salted_join(
     hot = HotKeys.of(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    salted = hot.split(rows, F.spark_partition_id())
+    # A row's ids tell it from other rows, and its partition from its copies. Unlike a random
+    # number, both are the same when a task is retried.
+    ids = [name for name in rows.columns if name.endswith("_id")]
+    salted = hot.split(rows, F.xxhash64(F.spark_partition_id(), *ids))
     return salted.join(hot.copy(lookup), [key, "_salt"], how).drop("_salt")

@@ -4,11 +4,20 @@ from contextlib import contextmanager
 
 import pytest
 
-from reelrank.operators import common_words, least_squares, recommend, skew, text_search, training
+from reelrank.operators import (
+    common_words,
+    least_squares,
+    ranking,
+    recommend,
+    skew,
+    text_search,
+    training,
+)
 from reelrank.operators.vector_search import block, index, matching, sharded
 
 LIMITS = [
     (skew, "ROWS_PER_SHARE", 8),
+    (ranking, "MERGED_SHARES", 2),
     (index, "BROADCAST_BYTES", 0),
     (sharded, "BLOCK_BYTES", 6_000),
     (sharded, "BLOCK_HITS", 1_000),
