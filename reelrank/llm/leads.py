@@ -4,8 +4,8 @@ Streaming every document through every reference shard would take quadratic time
 all windows of words are brought together, and each window gets a *lead* to an earlier document
 with the same hash. Leads only route; nothing is removed on the strength of a hash.
 
-Windows travel in packed parcels, at about nine bytes each. Every step passes on just the first
-window of each hash that it holds, so a passage in billions of documents burdens no single task.
+Windows travel in packed parcels, at about nine bytes each. Every step passes on at most two
+windows per hash, so a passage in billions of documents burdens no single task.
 """
 
 import math
@@ -100,17 +100,29 @@ def _step(
     yield _leads(ids[later], ids[sources], positions[later], positions[sources], cell)
     if bits is None:
         return
-    # Until the last step, the rest of a cell's number comes from the sender and spreads the load.
-    spare_bits = cell_bits - bits
+    # A first document that has a window several times needs its lead for the outermost two.
+    again = np.flatnonzero((ids[firsts][codes] == ids) & (positions[firsts][codes] != positions))
+    low, high = positions[firsts], positions[firsts]
+    np.minimum.at(low, codes[again], positions[again])
+    np.maximum.at(high, codes[again], positions[again])
+    twice = np.flatnonzero(low < high)
+    firsts, positions = np.insert(firsts, twice, firsts[twice]), np.insert(high, twice, low[twice])
+    yield _parcels(hashes[firsts], ids[firsts], positions, cell, bits, cell_bits - bits)
+
+
+def _parcels(
+    hashes: np.ndarray, ids: np.ndarray, positions: np.ndarray, cell: int, bits: int, spare: int
+) -> pa.Table:
+    """A parcel per hash prefix. The ``spare`` bits of its cell are the sender's, to spread load."""
     prefixes = (hashes >> np.uint64(64 - bits)).view(np.int64)
-    firsts = firsts[np.argsort(prefixes[firsts].astype(np.uint16), kind="stable")]
-    hashes, ids, positions, prefixes = (x[firsts] for x in (hashes, ids, positions, prefixes))
+    order = np.argsort(prefixes.astype(np.uint16), kind="stable")
+    hashes, ids, positions, prefixes = (x[order] for x in (hashes, ids, positions, prefixes))
     bounds = run_bounds(prefixes)
     origins = np.stack([np.diff(ids, prepend=0), positions])
     origins[0, bounds[:-1]] = ids[bounds[:-1]]
     pack = zstandard.ZstdCompressor(level=1).compress
-    yield _step_rows(
-        cell=prefixes[bounds[:-1]] << spare_bits | cell % (1 << spare_bits),
+    return _step_rows(
+        cell=prefixes[bounds[:-1]] << spare | cell % (1 << spare),
         hashes=[_to_planes(hashes[start:end]) for start, end in pairwise(bounds)],
         origins=[pack(_to_planes(origins[:, start:end])) for start, end in pairwise(bounds)],
     )
