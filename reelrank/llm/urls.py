@@ -118,12 +118,8 @@ def _url_part(url: Column | str, group: int) -> Column:
 
 
 def _features(host: Column, path: Column) -> Column:
-    """The distinct hashed n-grams. An n-gram of the host is not the same as one of the path."""
-
-    def hashed(part: str, text: Column, size: int) -> Column:
-        marked = F.concat(F.lit("^"), text, F.lit("$"))
-        grams = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
-        return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(part), gram), N_FEATURES))
-
-    parts = {"host": host, "path": F.lower(path)}.items()
-    return F.array_distinct(F.concat(*(hashed(*part, n) for part in parts for n in GRAM_SIZES)))
+    """The distinct hashed n-grams. All separators look alike, so a word counts in any place."""
+    text = F.lower(F.concat(F.lit("/"), host, path, F.lit("/")))
+    plain = F.regexp_replace(text, r"[^\p{L}\p{N}]+", "/")
+    grams = F.concat(*(F.regexp_extract_all(plain, F.lit(f"(?=(.{{{n}}})).")) for n in GRAM_SIZES))
+    return F.array_distinct(F.transform(grams, lambda gram: F.pmod(F.hash(gram), N_FEATURES)))
