@@ -26,15 +26,16 @@ from reelrank.operators.arrays import to_numpy
 # A block reaches this many characters beyond its cues.
 CONTEXT = 400
 
-# The templates that are compared with a block, and the saving that they need to be among them.
-WINNERS = 6
-MIN_SAVING = 0.4
+# This many templates with the largest savings are compared with a block word by word.
+WINNERS = 8
 
 # The share of words that a notice and its template have in common.
 MIN_AGREEMENT = 0.75
 
 WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-NEGATIONS = {"never", "no", "not"}
+
+# A denial shortly before a notice, in the same sentence.
+DENIAL = re.compile(r"\b(not|never|no longer)(?: +\w+){0,3} *\Z", re.IGNORECASE)
 
 NOTICES = """ARRAY<STRUCT<license: STRING, start: BIGINT, end: BIGINT, saving: DOUBLE,
     missing: ARRAY<STRING>, added: ARRAY<STRING>, confirmed: BOOLEAN>>"""
@@ -111,8 +112,7 @@ class _Wording:
             return None
         changes = [edit[1:] for edit in edits if edit[0] != "equal"]
         missing = [word for i, i_end, _, _ in changes for word in self.words[i:i_end]]
-        added = [word for word in words[: first + start][-3:] if word in NEGATIONS]
-        added += [word for *_, j, j_end in changes if start <= j < end for word in near[j:j_end]]
+        added = [word for *_, j, j_end in changes if start <= j < end for word in near[j:j_end]]
         renumbered = any(word[0].isdigit() for word in missing)
         confirmed = DECISIVE_WORDS.isdisjoint(missing + added) and not renumbered
         return Notice(self.license, first + start, first + end, saving, missing, added, confirmed)
@@ -134,8 +134,7 @@ class _Scanner:
                 for notice in self._notices(words[first : first + 2 * self._reach], first):
                     if notice.start < first + self._reach:
                         done = max(done, notice.end)
-                        start, end = tokens[notice.start].start(), tokens[notice.end - 1].end()
-                        yield notice._replace(start=start, end=end)
+                        yield _located(notice, tokens, text)
                 first = done
 
     def _blocks(self, text: str) -> list[list[int]]:
@@ -154,13 +153,21 @@ class _Scanner:
         plain_size = len(self._compress(block))
         savings = [(own.saving(block, plain_size), own) for own in self._wordings]
         winners = sorted(savings, key=lambda pair: -pair[0])[:WINNERS]
-        compared = (own.compare(words, saving) for saving, own in winners if saving >= MIN_SAVING)
+        compared = (own.compare(words, saving) for saving, own in winners if saving > 0)
         if best := max(filter(None, compared), key=_fit, default=None):
             yield from self._notices(words[: best.start], offset)
             yield best._replace(start=offset + best.start, end=offset + best.end)
             yield from self._notices(words[best.end :], offset + best.end)
 
 
+def _located(notice: Notice, tokens: list[re.Match], text: str) -> Notice:
+    """The notice by positions in the text, where a denial may stand before it."""
+    start, end = tokens[notice.start].start(), tokens[notice.end - 1].end()
+    if denial := DENIAL.search(text, max(start - CONTEXT, 0), start):
+        notice = notice._replace(added=[denial[1].lower(), *notice.added], confirmed=False)
+    return notice._replace(start=start, end=end)
+
+
 def _fit(notice: Notice) -> tuple[int, bool]:
     """Words in common less differences, so that a long license beats one that it contains."""
     n_same = notice.end - notice.start - len(notice.added)
