@@ -27,8 +27,10 @@ class HotKeys:
         self._key_hash, self._table = key_hash, table
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Estimate them in one light pass over ``rows``."""
+    def of(cls, rows: DataFrame, key: str, n_rows: int | None = None) -> "HotKeys":
+        """Estimate them in one light pass, unless ``n_rows`` is known and fits a single share."""
+        if n_rows is not None and n_rows <= ROWS_PER_SHARE:
+            return cls(F.col(key), None)
         one_in = max(ROWS_PER_SHARE / SAMPLED_PER_SHARE, 1)
         sampled = rows.select(key).sample(1 / one_in, seed=1).groupBy(key).count()
         return cls.from_counts(sampled, key, F.col("count") * one_in)
@@ -57,10 +59,15 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self._table is not None
 
-    def split(self, rows: DataFrame, by: Column) -> DataFrame:
-        """Add ``_salt``, which deals the rows of a hot key to its shares by the number ``by``."""
-        salt = F.pmod(by, F.col("_shares"))
-        return self._with_shares(rows).withColumn("_salt", salt).drop("_shares")
+    def split(self, rows: DataFrame, by: Column, flag: str | None = None) -> DataFrame:
+        """Add ``_salt``, which deals the rows of a hot key to its shares by the number ``by``.
+
+        ``flag`` names a further column that tells whether the row's key is hot.
+        """
+        added = {"_salt": F.pmod(by, F.col("_shares"))}
+        if flag:
+            added[flag] = F.col("_shares") > 1
+        return self._with_shares(rows).withColumns(added).drop("_shares")
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of a hot key once for every ``_salt`` that :meth:`split` gives it."""

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,6 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple:
+    """:func:`materialize`, followed by the values of ``aggregates``, all in one pass."""
+    observation = Observation()
+    named = (aggregate.alias(f"value_{n}") for n, aggregate in enumerate(aggregates))
+    return materialize(rows.observe(observation, *named)), *observation.get.values()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache while the block runs several actions on them."""
