@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -175,7 +176,8 @@ def _fit(notice: Notice) -> tuple[int, bool]:
 
 
 def _spell(words: list[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
+    """A code per word that cannot be compressed by itself, so that only shared words save bytes."""
+    return b"".join(xxhash.xxh3_64_digest(word.encode()) for word in words)
 
 
 def _compressor(dictionary: zstandard.ZstdCompressionDict | None = None) -> Callable:
