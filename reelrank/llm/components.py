@@ -7,29 +7,27 @@ join it back, so no task ever holds the neighbours of a node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import join_facts
-from reelrank.scratch import materialize
+from reelrank.llm.corpus import Facts
 
 
 def star_components(edges: DataFrame) -> DataFrame:
     """An edge from every node to the smallest node of its component, except from that node."""
-    edges = materialize(edges.distinct())
+    edges = Facts(edges.distinct()).rows
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = Facts(_small_star(Facts(_large_star(edges)).rows)).rows
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    least = _least_parents(edges).toDF("parent", "least")
-    raised = join_facts(edges, least, "parent", "left")
+    raised = Facts(_least_parents(edges).toDF("parent", "least")).join_to(edges, "parent", "left")
     return raised.select("child", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours over to the smallest of them."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
-    joined = join_facts(edges, _least_parents(edges), "child")
+    joined = Facts(_least_parents(edges)).join_to(edges, "child")
     return joined.select(moved.alias("child"), F.col("least").alias("parent")).distinct()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.skew import salted_join
+from reelrank.scratch import materialize_measured
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -17,6 +18,9 @@ SCHEMAS = {
 # Facts up to this size are broadcast, which spares the texts a shuffle.
 BROADCAST_BYTES = 48 << 20
 
+# Facts are read in tasks of at least this size, as long as that leaves no core idle.
+TASK_BYTES = 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet`` with its declared schema."""
@@ -31,25 +35,34 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def join_facts(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``facts`` with few rows per key: broadcast if measured to be small, else salted.
+class Facts:
+    """Narrow rows, saved to the shared folder and measured on the way.
 
-    Measuring evaluates ``facts``, so they should be cheap or materialized.
+    They are broadcast to a join if they prove small, and joined with salt if not.
     """
-    size = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (size or 0) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(facts), key, how)
-    return salted_join(rows, facts, key, how)
 
+    def __init__(self, rows: DataFrame):
+        size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+        saved, self.count, self._size = materialize_measured(rows, F.count("*"), size)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.rows = saved.coalesce(max(cores, self._size // TASK_BYTES))
 
-def with_facts(rows: DataFrame, key: Column, facts: DataFrame, name: str) -> DataFrame:
-    """Add the struct ``name``: the row of ``facts`` whose ``key`` equals this one's, or null.
+    def join_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """``rows``, whose keys may be skewed, with these facts, of which a key has few."""
+        if self._size <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.rows), key, how)
+        return salted_join(rows, self.rows, key, how)
 
-    The caller's columns travel in a struct of their own, so they may have any names.
-    """
-    packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
-    found = join_facts(packed, facts.select("key", _all_but(facts, "key")), "key", "left")
-    return found.select("row.*", F.col("facts").alias(name))
+    def attach_to(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add the struct ``name``: the facts whose column ``key`` equals the row's, or null.
+
+        The first fact is never null. The caller's columns travel in a struct of their own, so they
+        may have any names.
+        """
+        packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+        first, *others = self.rows.drop("key").columns
+        found = F.when(F.isnotnull(first), F.struct(first, *others))
+        return self.join_to(packed, "key", "left").select("row.*", found.alias(name))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
@@ -72,7 +85,3 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
         .groupBy("doc_id", "label")
         .agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
     )
-
-
-def _all_but(rows: DataFrame, name: str) -> Column:
-    return F.struct(*rows.drop(name).columns).alias("facts")

@@ -8,8 +8,9 @@ built-in expression. Only sketches made with the same parameters can be compared
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import join_facts, spare_name
+from reelrank.llm.corpus import spare_name
 from reelrank.llm.words import words
+from reelrank.operators.skew import salted_join
 
 SHINGLE_WORDS = 5
 SCALE = 8
@@ -97,6 +98,6 @@ def containment_in_corpus(docs: DataFrame, corpus: DataFrame, scale: int = SCALE
     It is null for an empty sketch. Rows that share an id, or lack one, are measured together.
     """
     hashes = docs.select("doc_id", F.explode_outer(sketch("text", scale)).alias("hash"))
-    marked = join_facts(hashes, corpus.select("hash", F.lit(True).alias("held")), "hash", "left")
+    marked = salted_join(hashes, corpus.select("hash", F.lit(True).alias("held")), "hash", "left")
     share = F.try_divide(F.count("held"), F.count("hash"))
     return marked.groupBy("doc_id").agg(share.alias("containment"))

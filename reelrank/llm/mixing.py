@@ -17,7 +17,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import join_facts, spare_name, with_facts
+from reelrank.llm.corpus import Facts, spare_name
 from reelrank.llm.words import words
 from reelrank.scratch import materialize
 
@@ -76,7 +76,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, n_tokens: Column | None = Non
     identity = F.xxhash64("doc_id", "text")
     sizes = docs.select(path.alias("path"), identity.alias("identity"), n_tokens.alias("tokens"))
     sizes = materialize(sizes).where(F.col("tokens") > 0)
-    supply = materialize(sizes.groupBy("path").agg(F.sum("tokens").alias("supply")))
+    supply = Facts(sizes.groupBy("path").agg(F.sum("tokens").alias("supply"))).rows
     cuts = _cuts(sizes, leaf_budgets(supply, mixture), mixture.seed)
 
     name = spare_name(docs, "cut")
@@ -90,7 +90,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, n_tokens: Column | None = Non
     )
     epoch, size = spare_name(docs, "drawn_epoch"), spare_name(docs, "drawn_size")
     return (
-        with_facts(docs, path, cuts.withColumnRenamed("path", "key"), name)
+        cuts.attach_to(docs, path, name)
         .where(n_epochs > 0)
         .select("*", F.posexplode(F.flatten(draws)).alias(epoch, size))
         .withColumns({"epoch": F.col(epoch), "n_tokens": F.col(size)})
@@ -138,15 +138,15 @@ def _place(seed: int, epoch: Column, identity: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch, identity)
 
 
-def _cuts(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
+def _cuts(sizes: DataFrame, budgets: DataFrame, seed: int) -> Facts:
     """Per leaf: its ``full_epochs``, and the ``last_place`` taken from the next one, if any."""
     full_epochs = F.expr("budget DIV supply").alias("full_epochs")
-    leaves = materialize(budgets.select("path", full_epochs, F.expr("budget % supply AS missing")))
+    leaves = Facts(budgets.select("path", full_epochs, F.expr("budget % supply AS missing")))
     place = _place(seed, F.col("full_epochs"), F.col("identity"))
-    searched, in_reach = leaves.where(F.col("missing") > 0), F.lit(True)
+    searched, in_reach = leaves, F.col("missing") > 0
     for shift in PLACE_SHIFTS:
         ranges = (
-            join_facts(sizes, searched, "path")
+            searched.join_to(sizes, "path")
             .where(in_reach)
             .groupBy("path", "full_epochs", "missing", F.shiftright(place, shift).alias("prefix"))
             .agg(F.sum("tokens").alias("tokens"))
@@ -154,7 +154,8 @@ def _cuts(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
         reached = F.sum("tokens").over(Window.partitionBy("path").orderBy("prefix"))
         left = ranges.withColumn("missing", F.col("missing") - reached + F.col("tokens"))
         last = left.where(F.col("missing").between(1, F.col("tokens")))
-        searched = materialize(last.drop("tokens"))
+        searched = Facts(last.drop("tokens"))
         in_reach = F.shiftright(place, shift) == F.col("prefix")
-    found = searched.select("path", F.col("prefix").alias("last_place"))
-    return materialize(leaves.drop("missing").join(found, "path", "left"))
+    found = searched.rows.select("path", F.col("prefix").alias("last_place"))
+    cuts = leaves.rows.drop("missing").join(found, "path", "left")
+    return Facts(cuts.withColumnRenamed("path", "key"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import map_groups, map_texts
 from reelrank.llm.components import star_components
-from reelrank.llm.corpus import join_facts, spare_name, with_facts
+from reelrank.llm.corpus import Facts, spare_name
 from reelrank.llm.minhash import SKETCH, MinHash
 from reelrank.operators.components import EDGES
 from reelrank.scratch import materialize
@@ -39,24 +39,21 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     sketch = map_texts("text", lambda pieces: map(method.sketch, pieces), SKETCH)
     sketches = materialize(texts.withColumn("sketch", sketch).select("doc_id", "sketch.*"))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    sets = materialize(
-        linkable.groupBy("set_key", "signature", "n_shingles").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
-        )
-    )
+    by_set = linkable.groupBy("set_key", "signature", "n_shingles")
+    sets = Facts(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))).rows
     copied = sets.where(F.col("n_copies") > 1).select("set_key", F.col("doc_id").alias("parent"))
-    copies = join_facts(linkable, copied, "set_key").where(F.col("doc_id") > F.col("parent"))
+    copies = Facts(copied).join_to(linkable, "set_key").where(F.col("doc_id") > F.col("parent"))
 
     def links_within(tiles: DataFrame) -> DataFrame:
         return _confirm(_suspects(tiles, sets, method), texts, method)
 
     members = _bucket_members(sets, method)
-    buckets = materialize(_shared_buckets(members))
-    links = links_within(_anchored_tiles(join_facts(members, buckets, "bucket")))
+    buckets = Facts(_shared_buckets(members))
+    links = links_within(_anchored_tiles(buckets.join_to(members, "bucket")))
     stars = star_components(links.union(copies.select("doc_id", "parent")))
-    crowded = buckets.where(F.col("shares") > 1).select("bucket")
-    if crowded.count():
-        placed = materialize(_with_component(join_facts(members, crowded, "bucket"), stars))
+    crowded = Facts(buckets.rows.where(F.col("shares") > 1).select("bucket"))
+    if crowded.count:
+        placed = materialize(_with_component(crowded.join_to(members, "bucket"), stars))
         stars = star_components(stars.union(links_within(_stray_tiles(placed))))
 
     return _with_component(sketches.select("doc_id", "n_shingles"), stars).select(
@@ -72,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
     Of several rows with the id that is kept, the one with the smallest hash stays.
     """
-    exceptions = materialize(
+    exceptions = Facts(
         find_near_duplicates(docs, method)
         .groupBy(F.col("doc_id").alias("key"))
         .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
@@ -80,9 +77,9 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
         .drop("n_rows")
     )
     verdict = spare_name(docs, "verdict")
-    judged = with_facts(docs, F.col("doc_id"), exceptions, verdict)
+    judged = exceptions.attach_to(docs, F.col("doc_id"), verdict)
     single = judged.where(F.col(verdict).isNull()).drop(verdict)
-    if not exceptions.where("kept").count():
+    if not exceptions.rows.where("kept").count():
         return single
     repeated = judged.where(F.col(verdict)["kept"]).drop(verdict).select(F.struct("*").alias("row"))
     first = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("first")
@@ -130,18 +127,18 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
         _share_count(F.sum("load") - F.max("load")).alias("stray_shares"),
         F.count("*").alias("n_components"),
     )
-    divided = materialize(divided.where(F.col("n_components") > 1))
+    divided = Facts(divided.where(F.col("n_components") > 1))
     in_main, mains, strays = F.expr("component = main"), F.col("main_shares"), F.col("stray_shares")
     # Shares of strays are numbered from 0 upwards, and those of the main component below 0.
     draw = F.hash("doc_id")
     own = F.when(in_main, F.pmod(draw, mains) - mains).otherwise(F.pmod(draw, strays))
     other = F.explode(F.sequence(F.when(in_main, 0).otherwise(-mains), strays - 1))
     part = F.xxhash64(F.least(own, "other"), F.greatest(own, "other"))
-    dealt = join_facts(members, divided, "bucket").withColumn("other", other)
+    dealt = divided.join_to(members, "bucket").withColumn("other", other)
     return dealt.select("bucket", part.alias("part"), "doc_id", "component")
 
 
-def _suspects(tiles: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+def _suspects(tiles: DataFrame, sets: DataFrame, method: MinHash) -> Facts:
     """``doc_id, circle``: documents of a tile whose signatures agree share a circle."""
     signed = tiles.join(sets.select("doc_id", "signature"), "doc_id")
     keyed = signed.withColumn("tile", F.xxhash64("bucket", "part")).drop("bucket")
@@ -149,14 +146,14 @@ def _suspects(tiles: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     schema = "doc_id BIGINT, part BIGINT, leader BIGINT"
     found = map_groups(keyed.withColumn("part", part), "tile", method.suspects, schema)
     circle = F.xxhash64("leader", "part").alias("circle")
-    return materialize(found.select("doc_id", circle).distinct())
+    return Facts(found.select("doc_id", circle).distinct())
 
 
-def _confirm(circles: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+def _confirm(circles: Facts, texts: DataFrame, method: MinHash) -> DataFrame:
     written = texts.where(F.col("text").rlike(r"\S"))
-    return map_groups(join_facts(written, circles, "doc_id"), "circle", method.links, EDGES)
+    return map_groups(circles.join_to(written, "doc_id"), "circle", method.links, EDGES)
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
-    found = join_facts(rows, stars.toDF("doc_id", "component"), "doc_id", "left")
+    found = Facts(stars.toDF("doc_id", "component")).join_to(rows, "doc_id", "left")
     return found.withColumn("component", F.coalesce("component", "doc_id"))

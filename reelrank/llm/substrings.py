@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.batches import map_rows
-from reelrank.llm.corpus import join_facts, spare_name, with_facts
+from reelrank.llm.corpus import Facts, spare_name
 from reelrank.llm.leads import find_leads
 from reelrank.llm.suffix_automaton import (
     Automaton,
@@ -53,8 +53,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     come from files or a checkpoint.
     """
     texts = docs.select("doc_id", "text").dropna()
-    passages = materialize(_passages(texts, _routes(materialize(find_leads(texts, min_words)))))
-    spans = materialize(
+    passages = materialize(_passages(texts, _routes(Facts(find_leads(texts, min_words)).rows)))
+    spans = Facts(
         _matched_spans(passages, min_words)
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
         .agg(F.collect_set(F.array("start", "end")).alias("spans"))
@@ -68,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
         "n_removed": cut["n_removed"],
         "removed_spans": cut["spans"],
     }
-    return with_facts(docs, key, spans, found).withColumns(results).drop(found)
+    return spans.attach_to(docs, key, found).withColumns(results).drop(found)
 
 
 def _text_hash() -> Column:
@@ -76,24 +76,25 @@ def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
-def _routes(leads: DataFrame) -> DataFrame:
+def _routes(leads: DataFrame) -> Facts:
     """Per document, the ranges of words that belong to a shard or have to visit one."""
-    sources = materialize(
+    sources = Facts(
         leads.groupBy("source_id").agg(
             F.min("source_start").alias("start"),
             F.max("source_end").alias("end"),
             F.sum(F.col("end") - F.col("start")).alias("visiting_words"),
         )
-    )
+    ).rows
     sources = sources.withColumn("shard", _shard_number(sources))
     visits = (
-        join_facts(leads, sources.select("source_id", "shard"), "source_id")
+        Facts(sources.select("source_id", "shard"))
+        .join_to(leads, "source_id")
         .groupBy("doc_id", "shard", F.lit(1).alias("visitor"))
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
     ranges = visits.union(sources.select("source_id", "shard", F.lit(0), "start", "end"))
     route = F.array("shard", "visitor", "start", "end")
-    return materialize(ranges.groupBy("doc_id").agg(F.collect_list(route).alias("routes")))
+    return Facts(ranges.groupBy("doc_id").agg(F.collect_list(route).alias("routes")))
 
 
 def _shard_number(sources: DataFrame) -> Column:
@@ -115,7 +116,7 @@ def _shard_number(sources: DataFrame) -> Column:
     return F.when(is_chosen, sent).otherwise(F.pmod(draw, n_shards))
 
 
-def _passages(texts: DataFrame, routes: DataFrame) -> DataFrame:
+def _passages(texts: DataFrame, routes: Facts) -> DataFrame:
     """The words of every routed range."""
 
     def excerpts(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -125,7 +126,7 @@ def _passages(texts: DataFrame, routes: DataFrame) -> DataFrame:
                 yield shard, bool(visitor), doc_id, text_hash, start, b" ".join(words[start:end])
 
     columns = ["doc_id", _text_hash(), F.col("text").cast("binary"), "routes"]
-    return map_rows(join_facts(texts, routes, "doc_id").select(*columns), excerpts, PASSAGES)
+    return map_rows(routes.join_to(texts, "doc_id").select(*columns), excerpts, PASSAGES)
 
 
 def _matched_spans(passages: DataFrame, min_words: int) -> DataFrame:
