@@ -62,13 +62,19 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     found = spare_name(docs, "found")
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _text_hash())
     affected = F.when(F.col(found).isNotNull(), F.col("text").cast("binary"))
-    cut = F.arrow_udf(_cut_texts, CUT)(affected, F.col(found)["spans"])
+    # Marked nondeterministic only so that a later filter does not make Catalyst cut texts twice.
+    cut_texts, cut = F.arrow_udf(_cut_texts, CUT).asNondeterministic(), F.col(found)
     results = {
         "text": F.coalesce(cut["text"].cast("string"), "text"),
         "n_removed": cut["n_removed"],
         "removed_spans": cut["spans"],
     }
-    return spans.attach_to(docs, key, found).withColumns(results).drop(found)
+    return (
+        spans.attach_to(docs, key, found)
+        .withColumn(found, cut_texts(affected, cut["spans"]))
+        .withColumns(results)
+        .drop(found)
+    )
 
 
 def _text_hash() -> Column:
