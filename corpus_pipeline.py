@@ -39,8 +39,7 @@ def remove_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    # A generator instead of a filter, which Catalyst would serve by cutting every text twice.
-    return cut.select(F.inline(F.when(untouched | F.col("text").rlike(WORD), F.array(row))))
+    return cut.where(untouched | F.col("text").rlike(WORD)).select(row.alias("row")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
