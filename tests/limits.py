@@ -4,15 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from reelrank.operators import (
-    common_words,
-    least_squares,
-    ranking,
-    recommend,
-    skew,
-    text_search,
-    training,
-)
+from reelrank.operators import common_words, least_squares, ranking, recommend, skew, text_search
 from reelrank.operators.vector_search import block, index, matching, sharded
 
 LIMITS = [
@@ -27,7 +19,6 @@ LIMITS = [
     (recommend, "BROADCAST_GENRES", 0),
     (least_squares, "BLOCK_PAIRS", 500),
     (least_squares, "CHUNK_IDS", 7),
-    (training, "MLLIB_RATINGS_PER_ID", 0),
     (text_search, "RARE_MOVIES", 2),
     (text_search, "FEW_PAIRS", 0),
     (common_words, "PROFILES_PER_SHARE", 4),
