@@ -26,9 +26,11 @@ def list_size(requested: str) -> Column:
 
 def by_score(tie_break: str, score: str = "score") -> list[Column]:
     """The order of every hit list: highest rounded score first, then the smallest id."""
-    # The same order as round() gives, without its detour through decimals.
-    steps = F.signum(score) * F.floor(F.abs(score) * 10**SCORE_PLACES + 0.5)
-    return [steps.desc(), F.col(tie_break).asc()]
+    # round() takes a detour through decimals, so it is left to scores too large for floor().
+    scale = 10**SCORE_PLACES
+    quick = F.signum(score) * F.floor(F.abs(score) * scale + 0.5) / scale
+    level = F.when(F.abs(score) < 2**53 // scale, quick).otherwise(F.round(score, SCORE_PLACES))
+    return [level.desc(), F.col(tie_break).asc()]
 
 
 def rank_rows(
@@ -58,26 +60,15 @@ def top_rows(
     return rank_rows(rows.drop("_share"), by, order, k)
 
 
-def compact_number(*key: str) -> Column:
-    """For rows with a unique ``key``: distinct numbers from 0 to little more than their count."""
-    bucket = _bucket(key)
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*key))
-    return (place.cast("bigint") - 1) * NUMBERING_BUCKETS + bucket
-
-
 def number_rows(rows: DataFrame, *key: str) -> tuple[DataFrame, int]:
     """Add a ``number`` from 0 to n - 1 to rows with a unique ``key``; also return n.
 
     Hash buckets are numbered side by side and only their sizes are collected. The numbers depend
     on nothing but the set of keys, so a retried task repeats them.
     """
-    bucketed = rows.withColumn("_bucket", _bucket(key))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(NUMBERING_BUCKETS)))
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
     *starts, total = accumulate((sizes.get(b, 0) for b in range(NUMBERING_BUCKETS)), initial=0)
     start = F.from_json(F.lit(str(starts)), "ARRAY<BIGINT>")[F.col("_bucket")]
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
     return bucketed.withColumn("number", start + place - 1).drop("_bucket"), total
-
-
-def _bucket(key: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(NUMBERING_BUCKETS))
