@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import clean_title, genre_list, release_year
-from reelrank.operators.skew import salted_join
+from reelrank.operators.skew import HotKeys, salted_join
+from reelrank.scratch import materialize_measured
 
 # The address to which the poster service's paths are appended.
 POSTER_BASE_URL = "https://image.example.org/t/p/w500"
@@ -38,7 +39,15 @@ def with_poster_urls(
     return found.select(*catalog.columns, url.alias("poster_url"))
 
 
-def look_up(wanted: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+def look_up(
+    wanted: DataFrame, catalog: DataFrame, *columns: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add catalogue ``columns`` to every row with a known ``movie_id``; other rows are dropped."""
-    found = salted_join(wanted, catalog.select("movie_id", *columns), "movie_id")
+    found = salted_join(wanted, catalog.select("movie_id", *columns), "movie_id", hot=hot)
     return found.select(*wanted.columns, *columns)
+
+
+def look_up_once(wanted: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """:func:`look_up` for rows that are too costly to compute again in search of hot keys."""
+    wanted, count = materialize_measured(wanted, F.count("*"))
+    return look_up(wanted, catalog, *columns, hot=HotKeys.of(wanted, "movie_id", count))

@@ -14,7 +14,7 @@ from reelrank.functions.vectors import WIDTH, cosine, dot, is_usable, norm
 from reelrank.operators.ranking import by_score, number_rows, top_rows
 from reelrank.operators.ratings import best_first, liked_pairs, rated_pairs, valid_ratings
 from reelrank.operators.skew import HotKeys, salted_join
-from reelrank.operators.vector_search import COSINE, DOT, approximate_top_k, build_index
+from reelrank.operators.vector_search import COSINE, DOT, EXACT, build_index
 from reelrank.scratch import materialize
 
 # Up to this many genre labels are broadcast.
@@ -26,15 +26,15 @@ def recommend(
     movies: DataFrame,
     k: int,
     seen: DataFrame | None = None,
-    recall: float | None = None,
+    effort: float = EXACT,
 ) -> DataFrame:
     """``user_id, rank, movie_id, score``: each user's ``k`` highest predicted ratings.
 
-    Pairs of user and movie in ``seen`` are left out. With ``recall``, only about that share of
-    the rows need be among the true best, which is cheaper for large catalogues.
+    Pairs of user and movie in ``seen`` are left out. An ``effort`` below 1 may miss some of the
+    true best and is cheaper for large catalogues; see :mod:`reelrank.operators.vector_search`.
     """
     queries = users.select("user_id", "vector")
-    return _nearest(queries, movies, "movie_id", DOT, k, seen, recall)
+    return _nearest(queries, movies, "movie_id", DOT, k, seen, effort)
 
 
 def audience(movies: DataFrame, users: DataFrame, k: int) -> DataFrame:
@@ -43,7 +43,7 @@ def audience(movies: DataFrame, users: DataFrame, k: int) -> DataFrame:
 
 
 def similar(
-    seeds: DataFrame, others: DataFrame, id_column: str, k: int, recall: float | None = None
+    seeds: DataFrame, others: DataFrame, id_column: str, k: int, effort: float = EXACT
 ) -> DataFrame:
     """``seed_id, rank, <id_column>, score``: each seed's ``k`` closest others by cosine.
 
@@ -52,7 +52,7 @@ def similar(
     """
     own = F.col(id_column)
     queries = seeds.select(own.alias("seed_id"), "vector", own.alias("not_id"))
-    return _nearest(queries, others, id_column, COSINE, k, recall=recall)
+    return _nearest(queries, others, id_column, COSINE, k, effort=effort)
 
 
 def match_vectors(
@@ -70,20 +70,17 @@ def _nearest(
     metric: str,
     k: int,
     seen: DataFrame | None = None,
-    recall: float | None = None,
+    effort: float = EXACT,
 ) -> DataFrame:
     keys = [name for name in queries.columns if name not in ("vector", "not_id")]
     items = items.select(F.col(id_column).alias("item_id"), "vector")
-    queries = queries.withColumn("k", F.lit(k))
     if seen is None:
-        index = build_index(items, metric, useful_copies=k + ("not_id" in queries.columns))
+        index = build_index(items, metric, k + ("not_id" in queries.columns), askers=queries)
     else:
-        index = build_index(items, metric)
+        index = build_index(items, metric, askers=queries)
         seen = rated_pairs(seen).withColumnRenamed(id_column, "item_id")
-    if recall is None:
-        hits = index.top_k(queries, keys, seen)
-    else:
-        hits = approximate_top_k(index, queries, keys, recall, seen)
+    asked = queries.withColumns({"k": F.lit(k), "effort": F.lit(float(effort))})
+    hits = index.top_k(asked, keys, seen)
     return hits.withColumnRenamed("item_id", id_column)
 
 
@@ -98,7 +95,7 @@ def genre_shelves(users: DataFrame, movies: DataFrame, k: int) -> DataFrame:
         queries = slots.join(F.broadcast(genres), "number")
     else:
         queries = salted_join(slots, genres, "number")
-    index = build_index(items, DOT, useful_copies=k)
+    index = build_index(items, DOT, useful_copies=k, askers=users.select("user_id", "vector"))
     hits = index.top_k(queries.drop("number"), ["user_id", "shelf"])
     return hits.withColumnsRenamed({"shelf": "genre", "item_id": "movie_id"})
 

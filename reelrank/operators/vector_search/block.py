@@ -20,6 +20,10 @@ FRAME_ITEMS = 4096
 # Codes for a query that names no tag, and for a tag that no item of the block has.
 NO_TAG, ABSENT_TAG = -1, -2
 
+# The query columns that many queries share a value of, and the year limits of one that has none.
+FILTERS = ("shelf", "with_tag", "without_tag", "year_from", "year_to")
+FIRST_YEAR, LAST_YEAR = -(2**31), 2**31 - 1
+
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -29,11 +33,14 @@ def in_runs(rows: np.ndarray) -> Iterator[np.ndarray]:
 
 
 class Block:
-    """Items in id order. Each shelf is cut into tiles when it is first searched."""
+    """Items in id order. Each shelf is cut into tiles when it is first searched.
+
+    ``askers`` are typical query vectors, to which the tiles are shaped.
+    """
 
-    def __init__(self, items: pa.Table, metric: str):
+    def __init__(self, items: pa.Table, metric: str, askers: np.ndarray | None = None):
         items = items.sort_by("item_id")
-        self.metric = metric
+        self.metric, self._askers = metric, askers
         self.ids = to_numpy(items["item_id"])
         self.vectors = for_metric(to_matrix(items["vector"]), metric)
         self._tiles: dict[int, tuple[list[np.ndarray], Boxes]] = {}
@@ -61,14 +68,30 @@ class Block:
         start, end = np.searchsorted(self._tagged, [shelf * count, (shelf + 1) * count])
         return self._tagged[start:end] - shelf * count
 
+    def filters(self, queries: pa.Table) -> np.ndarray:
+        """The :data:`FILTERS` of each query as a row of numbers."""
+        years = optional(queries, "year_from", FIRST_YEAR), optional(queries, "year_to", LAST_YEAR)
+        return np.column_stack([*(self.tag_codes(queries, name) for name in FILTERS[:3]), *years])
+
+    def passing(self, shelf: int, needed: int, barred: int, first: int, last: int) -> np.ndarray:
+        """The positions of the items that pass one row of :meth:`filters`."""
+        found = self.members(shelf)
+        if (first, last) != (FIRST_YEAR, LAST_YEAR):
+            years = self._years[found]
+            found = found[(years >= first) & (years <= last)]
+        for tag, is_barred in ((needed, False), (barred, True)):
+            if tag != NO_TAG:
+                found = found[np.isin(found, self.members(tag), invert=is_barred, kind="table")]
+        return found
+
     def tiles(
-        self, shelf: int, queries: np.ndarray, reach: np.ndarray
+        self, shelf: int, queries: np.ndarray, effort: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """A shelf's tiles as item positions, with :meth:`Boxes.bounds` of the queries in them."""
         if shelf not in self._tiles:
-            self._tiles[shelf] = self._cut(self.members(shelf), queries)
+            self._tiles[shelf] = self._cut(self.members(shelf))
         tiles, boxes = self._tiles[shelf]
-        runs = (boxes.bounds(queries[run], reach[run]) for run in in_runs(np.arange(len(queries))))
+        runs = (boxes.bounds(queries[run], effort[run]) for run in in_runs(np.arange(len(queries))))
         return tiles, *map(np.vstack, zip(*runs))
 
     def restrictions(self, queries: pa.Table) -> Iterator[PairTest]:
@@ -78,10 +101,10 @@ class Block:
             own = self._positions(queries["not_id"])
             yield lambda query, item: item != own[query]
         if "year_from" in names:
-            first = optional(queries, "year_from", np.iinfo(np.int32).min)
+            first = optional(queries, "year_from", FIRST_YEAR)
             yield lambda query, item: self._years[item] >= first[query]
         if "year_to" in names:
-            last = optional(queries, "year_to", np.iinfo(np.int32).max)
+            last = optional(queries, "year_to", LAST_YEAR)
             yield lambda query, item: self._years[item] <= last[query]
         if "with_tag" in names:
             needed = self.tag_codes(queries, "with_tag")
@@ -110,9 +133,9 @@ class Block:
         known = is_among(values, self.ids) & to_numpy(ids.is_valid())
         return np.where(known, np.searchsorted(self.ids, values), -1)
 
-    def _cut(self, members: np.ndarray, queries: np.ndarray) -> tuple[list[np.ndarray], Boxes]:
+    def _cut(self, members: np.ndarray) -> tuple[list[np.ndarray], Boxes]:
         vectors = self.vectors[members]
-        frame = Frame.fit(vectors[:: len(members) // FRAME_ITEMS + 1], queries, self.metric)
+        frame = Frame.fit(vectors[:: len(members) // FRAME_ITEMS + 1], self._askers, self.metric)
         points = frame.points(vectors)
         _, leaves = Splits.fit(points, math.ceil(math.log2(max(len(members) / TILE_ITEMS, 1))))
         extents = ((points[at].min(0), points[at].max(0), vectors[at].mean(0)) for at in leaves)

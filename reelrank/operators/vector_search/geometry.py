@@ -55,14 +55,14 @@ class Frame(NamedTuple):
     query_axes: np.ndarray
 
     @classmethod
-    def fit(cls, items: np.ndarray, queries: np.ndarray, metric: str) -> "Frame":
+    def fit(cls, items: np.ndarray, askers: np.ndarray | None, metric: str) -> "Frame":
         """Principal axes for cosine; for dot products, axes on which both sides spread alike."""
         centre = np.median(items, axis=0)
         spread = _second_moment(items - centre)
         if metric == COSINE:
             axes = np.linalg.eigh(spread).eigenvectors
             return cls(np.zeros_like(centre), axes, axes)
-        root = np.linalg.cholesky(_second_moment(unit(queries)))
+        root = np.linalg.cholesky(_second_moment(unit(items if askers is None else askers)))
         variances, turn = np.linalg.eigh(root.T @ spread @ root)
         axes = root @ turn / variances**0.25
         axes *= TYPICAL_LENGTH / (np.median(np.linalg.norm((items - centre) @ axes, axis=1)) or 1)
@@ -114,11 +114,11 @@ class Boxes(NamedTuple):
     high: np.ndarray
     mean: np.ndarray
 
-    def bounds(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def bounds(self, queries: np.ndarray, effort: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each query and box, a score that nothing in the box exceeds, and a guess at its best.
 
-        A ``reach`` below 1 draws a query's bounds towards the boxes' mean scores, which rules out
-        more boxes and gives up the guarantee.
+        An ``effort`` below 1 draws a query's bounds towards the boxes' mean scores, which rules
+        out more boxes and gives up the guarantee.
         """
         moved, origin = queries @ self.frame.query_axes, self.frame.origin
         directions = unit(moved)
@@ -127,7 +127,7 @@ class Boxes(NamedTuple):
         base = queries @ origin + SLACK * (np.abs(queries) @ np.abs(origin))
         bound = base[:, None] + lengths * cosines
         lead = bound - queries @ self.mean.T
-        return bound - lead * (1 - reach[:, None]), bound - lead / 2
+        return bound - lead * (1 - effort[:, None]), bound - lead / 2
 
     def _squared_distances(self, directions: np.ndarray) -> np.ndarray:
         """From each direction to each box, counting only the axes that separate some boxes."""

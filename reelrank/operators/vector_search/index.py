@@ -1,9 +1,11 @@
 """The choice between broadcasting the items and sharding them."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,21 +14,24 @@ from reelrank.operators.ranking import top_rows
 from reelrank.operators.vector_search.block import Block, Kernel
 from reelrank.operators.vector_search.geometry import COSINE, DOT
 from reelrank.operators.vector_search.matching import best_matches, hit_schema
+from reelrank.operators.vector_search.regions import sample_vectors
 from reelrank.operators.vector_search.sharded import ShardedIndex
 from reelrank.schemas import no_rows
-from reelrank.scratch import materialize
+from reelrank.scratch import materialize_measured
 
 # Items that take more memory than this in a task are sharded instead of broadcast.
 BROADCAST_BYTES = 64 << 20
 
+# The typical queries to which an index for dot products is shaped.
+TYPICAL_QUERIES = 512
+
 
 class BroadcastIndex:
     """Every task holds all items, so a query's list is final where it is computed."""
 
-    def __init__(self, items: DataFrame, metric: str):
-        table = items.drop("bytes").toArrow()
-        self._ids, self._metric, self._is_empty = items.select("item_id"), metric, not len(table)
-        self._shared = items.sparkSession.sparkContext.broadcast(table)
+    def __init__(self, items: "PreparedItems", metric: str, askers: np.ndarray | None):
+        self._ids, self._is_empty = items.rows.select("item_id"), not items.count
+        self._shared, self._metric, self._askers = items.shared, metric, askers
 
     def top_k(
         self, queries: DataFrame, keys: Sequence[str], seen: DataFrame | None = None
@@ -51,12 +56,12 @@ class BroadcastIndex:
         self, queries: DataFrame, keys: Sequence[str], kernel: Kernel, schema: StructType
     ) -> DataFrame:
         """Apply ``kernel`` to batches of the queries together with the items."""
-        shared, metric = self._shared, self._metric
+        shared, metric, askers = self._shared, self._metric, self._askers
         if self._is_empty:
             return no_rows(queries.sparkSession, schema.toDDL())
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = Block(shared.value, metric)
+            block = Block(shared.value, metric, askers)
             for batch in batches:
                 for table in kernel(pa.table(batch), block):
                     yield from table.to_batches()
@@ -71,26 +76,47 @@ class BroadcastIndex:
 VectorIndex = BroadcastIndex | ShardedIndex
 
 
-def build_index(items: DataFrame, metric: str, useful_copies: int | None = None) -> VectorIndex:
-    """Prepare items for any number of searches under ``metric``, which is DOT or COSINE.
+class PreparedItems:
+    """Items that are computed and measured once, for indexes under both metrics.
 
     Ids must be unique, and all vectors must have the same number of finite values.
+    """
+
+    def __init__(self, items: DataFrame):
+        sized, size = items.withColumn("bytes", _task_bytes(items)), F.sum("bytes")
+        self.rows, self.count, self._size = materialize_measured(sized, F.count("*"), size)
+        self.are_few = (self._size or 0) <= BROADCAST_BYTES
+
+    def index(self, metric: str, askers: DataFrame | None = None) -> VectorIndex:
+        """An index under DOT or COSINE. Rows with typical query vectors make the former faster."""
+        typical = sample_vectors(askers, TYPICAL_QUERIES) if askers and metric == DOT else None
+        if self.are_few:
+            return BroadcastIndex(self, metric, typical)
+        return ShardedIndex(self.rows, metric, typical, self.count, self._size)
+
+    @cached_property
+    def shared(self) -> Broadcast:
+        """The items for every task, if they :attr:`are_few`."""
+        return self.rows.sparkSession.sparkContext.broadcast(self.rows.drop("bytes").toArrow())
+
+
+def build_index(
+    items: DataFrame, metric: str, useful_copies: int | None = None, askers: DataFrame | None = None
+) -> VectorIndex:
+    """Prepare items for any number of searches under one metric; see :class:`PreparedItems`.
 
     Items that differ only in their id always tie, so a list of k can hold only the k smallest of
     those ids. Given that bound as ``useful_copies``, a huge group of copies costs nothing.
     """
     if metric not in (DOT, COSINE):
         raise ValueError(f"unknown metric {metric!r}")
-    items = materialize(items.withColumn("bytes", _task_bytes(items)))
-    count, size = items.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    if size <= BROADCAST_BYTES:
-        return BroadcastIndex(items, metric)
-    if useful_copies is None:
-        return ShardedIndex(items, metric, count, size)
-    content = items.drop("item_id", "bytes").columns
-    hashed = items.withColumn("_hash", F.xxhash64(*content))
-    listable = top_rows(hashed, ["_hash", *content], [F.asc("item_id")], useful_copies)
-    return build_index(listable.select("item_id", *content), metric)
+    prepared = PreparedItems(items)
+    if not prepared.are_few and useful_copies is not None:
+        content = items.drop("item_id").columns
+        hashed = prepared.rows.withColumn("_hash", F.xxhash64(*content))
+        listable = top_rows(hashed, ["_hash", *content], [F.asc("item_id")], useful_copies)
+        prepared = PreparedItems(listable.select("item_id", *content))
+    return prepared.index(metric, askers)
 
 
 def _busy_tasks(spark: SparkSession) -> int:

@@ -17,8 +17,13 @@ from reelrank.operators.vector_search.geometry import beats, for_metric, rounded
 CHUNK_HITS = 200_000
 MIN_HITS_PER_QUERY = 40
 
-# A shelf with no more items than this is scored whole, as bounds would cost more than they save.
+# If no more items than this pass a filter, or no more than this share of the shelf, just they are
+# scored. Bounds would cost more than they save, and rule out nothing until a list is full.
 SMALL_SHELF = 512
+NARROW_SHARE = 0.1
+
+# The most items that are scored at a time.
+SCORED_ITEMS = 4096
 
 
 def hit_schema(queries: DataFrame, keys: Sequence[str]) -> StructType:
@@ -51,18 +56,28 @@ class _Lists:
     def __init__(self, queries: pa.Table, k: np.ndarray, block: Block):
         self._k, self._block, self._tests = k, block, list(block.restrictions(queries))
         self._vectors = for_metric(to_matrix(queries["vector"]), block.metric)
-        self._reach = optional(queries, "reach", 1.0)
+        self._filters, self._effort = block.filters(queries), optional(queries, "effort", 1.0)
         self._floor = optional(queries, "floor", -np.inf).copy()
         self._floor_id = optional(queries, "floor_id", np.iinfo(np.int64).max).copy()
         self._hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
 
     def search(self, shelf: int, rows: np.ndarray) -> None:
+        """Apply each distinct filter to the shelf once, before anything is scored."""
+        narrow, broad = max(SMALL_SHELF, NARROW_SHARE * len(self._block.members(shelf))), []
+        filters, labels = np.unique(self._filters[rows], axis=0, return_inverse=True)
+        for label, alike in groups(labels):
+            passing = self._block.passing(*filters[label])
+            if len(passing) > narrow:
+                broad.append(rows[alike])
+                continue
+            for start in range(0, len(passing), SCORED_ITEMS):
+                self._visit(rows[alike], passing[start : start + SCORED_ITEMS])
+        if broad:
+            self._search_tiles(shelf, np.concatenate(broad))
+
+    def _search_tiles(self, shelf: int, rows: np.ndarray) -> None:
         """Visit tiles from the most promising down, in growing waves that each raise the floors."""
-        members = self._block.members(shelf)
-        if len(members) <= SMALL_SHELF:
-            self._visit(rows, members)
-            return
-        tiles, bounds, guesses = self._block.tiles(shelf, self._vectors[rows], self._reach[rows])
+        tiles, bounds, guesses = self._block.tiles(shelf, self._vectors[rows], self._effort[rows])
         first_ids = self._block.ids[[tile[0] for tile in tiles]]
         wave_ends = [4**n for n in range(math.ceil(math.log2(len(tiles)) / 2))]
         for wave in np.split(np.argsort(-guesses, axis=1), wave_ends, axis=1):

@@ -66,17 +66,18 @@ class Router:
             for rows in in_runs(np.arange(len(batch))):
                 queries = batch.slice(rows[0], len(rows))
                 vectors = for_metric(to_matrix(queries["vector"]), self._metric)
-                yield queries, *boxes.bounds(vectors, optional(queries, "reach", 1.0))
+                yield queries, *boxes.bounds(vectors, optional(queries, "effort", 1.0))
 
 
 def fit_regions(
-    items: DataFrame, queries: DataFrame, metric: str, wanted: int
+    items: DataFrame, askers: np.ndarray | None, metric: str, wanted: int, count: int
 ) -> tuple[DataFrame, Router]:
     """The items with their ``region``, of which there are about ``wanted``, and their router."""
     depth = min((wanted - 1).bit_length(), MAX_DEPTH)
-    sample = _sample(items, max(MIN_SAMPLE, SAMPLE_PER_REGION << depth), metric)
-    asked = _sample(queries, MIN_SAMPLE, metric)
-    frame = Frame.fit(sample, sample if asked is None else asked, metric)
+    size = max(MIN_SAMPLE, SAMPLE_PER_REGION << depth)
+    thinned = items.where(F.xxhash64("item_id") % max(count // (2 * size), 1) == 0)
+    sample = for_metric(sample_vectors(thinned, size), metric)
+    frame = Frame.fit(sample, askers, metric)
     splits, _ = Splits.fit(frame.points(sample), min(depth, len(sample).bit_length() - 1))
 
     def place(batches: Batches) -> Batches:
@@ -101,10 +102,10 @@ def fit_regions(
     return materialize(placed.drop("scaled", "point")), Router(frame, shared, metric)
 
 
-def _sample(rows: DataFrame, size: int, metric: str) -> np.ndarray | None:
-    share = min(1.0, 2 * size / max(rows.count(), 1))
-    drawn = rows.select("vector").sample(share, seed=1).orderBy(F.rand(2)).limit(size).toArrow()
-    return for_metric(to_matrix(drawn["vector"]), metric) if len(drawn) else None
+def sample_vectors(rows: DataFrame, size: int) -> np.ndarray | None:
+    """The vectors of the ``size`` rows with the smallest hashes, however they are partitioned."""
+    drawn = rows.orderBy(F.xxhash64(*rows.columns)).limit(size).select("vector").toArrow()
+    return to_matrix(drawn["vector"]) if len(drawn) else None
 
 
 def _per_axis(aggregate: str, column: str, width: int) -> Column:

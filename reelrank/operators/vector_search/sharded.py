@@ -3,13 +3,15 @@
 A query first visits its most promising region; the last score of that list then rules out most
 others. A query for a small shelf skips the regions and meets all items of its shelf in one hash
 bucket. However uneven regions and buckets are, both sides are cut further, so that every task gets
-a block of bounded size.
+a block of bounded size. If a filter leaves a list unfilled, it is tried once on every region, and
+its queries go only where something passes.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,10 @@ from pyspark.sql.types import StructType
 from reelrank.operators.arrays import empty_table, to_numpy
 from reelrank.operators.ranking import rank_rows
 from reelrank.operators.skew import salted_join
-from reelrank.operators.vector_search.block import Block, Kernel
+from reelrank.operators.vector_search.block import FILTERS, Block, Kernel
 from reelrank.operators.vector_search.matching import best_matches, hit_schema
-from reelrank.operators.vector_search.regions import MAX_DEPTH, Router, fit_regions
-from reelrank.scratch import materialize
+from reelrank.operators.vector_search.regions import MAX_DEPTH, fit_regions
+from reelrank.scratch import materialize, materialize_measured
 from reelrank.session import task_limit
 
 # The size of the items that one task holds at a time, and of the lists that it fills.
@@ -34,12 +36,14 @@ MAX_LARGE_SHELVES = 100_000
 
 
 class ShardedIndex:
-    """Regions are fitted when the first queries arrive and reused for all later ones."""
+    """The items in regions, which are fitted once and serve all queries."""
 
-    def __init__(self, items: DataFrame, metric: str, count: int, size: int):
-        self._items, self._metric, self._count = items, metric, count
+    def __init__(
+        self, items: DataFrame, metric: str, askers: np.ndarray | None, count: int, size: int
+    ):
+        self._metric, self._askers, self._count = metric, askers, count
         self._n_regions = min(math.ceil(size / BLOCK_BYTES), 2**MAX_DEPTH)
-        self._router: Router | None = None
+        self._items, self._router = fit_regions(items, askers, metric, self._n_regions, count)
 
     def top_k(
         self, queries: DataFrame, keys: Sequence[str], seen: DataFrame | None = None
@@ -72,19 +76,31 @@ class ShardedIndex:
         seen: DataFrame | None = None,
     ) -> DataFrame:
         """Apply ``kernel`` to the queries with every block that can reach their ``floor``."""
-        routed = materialize(self._router_for(queries).with_regions(queries))
+        routed = self._where_stocked(self._router.with_regions(queries))
         return self._visit(self._items, routed, keys, kernel, schema, seen)
 
-    def _router_for(self, queries: DataFrame) -> Router:
-        if self._router is None:
-            fitted = fit_regions(self._items, queries, self._metric, self._n_regions)
-            self._items, self._router = fitted
-        return self._router
+    def _where_stocked(self, routed: DataFrame) -> DataFrame:
+        """Take from queries without a floor the regions in which nothing passes their filters."""
+        names = [name for name in FILTERS if name in routed.columns]
+        if not names:
+            return materialize(routed)
+        unfilled, filters = F.isnull("floor"), F.struct(*names).alias("filters")
+        routed, n_unfilled = materialize_measured(routed, F.count_if(unfilled))
+        if not n_unfilled:
+            return routed
+        every_region = F.explode(F.sequence(F.lit(0), F.lit(2 * self._n_regions)))
+        trials = routed.where(unfilled).select(names).distinct().withColumn("tried", every_region)
+        sent = trials.withColumns({"regions": F.array("tried"), "k": F.lit(1)})
+        passed = self._visit(self._items, sent, names, _with_candidates, trials.schema, None)
+        stocked = passed.groupBy(filters).agg(F.collect_set("tried").alias("stocked"))
+        regions = F.when(unfilled, F.array_intersect("regions", F.coalesce("stocked", F.array())))
+        found = salted_join(routed.select("*", filters), stocked, "filters", "left")
+        narrowed = found.withColumn("regions", regions.otherwise(F.col("regions")))
+        return materialize(narrowed.drop("filters", "stocked"))
 
     def _with_home(self, queries: DataFrame) -> DataFrame:
         """Add the region to visit first, or the bucket if the query is for a small shelf."""
-        queries = materialize(queries)
-        homed = self._router_for(queries).with_home(queries)
+        homed = self._router.with_home(queries)
         if "shelf" not in queries.columns:
             return materialize(homed)
         large = (
@@ -152,12 +168,12 @@ class ShardedIndex:
             .groupBy("block")
             for side in (visits, items.withColumn("slice", _each_of("slices")))
         )
-        metric, nothing = self._metric, empty_table(schema)
+        metric, askers, nothing = self._metric, self._askers, empty_table(schema)
 
         def run(queries: pa.Table, members: pa.Table) -> pa.Table:
             if not len(queries) or not len(members):
                 return nothing
-            results = kernel(queries, Block(members, metric))
+            results = kernel(queries, Block(members, metric, askers))
             return pa.concat_tables([nothing, *(table.cast(nothing.schema) for table in results)])
 
         return left.cogroup(right).applyInArrow(run, schema)
@@ -173,6 +189,11 @@ class ShardedIndex:
         return F.broadcast(items.sparkSession.createDataFrame(sizes)), int(blocks.sum())
 
 
+def _with_candidates(trials: pa.Table, block: Block) -> Iterator[pa.Table]:
+    passed = [len(block.passing(*own)) > 0 for own in block.filters(trials)]
+    yield trials.filter(passed).drop_columns(["k", "block"])
+
+
 def _one_of(count: str, *by: str) -> Column:
     return F.pmod(F.xxhash64(*by), count)
 

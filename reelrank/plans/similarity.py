@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.functions.filters import in_genre, title_lacks
 from reelrank.operators import grouping
 from reelrank.operators.recommend import similar
-from reelrank.operators.vector_search import DEFAULT_RECALL
+from reelrank.operators.vector_search import DEFAULT_EFFORT
 from reelrank.plans.dataset import Dataset
 
 
@@ -16,11 +16,11 @@ def similar_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 
 def approx_similar_movies(
-    spark: SparkSession, folder: str, k: int = 10, recall: float = DEFAULT_RECALL
+    spark: SparkSession, folder: str, k: int = 10, effort: float = DEFAULT_EFFORT
 ) -> DataFrame:
     """Nearly every movie's closest others, for catalogues where the exact search costs too much."""
     movies = Dataset(spark, folder).candidates()
-    return similar(movies, movies, "movie_id", k, recall)
+    return similar(movies, movies, "movie_id", k, effort)
 
 
 def similar_within_genre(

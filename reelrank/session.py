@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs run many short queries: keep their generated code, and skip debugging aids.
     "spark.sql.codegen.cache.maxEntries": "2000",

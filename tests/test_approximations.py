@@ -6,18 +6,17 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from reelrank.operators.arrays import to_lists
-from reelrank.operators.vector_search import COSINE, DEFAULT_RECALL, DOT, build_index
-from reelrank.operators.vector_search.approximate import approximate_top_k, choose_reach
+from reelrank.operators.vector_search import COSINE, DEFAULT_EFFORT, DOT, build_index, index, sharded
+from reelrank.operators.vector_search.geometry import for_metric
 from reelrank.plans import evaluation, ratings, recommendations, serving, similarity
 from reelrank.plans.evaluation_sql import SORTED_ABSOLUTE_ERRORS
 from reelrank.plans.ratings_sql import EXACT_DISTINCT_RATERS
 from reelrank.plans.recommendations_sql import RECOMMEND_ALL_USERS
 from reelrank.plans.serving_sql import USER_REQUEST_HITS
 from reelrank.plans.similarity_sql import SIMILAR_MOVIES
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 LISTS = [
     pytest.param(recommendations.approx_recommendations, RECOMMEND_ALL_USERS, id="users"),
@@ -39,6 +38,8 @@ def assert_nearly_best(found, exact):
             target[owner].append((-round(score, 6), item))
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in exact)
     assert all(hits == sorted(set(hits)) for hits in lists.values())
+    true_scores = {(owner, item): score for owner, _, item, score in exact}
+    assert all(abs(true_scores.get((row[0], row[2]), row[3]) - row[3]) < 1e-6 for row in found)
     last = {owner: hits[-1][0] + 1e-6 for owner, hits in true_lists.items()}
     good = [np.mean([level <= last[owner] for level, _ in hits]) for owner, hits in lists.items()]
     assert not good or np.mean(good) >= 0.9
@@ -55,18 +56,29 @@ def test_lists_from_a_sharded_index(spark, odd_tables, at_scale, query, exact):
 
 
 @pytest.mark.parametrize("metric", [DOT, COSINE])
-def test_the_trial_finds_a_real_saving_that_holds_for_other_queries(spark, metric):
-    draw = np.random.default_rng(2)
-
-    def table(name, n):
-        vectors = draw.normal(size=(n, 12)) * np.linspace(1, 0.2, 12) + 0.5
-        return spark.createDataFrame(pa.table({name: np.arange(n), "vector": to_lists(vectors)}))
-
-    index = build_index(table("item_id", 30_000), metric)
-    queries = table("query_id", 3_000).withColumn("k", F.lit(10))
-    assert choose_reach(index, queries, ["query_id"], DEFAULT_RECALL) < 1
-    found = approximate_top_k(index, queries, ["query_id"], DEFAULT_RECALL)
-    assert_nearly_best(found.collect(), index.top_k(queries, ["query_id"]).collect())
+@pytest.mark.parametrize("broadcast_bytes", [2**30, 0])
+def test_less_effort_gives_true_scores_and_the_same_rows_however_partitioned(
+    spark, monkeypatch, metric, broadcast_bytes
+):
+    monkeypatch.setattr(index, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(sharded, "BLOCK_BYTES", 1_000_000)
+    vectors = np.random.default_rng(2).normal(size=(32_000, 12)) * np.linspace(1, 0.2, 12) + 0.5
+    rows = spark.createDataFrame(pa.table({"id": np.arange(32_000), "vector": to_lists(vectors)}))
+
+    def search(effort, partitions):
+        dealt = rows.repartition(partitions)
+        items = dealt.where("id < 30000").withColumnRenamed("id", "item_id")
+        queries = dealt.where("id >= 30000").selectExpr("*", "10 AS k", f"{effort}D AS effort")
+        with monkeypatch.context() as patch:
+            patch.setattr(index, "_busy_tasks", lambda _: partitions)
+            return rows_of(build_index(items, metric, askers=queries).top_k(queries, ["id"]))
+
+    found, exact = search(DEFAULT_EFFORT, 2), search(1, 2)
+    assert [row[:3] for row in found] != [row[:3] for row in exact]
+    assert_nearly_best(found, exact)
+    assert_same_rows(search(DEFAULT_EFFORT, 7), found)
+    scaled = for_metric(vectors, metric)
+    assert all(abs(scaled[query] @ scaled[item] - score) < 1e-9 for query, _, item, score in found)
 
 
 def test_distinct_raters(spark, folder):

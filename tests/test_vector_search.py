@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.operators.arrays import to_lists
+from reelrank.operators.ranking import by_score
 from reelrank.operators.recommend import recommend, similar
 from reelrank.operators.vector_search import COSINE, DOT, block, build_index, matching
 from reelrank.operators.vector_search.block import NO_TAG, Block
@@ -114,6 +115,45 @@ def test_bounds_rule_out_most_of_a_large_block(metric):
     assert (rounded(bounds) >= rounded(tenth_best)).mean() < 0.2
 
 
+@pytest.mark.parametrize(
+    "filters, share",
+    [
+        ({"year_from": 3000}, 0),
+        ({"shelf": "all", "without_tag": "all"}, 0),
+        ({"shelf": "odd", "with_tag": "even"}, 0),
+        ({"year_from": 1950, "year_to": 1950}, 0.01),
+    ],
+)
+def test_only_items_that_pass_a_narrow_filter_are_scored(monkeypatch, filters, share):
+    ids, vectors = np.arange(20_000), np.random.default_rng(1).normal(size=(20_000, 8))
+    tags = [["all", "odd" if n % 2 else "even"] for n in ids]
+    items = {"item_id": ids, "vector": to_lists(vectors), "year": 1900 + ids % 100, "tags": tags}
+    queries = [{"id": n, "vector": vectors[n], "k": 10, **filters} for n in range(50)]
+    scored = []
+    monkeypatch.setattr(matching._Lists, "_visit", lambda _, a, b: scored.append(len(a) * len(b)))
+    list(best_matches(pa.Table.from_pylist(queries), Block(pa.table(items), DOT), ["id"]))
+    assert sum(scored) == share * 50 * 20_000
+
+
+def test_unfilled_lists_visit_only_regions_where_something_passes(spark, at_scale, monkeypatch):
+    items, queries = (spark.createDataFrame(own) for own in make_case("gaussian", 300, 20))
+    dated = items.selectExpr("item_id", "vector", "if(item_id = 1, 2999, 2000) AS year")
+    rare_or_impossible = "int(2999 + query_id % 2) AS year_from"
+    asked = queries.selectExpr("query_id", "vector", "5 AS k", rare_or_impossible)
+    index, routed = build_index(dated, DOT), []
+    visit = index._visit
+    monkeypatch.setattr(index, "_visit", lambda *args: routed.append(args[1]) or visit(*args))
+    hits = index.top_k(asked, ["query_id"])
+    assert [row[:3] for row in rows_of(hits)] == [(n, 1, 1) for n in range(0, 20, 2)]
+    assert all(len(row.regions) <= 1 - row.query_id % 2 for row in routed[-1].collect())
+
+
+def test_huge_scores_are_ranked_by_their_value(spark):
+    scores = [3e300, 3e14, 2e14, 1e14, 1.0000004, 1.0000001, 0.0, -1e14, -2e14]
+    rows = spark.createDataFrame(zip([9, 8, 7, 6, 4, 5, 3, 2, 1], scores), "id long, score double")
+    assert [row.score for row in rows.orderBy(*by_score("id")).collect()] == scores
+
+
 def test_seeds_are_left_out_by_id_and_ties_go_to_the_smaller_id(spark):
     vectors = [[1.0, 0.0], [4.0, 3.0], [0.0, 2.0], [2.0, 0.0], [-1.0, 0.0], [0.0, 0.0]]
     movies = spark.createDataFrame(enumerate(vectors, 1), "movie_id long, vector array<float>")
