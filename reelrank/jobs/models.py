@@ -5,11 +5,10 @@ transaction, and readers see the new users and the new movies together or not at
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import WIDTH
 from reelrank.jobs.quarantine import quarantine
-from reelrank.operators.keyed import newer_rows, updated_rows
+from reelrank.operators.keyed import latest_per_key, newer_rows, touched_by, updated_rows
 from reelrank.operators.models import (
     SIDES,
     Stamp,
@@ -41,6 +40,7 @@ def attach_movie_models(transaction: Transaction, models: DataFrame) -> DataFram
     """Set the ``model`` of stored movies, one row per ``movie_id``, and keep their metadata.
 
     Movies that the store lacks are not inserted. They are recorded as unknown and returned.
+    A null or repeated id raises ``ValueError``.
     """
     stored, patch = transaction.read(MOVIES), conform(models, UNKNOWN_MOVIES.schema)
     updated = transaction.upsert(MOVIES, updated_rows(stored, patch, MOVIES.key))
@@ -48,10 +48,15 @@ def attach_movie_models(transaction: Transaction, models: DataFrame) -> DataFram
 
 
 def publish(transaction: Transaction, factors: Factors, stamp: Stamp | None = None) -> Stamp:
-    """Stamp both sides alike, insert or replace the users and update the stored movies."""
+    """Stamp both sides alike, insert or replace the users and update the stored movies.
+
+    That rewrites nearly all of both tables, so they are compacted and then read as plain scans.
+    """
     stamp = stamp or Stamp()
     transaction.upsert(USERS, stamp_factors(factors.users, stamp))
     attach_movie_models(transaction, stamp_factors(factors.movies, stamp))
+    for table in (USERS, MOVIES):
+        transaction.compact(table)
     return stamp
 
 
@@ -72,8 +77,8 @@ def fold_in_users(
     """Store and return vectors for rating users who have no usable one, fitted to ``movies``."""
     served = usable_vectors(transaction.read(USERS), settings.width).select("user_id")
     theirs = salted_join(ratings, served, "user_id", "left_anti")
-    fitted = materialize(fold_in(theirs, "user", movies, settings))
-    transaction.upsert(USERS, stamp_factors(fitted, Stamp()))
+    fitted = fold_in(theirs, "user", movies, settings)
+    transaction.upsert(USERS, stamp_factors(fitted, Stamp.matching(movies)))
     return fitted
 
 
@@ -84,8 +89,8 @@ def fold_in_movies(
     stored = transaction.read(MOVIES)
     waiting = stored.join(usable_vectors(stored, settings.width), "movie_id", "left_anti")
     theirs = salted_join(ratings, waiting.select("movie_id"), "movie_id", "left_semi")
-    fitted = materialize(fold_in(theirs, "movie", users, settings))
-    attach_movie_models(transaction, stamp_factors(fitted, Stamp()))
+    fitted = fold_in(theirs, "movie", users, settings)
+    attach_movie_models(transaction, stamp_factors(fitted, Stamp.matching(users)))
     return fitted
 
 
@@ -97,21 +102,39 @@ def export_models(
         write_exports(to_exports(models, export_id, width), f"{folder}/{name}")
 
 
-def import_exports(transaction: Transaction, exports: DataFrame, width: int = WIDTH) -> DataFrame:
+def import_exports(
+    transaction: Transaction, exports: DataFrame, width: int = WIDTH, delivery: str | None = None
+) -> DataFrame:
     """Merge exported text rows into the imported factors, and quarantine the malformed ones.
 
-    Per side and id the greatest ``export_id`` ever seen wins. Returns the rows that won just now.
+    There the greatest ``export_id`` ever seen wins. Returns this input's latest row for each id.
     """
     with cached(check_exports(exports, width)) as checked:
-        quarantine(transaction, REJECTED_EXPORTS, checked.where(F.col("reason").isNotNull()))
+        quarantine(transaction, REJECTED_EXPORTS, checked.where("reason IS NOT NULL"), delivery)
         arriving = conform(accepted_exports(checked), IMPORTED_FACTORS.schema)
-        stored = transaction.read(IMPORTED_FACTORS)
-        winners = newer_rows(arriving, stored, IMPORTED_FACTORS.key, ["export_id"])
-        return transaction.upsert(IMPORTED_FACTORS, winners)
+        latest = materialize(latest_per_key(arriving, IMPORTED_FACTORS.key, ["export_id"]))
+    stored = transaction.read(IMPORTED_FACTORS)
+    winners = newer_rows(latest, stored, IMPORTED_FACTORS.key, ["export_id"])
+    transaction.upsert(IMPORTED_FACTORS, winners)
+    return latest
 
 
-def publish_exports(transaction: Transaction, exports: DataFrame, width: int = WIDTH) -> None:
-    """Import exported vectors and put those that were not seen before into service."""
-    winners = import_exports(transaction, exports, width)
-    transaction.upsert(USERS, one_side(winners, "user"))
-    attach_movie_models(transaction, one_side(winners, "movie"))
+def publish_exports(
+    transaction: Transaction, exports: DataFrame, width: int = WIDTH, delivery: str | None = None
+) -> None:
+    """Import exported vectors and put them into service, whatever is in service now."""
+    latest = import_exports(transaction, exports, width, delivery)
+    transaction.upsert(USERS, one_side(latest, "user"))
+    attach_movie_models(transaction, one_side(latest, "movie"))
+
+
+def publish_newer_exports(transaction: Transaction, exports: DataFrame, width: int = WIDTH) -> None:
+    """For input in any order: bring the ids that it names up to their latest import of all."""
+    named = import_exports(transaction, exports, width)
+    latest = touched_by(named, transaction.read(IMPORTED_FACTORS), IMPORTED_FACTORS.key)
+    users, movies = (
+        newer_rows(one_side(latest, side), transaction.read(table), table.key, ["export_id"])
+        for side, table in zip(SIDES, (USERS, MOVIES))
+    )
+    transaction.upsert(USERS, users)
+    attach_movie_models(transaction, materialize(movies))

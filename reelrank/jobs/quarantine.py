@@ -1,11 +1,21 @@
 """Setting faulty input aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.schemas import Table, conform
 from reelrank.sources.store import Transaction
 
 
-def quarantine(transaction: Transaction, table: Table, rejected: DataFrame) -> None:
-    """Add the rejected rows that ``table`` lacks, so that repeating a merge adds nothing."""
-    transaction.append(table, conform(rejected, table.schema).exceptAll(transaction.read(table)))
+def quarantine(
+    transaction: Transaction, table: Table, rejected: DataFrame, delivery: str | None = None
+) -> None:
+    """Add all rejected rows to ``table``, even those equal to earlier ones.
+
+    Naming the ``delivery`` makes a merge repeatable: what is already recorded under that name is
+    not recorded again. Streams need no name, since they apply no batch twice.
+    """
+    rows = conform(rejected.withColumn("delivery", F.lit(delivery)), table.schema)
+    if delivery is not None:
+        rows = rows.exceptAll(transaction.read(table).where(F.col("delivery") == delivery))
+    transaction.append(table, rows)

@@ -2,9 +2,11 @@
 
 Every load commits its ratings, its quarantined rows and the names of its files together, and
 skips the files named by earlier commits. A load can therefore be stopped and run again at any
-point without losing or doubling a rating.
+point without losing or doubling a rating. A file that has changed since it was loaded is an error.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,73 +18,96 @@ from reelrank.operators.rating_lines import check_lines
 from reelrank.operators.ratings import check_ratings
 from reelrank.operators.skew import HotKeys, salted_join
 from reelrank.schemas import CURRENT_RATINGS, LOADED_FILES, RATINGS, REJECTED_RATINGS, conform
-from reelrank.scratch import cached, materialize
+from reelrank.scratch import cached, materialize, materialize_measured
 from reelrank.sources.files import exact_paths, list_files, read_csv_text, read_lines
 from reelrank.sources.store import Snapshot, Store, Transaction
 
 ACCEPTED, REJECTED = "reason IS NULL", "reason IS NOT NULL"
 
 
+class ChangedFileError(RuntimeError):
+    """A file differs from the one that was loaded under its name. Nothing was loaded."""
+
+
 def append_ratings(transaction: Transaction, checked: DataFrame) -> LoadCounts:
     """Append the checked rows without a ``reason`` to the ratings, and quarantine the others."""
-    with cached(checked):
-        total, rejected = checked.agg(F.count("*"), F.count("reason")).first()
-        counts = LoadCounts(total, total - rejected)
-        written = transaction.append(RATINGS, checked.where(ACCEPTED))
-        verify_write(RATINGS, written, counts.source_rows)
-        if rejected:
-            transaction.append(REJECTED_RATINGS, checked.where(REJECTED))
-    return counts
-
-
-def load_rating_csv(store: Store, path: str) -> LoadCounts:
-    """Load the header CSV files at ``path`` that the store does not hold yet, in one commit."""
-    with store.transaction() as transaction:
-        new_files = _not_loaded(transaction, list_files(store.spark, path))
-        paths = exact_paths(new_files)
-        if not paths:
-            return LoadCounts()
-        transaction.append(LOADED_FILES, new_files)
-        return append_ratings(transaction, check_ratings(read_csv_text(store.spark, paths)))
+    rows = conform(checked, f"{RATINGS.schema}, line_text STRING, reason STRING")
+    rows = rows.withColumn("line_text", F.when(F.expr(REJECTED), F.col("line_text")))
+    name = F.when(F.expr(ACCEPTED), RATINGS.name).otherwise(REJECTED_RATINGS.name)
+    accepted, rejected = transaction.append_to_each([RATINGS, REJECTED_RATINGS], rows, name)
+    if accepted:
+        verify_write(RATINGS, transaction.read_latest_part(RATINGS), accepted)
+    return LoadCounts(accepted + rejected, accepted)
+
+
+def load_rating_csv(store: Store, path: str, commits: int = 1) -> LoadCounts:
+    """Load the header CSV files at ``path`` that the store does not hold yet.
+
+    The files are shared out over ``commits`` commits, so that a stop costs less work.
+    """
+
+    def read(files: DataFrame) -> DataFrame:
+        return check_ratings(read_csv_text(store.spark, exact_paths(files)))
+
+    return _load(store, list_files(store.spark, path), read, commits)
 
 
 def load_rating_files(store: Store, path: str, commits: int = 1) -> LoadCounts:
-    """:func:`load_rating_lines` for the files at ``path``, opening only those that are new."""
-    paths = exact_paths(_not_loaded(store.snapshot(), list_files(store.spark, path)))
-    if not paths:
-        return LoadCounts()
-    return load_rating_lines(store, read_lines(store.spark, paths), commits)
+    """:func:`load_rating_csv` with a strict check of every line."""
+
+    def read(files: DataFrame) -> DataFrame:
+        return check_lines(read_lines(store.spark, exact_paths(files)))
+
+    return _load(store, list_files(store.spark, path), read, commits)
 
 
 def load_rating_lines(store: Store, lines: DataFrame, commits: int = 1) -> LoadCounts:
-    """Check and load the files of ``lines`` that the store does not hold yet.
+    """:func:`load_rating_files` for a table of lines, which each commit has to scan."""
+    files = materialize(lines.groupBy("file_name").agg(F.count("*").alias("n_lines")))
+    large_files = HotKeys.from_counts(files, "file_name", F.col("n_lines"))
 
-    The files are shared out over ``commits`` commits. More of them mean less work to repeat after
-    a stop, at the price of one more scan of the lines each.
-    """
-    pending = materialize(_not_loaded(store.snapshot(), lines.select("file_name").distinct()))
-    numbered, n_files = number_rows(pending, "file_name")
-    if not n_files:
-        return LoadCounts()
-    large_files, loads = HotKeys.of(lines, "file_name"), []
-    for turn in range(min(commits, n_files)):
+    def read(due: DataFrame) -> DataFrame:
+        return check_lines(salted_join(lines, due, "file_name", "left_semi", large_files))
+
+    return _load(store, files, read, commits)
+
+
+def _load(
+    store: Store, files: DataFrame, read: Callable[[DataFrame], DataFrame], commits: int
+) -> LoadCounts:
+    loads = [LoadCounts()]
+    for commits_left in range(commits, 0, -1):
         with store.transaction() as transaction:
-            share = numbered.where(F.col("number") % commits == turn)
-            due = transaction.append(LOADED_FILES, share)
-            their_lines = salted_join(lines, due, "file_name", "left_semi", large_files)
-            loads.append(append_ratings(transaction, check_lines(their_lines)))
+            due, n_files = _not_loaded(transaction, files)
+            if not n_files:
+                break
+            if commits_left > 1:
+                due = number_rows(due, "file_name")[0].where(F.col("number") % commits_left == 0)
+            loads.append(append_ratings(transaction, read(transaction.append(LOADED_FILES, due))))
     return LoadCounts(*map(sum, zip(*loads)))
 
 
-def _not_loaded(snapshot: Snapshot, files: DataFrame) -> DataFrame:
-    return files.join(snapshot.read(LOADED_FILES), "file_name", "left_anti")
+def _not_loaded(snapshot: Snapshot, files: DataFrame) -> tuple[DataFrame, int]:
+    """The files that are new, and their number."""
+    loaded = snapshot.read(LOADED_FILES).select("file_name", F.struct("*").alias("loaded"))
+    differs = " OR ".join(f"{name} != loaded.{name}" for name in files.drop("file_name").columns)
+    compared, n_new, changed = materialize_measured(
+        files.join(loaded, "file_name", "left"),
+        F.count_if(F.isnull("loaded")),
+        F.min(F.when(F.expr(differs), F.col("file_name"))),
+    )
+    if changed:
+        raise ChangedFileError(f"{changed} has changed; deliver new ratings in a new file")
+    return compared.where(F.isnull("loaded")).drop("loaded"), n_new
 
 
-def merge_current_ratings(transaction: Transaction, checked: DataFrame) -> None:
+def merge_current_ratings(
+    transaction: Transaction, checked: DataFrame, delivery: str | None = None
+) -> None:
     """Keep one rating per user and movie: the latest, then the highest. Quarantine faulty rows."""
     with cached(checked):
         arriving = conform(checked.where(ACCEPTED), CURRENT_RATINGS.schema)
         stored = transaction.read(CURRENT_RATINGS)
         winners = newer_rows(arriving, stored, CURRENT_RATINGS.key, ["rated_time", "rating"])
         transaction.upsert(CURRENT_RATINGS, winners)
-        quarantine(transaction, REJECTED_RATINGS, checked.where(REJECTED))
+        quarantine(transaction, REJECTED_RATINGS, checked.where(REJECTED), delivery)

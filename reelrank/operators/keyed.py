@@ -52,10 +52,9 @@ def updated_rows(stored: DataFrame, patch: DataFrame, key: Sequence[str]) -> Dat
     return untouched.join(patch, list(key)).select(*stored.columns)
 
 
-def require_unique_keys(rows: DataFrame, key: str) -> None:
+def require_unique_keys(rows: DataFrame, *key: str) -> None:
     """Raise ``ValueError`` if a key is null or repeated, as a keyed write would be ambiguous."""
-    counts = rows.groupBy(key).count()
-    offender = counts.where(F.col(key).isNull() | (F.col("count") > 1)).first()
+    faulty = " OR ".join(["count > 1", *(f"`{name}` IS NULL" for name in key)])
+    offender = rows.groupBy(*key).count().where(faulty).orderBy(*key).first()
     if offender:
-        value, count = offender
-        raise ValueError(f"{key} must be unique and not null, but {count} rows have {value}")
+        raise ValueError(f"{', '.join(key)} must be unique and not null, unlike {offender}")

@@ -27,6 +27,13 @@ class Stamp:
         default_factory=lambda: datetime.now(timezone.utc).replace(microsecond=0)
     )
 
+    @classmethod
+    def matching(cls, models: DataFrame) -> "Stamp":
+        """For vectors fitted to these ones, and so comparable with them: their usual version."""
+        versions = models.groupBy("model.version_id").count().dropna()
+        usual = versions.orderBy(F.desc("count"), "version_id").first()
+        return cls(usual.version_id) if usual else cls()
+
 
 def stamp_factors(factors: DataFrame, stamp: Stamp) -> DataFrame:
     """Replace the column ``factor`` by a ``model`` that holds it together with the stamp."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.filters import logged_during
 from reelrank.jobs.ratings import append_ratings, load_rating_lines, merge_current_ratings
-from reelrank.operators.catalog import look_up
+from reelrank.operators.catalog import look_up_once
 from reelrank.operators.rating_lines import check_lines, infer_field_types
 from reelrank.operators.ratings import (
     check_ratings,
@@ -21,7 +21,6 @@ from reelrank.operators.requests import USER_RECS
 from reelrank.operators.skew import salted_join
 from reelrank.plans.dataset import Dataset
 from reelrank.schemas import CURRENT_RATINGS, RATINGS, REJECTED_RATINGS
-from reelrank.scratch import materialize
 
 
 def preview_ratings(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
@@ -60,8 +59,7 @@ def count_ratings_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def user_top_rated(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Every user's highest ratings with titles. A movie outside the catalogue leaves a gap."""
     data = Dataset(spark, folder)
-    best = materialize(top_rated(data.read("ratings"), k))
-    return look_up(best, data.catalog(), "title", "tmdb_id")
+    return look_up_once(top_rated(data.read("ratings"), k), data.catalog(), "title", "tmdb_id")
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +99,7 @@ def rejected_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     rejected = check_lines(data.read("rating_lines")).where(F.col("reason").isNotNull())
     with data.new_store().transaction() as transaction:
-        return transaction.append(REJECTED_RATINGS, rejected)
+        return transaction.append(REJECTED_RATINGS, rejected).drop("delivery")
 
 
 def append_rating_files(spark: SparkSession, folder: str) -> DataFrame:

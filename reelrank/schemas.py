@@ -9,11 +9,15 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``key`` it has one row per key; without, it is a plain log."""
+    """A stored table. With a ``key`` it has one row per key; without, it is a plain log.
+
+    Its files are sorted by the SQL expressions in ``order``, so that filters can skip most rows.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
 
 # The column in which a reader keeps a line that does not have its file's fields.
@@ -32,8 +36,14 @@ FACTOR_EXPORT = (
 )
 
 # Ratings: the append-only log, the files that it holds, and one current rating per pair.
-RATINGS = Table("ratings", f"{RATING}, file_name STRING, line_id BIGINT")
-LOADED_FILES = Table("loaded_files", "file_name STRING")
+RATINGS = Table(
+    "ratings",
+    f"{RATING}, file_name STRING, line_id BIGINT",
+    order=("year(rated_time)", "user_id", "movie_id"),
+)
+LOADED_FILES = Table(
+    "loaded_files", "file_name STRING, n_bytes BIGINT, modified_at TIMESTAMP, n_lines BIGINT"
+)
 CURRENT_RATINGS = Table("current_ratings", RATING, ("user_id", "movie_id"))
 
 # The model in service. change_id and changed_at name the delivery that a movie's metadata came
@@ -74,10 +84,11 @@ FOLDED_USERS = Table(
     "folded_users", "user_id BIGINT, n_ratings BIGINT, factor ARRAY<DOUBLE>", ("user_id",)
 )
 
-# Quarantines: input that was set aside, kept for someone to look at.
-REJECTED_RATINGS = Table("rejected_ratings", f"{RATING_LINE}, reason STRING")
-REJECTED_CHANGES = Table("rejected_changes", MOVIE_CHANGE)
-REJECTED_EXPORTS = Table("rejected_exports", f"{FACTOR_EXPORT}, reason STRING")
+# Quarantines: input that was set aside, kept for someone to look at. delivery names the input of
+# the batch merge that a row came with.
+REJECTED_RATINGS = Table("rejected_ratings", f"{RATING_LINE}, reason STRING, delivery STRING")
+REJECTED_CHANGES = Table("rejected_changes", f"{MOVIE_CHANGE}, delivery STRING")
+REJECTED_EXPORTS = Table("rejected_exports", f"{FACTOR_EXPORT}, reason STRING, delivery STRING")
 UNKNOWN_MOVIES = Table(
     "unknown_movies", f"movie_id BIGINT, model {MODEL}, export_id BIGINT", ("movie_id",)
 )

@@ -5,19 +5,20 @@ readers see only what the latest commit lists. So a job that dies leaves the sto
 user and movie vectors can be switched in one step. Nothing is overwritten or removed.
 
 In a keyed table a later part overrides earlier ones, which makes the cost of a write follow the
-size of the change and not of the table. A store takes one writer at a time.
+size of the change and not of the table. Of two writers at a time, the slower has to start again.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import astuple
 from functools import reduce
+from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.keyed import latest_per_key, replace_rows
+from reelrank.operators.keyed import latest_per_key, replace_rows, require_unique_keys
 from reelrank.schemas import Table, conform, no_rows
 from reelrank.sources.commits import CommitLog
 
@@ -26,6 +27,9 @@ from reelrank.sources.commits import CommitLog
 KEYED_PARTS_PER_MERGE = 6
 LOG_PARTS_PER_MERGE = 100
 
+# Ends the name of a part that was written together with those of other tables.
+SHARED = "-shared"
+
 
 class Snapshot:
     """All ``tables`` as of one commit, and the ``marks`` in which jobs note their progress."""
@@ -35,7 +39,8 @@ class Snapshot:
         self.number = number
         self.marks: dict[str, int] = content.get("marks", {})
         self.tables = {
-            name: Table(name, schema, tuple(key)) for name, schema, key in content.get("tables", [])
+            name: Table(name, schema, *map(tuple, layout))
+            for name, schema, *layout in content.get("tables", [])
         }
         self._parts: dict[str, list[str]] = content.get("parts", {})
         self._location = store.location
@@ -48,6 +53,10 @@ class Snapshot:
         """The table with its declared types. One that was never written is empty."""
         return self._read_parts(table, self.parts(table))
 
+    def read_latest_part(self, table: Table) -> DataFrame:
+        """The rows of the table's last write."""
+        return self._read_parts(table, self.parts(table)[-1:])
+
     def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, table.schema)
@@ -62,13 +71,16 @@ class Snapshot:
         return replace_rows(first, changes.drop("_part"), table.key)
 
     def _path(self, table: Table, part: str) -> str:
+        if part.endswith(SHARED):
+            return f"{self._location}/shared/{part}/table={table.name}"
         return f"{self._location}/{table.name}/{part}"
 
 
 class Transaction(Snapshot):
     """A snapshot that can be changed. It reads its own writes; others see them on commit.
 
-    The writing methods return the new rows as read back from disk.
+    A write to one table returns the new rows as read back from disk. It raises ``ValueError``, and
+    changes nothing, if they hold a null or repeated key.
     """
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -78,8 +90,21 @@ class Transaction(Snapshot):
         self._merge_recent(table, LOG_PARTS_PER_MERGE)
         return self._write(table, rows, after=self.parts(table))
 
+    def append_to_each(self, tables: Sequence[Table], rows: DataFrame, name: Column) -> list[int]:
+        """Append every row to the table that ``name`` names, in one pass. Count those of each."""
+        part, observation = f"0-{uuid.uuid4().hex}{SHARED}", Observation()
+        counts = (F.count_if(F.col("table") == table.name).alias(table.name) for table in tables)
+        named = rows.withColumn("table", name).observe(observation, *counts)
+        ordered = named.sortWithinPartitions("table", *map(F.expr, tables[0].order))
+        ordered.write.partitionBy("table").parquet(f"{self._location}/shared/{part}")
+        sizes = [observation.get.get(table.name, 0) for table in tables]
+        for table in compress(tables, sizes):
+            self._merge_recent(table, LOG_PARTS_PER_MERGE)
+            self.tables[table.name], self._parts[table.name] = table, [*self.parts(table), part]
+        return sizes
+
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert new keys and replace the whole rows of known ones. Keys must not repeat."""
+        """Insert new keys and replace the whole rows of known ones."""
         if not table.key:
             raise ValueError(f"{table.name} has no key; use append")
         self._merge_recent(table, KEYED_PARTS_PER_MERGE)
@@ -90,8 +115,10 @@ class Transaction(Snapshot):
         return self._write(table, rows, after=[])
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one part, which makes reading it a plain scan."""
-        if len(self.parts(table)) > 1:
+        """Rewrite the table as one part, a plain scan, with a range of its order in each file."""
+        if table.order:
+            self.replace(table, self.read(table).repartitionByRange(*map(F.expr, table.order)))
+        elif len(self.parts(table)) > 1:
             self.replace(table, self.read(table))
 
     def content(self) -> dict:
@@ -110,9 +137,14 @@ class Transaction(Snapshot):
         self, table: Table, rows: DataFrame, after: list[str], generation: int = 0
     ) -> DataFrame:
         part = f"{generation}-{uuid.uuid4().hex}"
-        conform(rows, table.schema).write.parquet(self._path(table, part))
+        typed = conform(rows, table.schema)
+        ordered = typed.sortWithinPartitions(*map(F.expr, table.order)) if table.order else typed
+        ordered.write.parquet(self._path(table, part))
+        written = self._read_parts(table, [part])
+        if table.key:
+            require_unique_keys(written, *table.key)
         self.tables[table.name], self._parts[table.name] = table, [*after, part]
-        return self._read_parts(table, [part])
+        return written
 
 
 class Store:

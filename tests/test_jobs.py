@@ -6,8 +6,10 @@ import pytest
 
 from reelrank.jobs import catalog, models, ratings, serving
 from reelrank.jobs.counts import CountMismatchError, file_report, reconcile, verify_write
+from reelrank.operators.training import Settings, train
 from reelrank.plans import models as model_plans
 from reelrank.plans.dataset import Dataset
+from reelrank.plans.dataset_sql import DEFINITIONS
 from reelrank.plans.ratings import preview_ratings
 from reelrank.schemas import (
     MOVIES,
@@ -18,8 +20,8 @@ from reelrank.schemas import (
     UNKNOWN_MOVIES,
     USERS,
 )
-from reelrank.sources.files import read_lines
-from tests.support import Killed, assert_same_rows, kill_at_commit, rows_of
+from reelrank.sources.files import read_csv_inferred, read_lines
+from tests.support import Killed, assert_matches_sql, assert_same_rows, kill_at_commit, rows_of
 
 HEADER = "userId,movieId,rating,timestamp\n"
 
@@ -45,6 +47,26 @@ def test_rating_csv_is_typed_quarantined_and_loaded_once(spark, store, tmp_path)
     assert store.read(RATINGS).count() == 3
 
 
+@pytest.mark.parametrize("load", [ratings.load_rating_csv, ratings.load_rating_files])
+def test_a_file_that_has_grown_since_its_load_is_refused(store, tmp_path, load):
+    file = tmp_path / "ratings.csv"
+    file.write_text(HEADER + "1,2,3,4\n")
+    assert [load(store, str(file)) for _ in range(2)] == [(1, 1), (0, 0)]
+    file.write_text(HEADER + "1,2,3,4\n5,6,3,4\n")
+    with pytest.raises(ratings.ChangedFileError, match="ratings.csv"):
+        load(store, str(file))
+    assert store.snapshot().number == 1
+
+
+def test_types_are_inferred_and_plain_files_are_split(spark, tmp_path):
+    file = tmp_path / "links.csv"
+    file.write_text("movieId,tmdbId,share,code,name\n" + f"1,{2**40},0.5,007,{'x' * 999}\n" * 9000)
+    rows = read_csv_inferred(spark, str(file), text_columns=["code"], multi_line=False)
+    assert [kind for _, kind in rows.dtypes] == ["int", "bigint", "double", "string", "string"]
+    _, links = catalog.read_catalog_csv(spark, str(file), str(file))
+    assert links.rdd.getNumPartitions() > 1
+
+
 @pytest.mark.parametrize("fatal_commit", [1, 3])
 def test_a_killed_line_load_resumes_without_loss_or_doubles(spark, store, tmp_path, fatal_commit):
     inbox = tmp_path / "inbox"
@@ -94,10 +116,50 @@ def test_changes_can_be_applied_twice_and_keyless_ones_are_kept(spark, odd_table
     store, changes, states = data.store_in_service(), data.read("movie_changes"), []
     for _ in range(2):
         with store.transaction() as transaction:
-            catalog.apply_changes(transaction, changes)
+            catalog.apply_changes(transaction, changes, delivery="monday")
         states.append(store.snapshot())
     assert_same_rows(*(state.read(MOVIES).collect() for state in states))
-    assert rows_of(store.read(REJECTED_CHANGES)) == rows_of(changes.where("movie_id IS NULL"))
+    keyless = rows_of(changes.where("movie_id IS NULL"))
+    assert keyless and rows_of(store.read(REJECTED_CHANGES).drop("delivery")) == keyless
+
+
+@pytest.mark.parametrize("deliveries", [("monday", "tuesday"), (None, None)])
+def test_equal_faulty_rows_of_two_deliveries_are_both_kept(spark, store, odd_tables, deliveries):
+    keyless = Dataset(spark, odd_tables).read("movie_changes").where("movie_id IS NULL")
+    for delivery in deliveries:
+        with store.transaction() as transaction:
+            catalog.apply_changes(transaction, keyless, delivery)
+    assert store.read(REJECTED_CHANGES).count() == 2 * keyless.count()
+
+
+@pytest.mark.parametrize("ids", [[1, 1], [None], [999, 999]])
+def test_models_with_ambiguous_ids_are_refused(spark, odd_tables, ids):
+    store = Dataset(spark, odd_tables).new_store(spark.range(3).toDF("movie_id"))
+    patch = spark.createDataFrame([(n,) for n in ids], "movie_id long")
+    with pytest.raises(ValueError, match="unique"), store.transaction() as transaction:
+        models.attach_movie_models(transaction, patch)
+    assert store.snapshot().number == 1
+
+
+@pytest.mark.parametrize("meanwhile", ["nothing", "reload", "retrain", "later_export"])
+def test_exports_that_were_seen_before_are_still_published(spark, odd_tables, meanwhile):
+    data = Dataset(spark, odd_tables)
+    store, exports = data.store_in_service(), data.read("factor_exports")
+    with store.transaction() as transaction:
+        if meanwhile == "nothing":
+            models.import_exports(transaction, exports)
+        else:
+            shift = 1000 if meanwhile == "later_export" else 0
+            shifted = exports.withColumn("export_id", exports.export_id + shift)
+            models.publish_exports(transaction, shifted)
+        if meanwhile == "reload":
+            catalog.load_catalog(transaction, data.read("movies"), data.read("links"))
+        if meanwhile == "retrain":
+            models.publish(transaction, train(data.read("ratings"), Settings(iterations=1)))
+        models.publish_exports(transaction, exports)
+    published = model_plans.stored_models(store).where("export_id IS NOT NULL")
+    expected = f"{DEFINITIONS} SELECT * EXCLUDE (title) FROM published WHERE export_id IS NOT NULL"
+    assert_matches_sql(published.select("side", "id", "export_id", "model.*"), odd_tables, expected)
 
 
 def test_publishing_is_all_or_nothing_and_can_be_repeated(spark, odd_tables):
@@ -131,6 +193,7 @@ def test_folding_in_changes_only_the_models_of_the_fitted_ids(spark, odd_tables)
         assert_same_rows(*(rows.join(fitted, key, "left_anti").collect() for rows in (old, new)))
         stored = new.join(fitted, key).where("model.factor = CAST(factor AS ARRAY<FLOAT>)")
         assert stored.count() == fitted.count()
+        assert stored.select("model.version_id").subtract(old.select("model.version_id")).isEmpty()
     assert_same_rows(*(state.read(MOVIES).drop("model").collect() for state in (before, store)))
 
 

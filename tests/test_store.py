@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators.keyed import newer_rows, require_unique_keys, updated_rows
+from reelrank.operators.keyed import newer_rows, updated_rows
 from reelrank.schemas import Table
 from reelrank.sources.commits import ConcurrentWriteError
 from reelrank.sources.store import Store
@@ -114,9 +114,22 @@ def test_writes_must_suit_the_table(spark, store):
 
 
 @pytest.mark.parametrize("ids", [[1, 1], [1, None]])
-def test_ambiguous_keys_are_refused(spark, ids):
-    with pytest.raises(ValueError, match="unique"):
-        require_unique_keys(spark.createDataFrame([(i,) for i in ids], "id long"), "id")
+@pytest.mark.parametrize("write", ["upsert", "replace"])
+def test_ambiguous_keys_are_refused(spark, stocked, ids, write):
+    with stocked.transaction() as transaction, pytest.raises(ValueError, match="unique"):
+        getattr(transaction, write)(KEYED, spark.createDataFrame([(i,) for i in ids], "id long"))
+    assert stocked.snapshot().number == 1
+
+
+def test_compacted_files_hold_separate_ranges_of_the_order(spark, store, at_scale):
+    ordered = Table("ordered", "id BIGINT", order=("id",))
+    with store.transaction() as transaction:
+        transaction.append(ordered, spark.range(400).repartition(4))
+        transaction.compact(ordered)
+    files = store.read(ordered).groupBy(F.input_file_name()).agg(F.min("id"), F.max("id"))
+    ends = [end for row in sorted(row[1:] for row in files.collect()) for end in row]
+    assert len(ends) == 8 and ends == sorted(ends)
+    assert store.snapshot().tables == {"ordered": ordered}
 
 
 def test_only_newer_rows_win(spark):
