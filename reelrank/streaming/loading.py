@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.vectors import WIDTH
 from reelrank.jobs.catalog import apply_changes
-from reelrank.jobs.models import publish_exports
+from reelrank.jobs.models import publish_newer_exports
 from reelrank.jobs.ratings import append_ratings
 from reelrank.operators.rating_lines import check_lines
 from reelrank.sources.store import Store, Transaction
@@ -37,5 +37,5 @@ def follow_factor_exports(
     exports: DataFrame, store: Store, every: str | None = None, width: int = WIDTH
 ) -> StreamingQuery:
     """Put exported vectors into service as they arrive. Per id, the latest export wins."""
-    apply = partial(publish_exports, width=width)
+    apply = partial(publish_newer_exports, width=width)
     return start_stream(exports, store, "factor_exports", apply, every)

@@ -17,9 +17,10 @@ from reelrank.operators.least_squares import (
     pair_terms,
     solve_moments,
 )
+from reelrank.operators.models import Stamp, stamp_factors
 from reelrank.operators.ratings import top_rated, valid_ratings
 from reelrank.operators.training import Settings
-from reelrank.schemas import FOLDED_USERS, TOP_RATED, USER_MOMENTS
+from reelrank.schemas import FOLDED_USERS, TOP_RATED, USER_MOMENTS, USERS
 from reelrank.scratch import cached
 from reelrank.sources.store import Store, Transaction
 from reelrank.streaming.sink import start_stream
@@ -58,18 +59,21 @@ def track_user_vectors(
 ) -> StreamingQuery:
     """Keep each user's best-fitting vector for the fixed ``movies``, over all their ratings so far.
 
-    Only the users' running moments are stored, so earlier ratings are never read again.
+    Only the users' running moments are stored, so earlier ratings are never read again. Each new
+    vector also goes into service, under the version of the movies that it fits.
     """
     partners = movies.select("movie_id", "vector").toDF("id", "factor")
     solver = Solver(settings.regularisation, settings.nonnegative)
+    version_id = Stamp.matching(movies).version_id
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(pair_terms(valid_ratings(batch))) as terms:
+        with cached(pair_terms(valid_ratings(batch))) as terms, PairBlocks(terms, "user") as blocks:
             raters = terms.select(F.col("user_id").alias("id"))
             earlier = touched_by(raters, transaction.read(USER_MOMENTS), USER_MOMENTS.key)
-            arrived = PairBlocks(terms, "user").moments(partners)
+            arrived = blocks.moments("user", blocks.partners("user").join(partners, "id"))
             totals = transaction.upsert(USER_MOMENTS, add_moments(earlier.union(arrived)))
-        solved = solve_moments(totals, solver)
-        transaction.upsert(FOLDED_USERS, solved.toDF("user_id", "n_ratings", "factor"))
+        solved = solve_moments(totals, solver).toDF("user_id", "n_ratings", "factor")
+        fitted = transaction.upsert(FOLDED_USERS, solved)
+        transaction.upsert(USERS, stamp_factors(fitted, Stamp(version_id)))
 
     return start_stream(ratings, store, FOLDED_USERS.name, apply, every)

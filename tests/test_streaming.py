@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelrank import schemas
+from reelrank.jobs.serving import server_for
 from reelrank.operators.rating_lines import check_lines
 from reelrank.operators.ratings import top_rated, valid_ratings
 from reelrank.plans import catalog, models
@@ -51,7 +52,7 @@ def test_rating_lines_are_stored_exactly_once(data, store, feed, committed):
     feed("rating_lines", store, lambda lines: loading.follow_rating_lines(lines, store), committed)
     checked = check_lines(data.read("rating_lines"))
     for table, test in ((schemas.RATINGS, "IS NULL"), (schemas.REJECTED_RATINGS, "IS NOT NULL")):
-        stored = store.read(table)
+        stored = store.read(table).drop("delivery")
         assert rows_of(stored) == rows_of(checked.where(f"reason {test}").select(stored.columns))
 
 
@@ -101,6 +102,31 @@ def test_user_vectors_cover_all_batches(data, store, feed, at_scale):
     ratings = valid_ratings(data.read("ratings")).drop("rated_at").collect()
     expected = best_fits(ratings, dict(movies.select("movie_id", "vector").collect()))
     assert_fits(store.read(schemas.FOLDED_USERS).collect(), expected)
+    theirs = data.read("rec_requests").where(F.col("user_id").isin(list(expected)))
+    answers = server_for(store.snapshot()).answers(theirs.where("kind = 'user_recs'"))
+    assert {row.status for row in answers.collect()} == {"ok"}
+
+
+def test_three_streams_load_one_store_at_once(spark, data, tmp_path):
+    store = data.store_in_service()
+    jobs = {
+        "rating_lines": loading.follow_rating_lines,
+        "movie_changes": loading.follow_movie_changes,
+        "factor_exports": loading.follow_factor_exports,
+    }
+    for name in jobs:
+        data.read(name).repartition(2).write.parquet(f"{tmp_path}/{name}")
+    inputs = {name: read_table_stream(spark, name, f"{tmp_path}/{name}", 1) for name in jobs}
+    for stream in [follow(inputs[name], store) for name, follow in jobs.items()]:
+        stream.awaitTermination()
+    assert store.snapshot().number == 7
+    for table, serial, source in [
+        (schemas.RATINGS, "line_id", "good_lines"),
+        (schemas.MOVIES, "change_id", "latest_changes"),
+        (schemas.USERS, "export_id", "imported WHERE side = 'user'"),
+    ]:
+        expected = f"{DEFINITIONS} SELECT {serial} FROM {source}"
+        assert_matches_sql(store.read(table).select(serial).dropna(), data.folder, expected)
 
 
 def test_user_requests(data, store, feed):
