@@ -15,6 +15,7 @@ from reelrank.operators.ranking import DEFAULT_LIST_SIZE
 from reelrank.operators.scoring import error_by_version
 from reelrank.operators.training import Settings
 from reelrank.recommender import Recommender
+from reelrank.scratch import materialize_measured
 from reelrank.session import build_session
 from reelrank.sources.files import read_exports, read_line_stream
 from reelrank.sources.store import Store
@@ -22,9 +23,6 @@ from reelrank.sources.tables import read_table, read_table_stream
 from reelrank.streaming.loading import follow_rating_lines
 from reelrank.streaming.serving import load_and_retrain, serve_requests
 
-# Printed lists are for people; anything longer belongs in a table of requests.
-MAX_PRINTED_ROWS = 10_000
-
 Option = tuple[str, dict]
 COMMANDS: dict[str, tuple[Callable, Sequence[Option]]] = {}
 
@@ -52,9 +50,11 @@ TRAINING = [
     option("--nonnegative", "allow no negative values", action="store_true"),
 ]
 NUM = option("--num", "length of the list", type=int, default=DEFAULT_LIST_SIZE)
+SAVE = option("--output", "write the report to this new Parquet folder instead of printing it")
 LISTING = [
     option("ids", "the ids to report on", type=int, nargs="+"),
     NUM,
+    SAVE,
     option("--genre", "list only movies with this lower-case genre"),
     option("--year-from", "list only movies from this year on", type=int),
     option("--year-to", "list only movies up to this year", type=int),
@@ -87,8 +87,9 @@ def _load_ratings(store: Store, args: argparse.Namespace) -> None:
 @command("apply-changes", option("changes", "Parquet table of movie changes"))
 def _apply_changes(store: Store, args: argparse.Namespace) -> None:
     """Merge later catalogue deliveries."""
+    changes = read_table(store.spark, "movie_changes", args.changes)
     with store.transaction() as transaction:
-        catalog.apply_changes(transaction, read_table(store.spark, "movie_changes", args.changes))
+        catalog.apply_changes(transaction, changes, delivery=args.changes)
 
 
 @command("retrain", *TRAINING)
@@ -121,8 +122,9 @@ def _export(store: Store, args: argparse.Namespace) -> None:
 @command("publish", option("folder", "folder of exported vectors"))
 def _publish(store: Store, args: argparse.Namespace) -> None:
     """Put exported vectors into service."""
+    exports = read_exports(store.spark, args.folder)
     with store.transaction() as transaction:
-        models.publish_exports(transaction, read_exports(store.spark, args.folder), args.width)
+        models.publish_exports(transaction, exports, args.width, delivery=args.folder)
 
 
 @command("inspect")
@@ -157,7 +159,7 @@ def _serve(store: Store, args: argparse.Namespace) -> None:
 def _similar(store: Store, args: argparse.Namespace) -> None:
     """Print the movies most like the given ones."""
     report = _recommender(store, args).similar_report(args.ids, args.num, _filter(args))
-    _show(report, "seed_id", "rank")
+    _show(report, "seed_id", "rank", output=args.output)
 
 
 @command(
@@ -168,18 +170,20 @@ def _similar(store: Store, args: argparse.Namespace) -> None:
 def _recommend(store: Store, args: argparse.Namespace) -> None:
     """Print the given users' favourites and recommendations."""
     report = _recommender(store, args).user_report(args.ids, args.num, args.num_last, _filter(args))
-    _show(report, "user_id", "section", "rank")
+    _show(report, "user_id", "section", "rank", output=args.output)
 
 
 @command(
     "search",
     option("text", "the words to look for"),
     NUM,
+    SAVE,
     option("--all-fields", "search genres and year as well as titles", action="store_true"),
 )
 def _search(store: Store, args: argparse.Namespace) -> None:
     """Print the movies most relevant to some words."""
-    _show(Recommender(store).search(args.text, args.num, args.all_fields), "rank")
+    hits = Recommender(store).search(args.text, args.num, args.all_fields)
+    _show(hits, "rank", output=args.output)
 
 
 @command(
@@ -225,8 +229,13 @@ def _filter(args: argparse.Namespace) -> Column:
     return passes
 
 
-def _show(rows: DataFrame, *order: str) -> None:
-    rows.orderBy(*order).show(MAX_PRINTED_ROWS, truncate=False)
+def _show(rows: DataFrame, *order: str, output: str | None = None) -> None:
+    """Print all rows in order, or write them to ``output``."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows, count = materialize_measured(rows, F.count("*"))
+        rows.orderBy(*order).show(count, truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
