@@ -90,8 +90,8 @@ class ByteNetwork(NamedTuple):
         windows = sliding_window_view(chunks.rows, FILTER_BYTES, axis=1)
         seen = windows[np.arange(len(chunks.rows)), peaks]
         slots = np.arange(N_FILTERS * FILTER_BYTES).reshape(N_FILTERS, 1, -1) * 256 + seen
-        credit = np.repeat(at_pool, FILTER_BYTES)
-        by_byte = np.bincount(slots.ravel(), credit, N_FILTERS * FILTER_BYTES * 256).reshape(-1, 256)
+        credit, n_slots = np.repeat(at_pool, FILTER_BYTES), N_FILTERS * FILTER_BYTES * 256
+        by_byte = np.bincount(slots.ravel(), credit, n_slots).reshape(-1, 256)
         return ByteNetwork(
             embedding=by_byte.T @ self.filters.reshape(-1, EMBEDDING_SIZE),
             filters=(by_byte @ self.embedding).reshape(N_FILTERS, -1),

@@ -43,9 +43,9 @@ def learn_lexicon(
     At most ``per_label`` toxic (1) and as many clean (0) documents are used, of which near copies
     mostly count once. Without examples of both, ``start`` is returned.
     """
-    family = F.array_min(shingle_hashes("text"))
-    sample = labelled_sample(docs, labels, per_label).groupBy("label", family)
-    sample = materialize(sample.agg(F.min_by("text", "doc_id").alias("text")).select("label", "text"))
+    family = F.array_min(shingle_hashes("text")).alias("family")
+    families = labelled_sample(docs, labels, per_label).groupBy("label", family)
+    sample = materialize(families.agg(F.min_by("text", "doc_id").alias("text")))
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         return start

@@ -71,7 +71,8 @@ GRANTS = {
         to whom the Software is furnished to do so, subject to the following conditions: The above
         copyright notice and this permission notice shall be included in all copies or substantial
         portions of the Software.""",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
+        v. 2.0""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 

@@ -58,7 +58,9 @@ class Lexicon:
     exceptions: Sequence[str] = ()
 
 
-STARTER_LEXICON = Lexicon(dict.fromkeys(INSULTS, 8.0) | dict.fromkeys(SLIGHTS, 4.0), HARMLESS_PHRASES)
+STARTER_LEXICON = Lexicon(
+    dict.fromkeys(INSULTS, 8.0) | dict.fromkeys(SLIGHTS, 4.0), HARMLESS_PHRASES
+)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFrame:
@@ -71,7 +73,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataF
     return docs.withColumns({"toxicity": _probability(hits), "toxic_terms": hits["terms"]})
 
 
-def drop_toxic(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON, limit: float = 0.5) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON, limit: float = 0.5
+) -> DataFrame:
     """The rows whose toxicity is below ``limit``, unchanged."""
     return docs.where(_probability(lexicon_hits("text", lexicon)) < limit)
 

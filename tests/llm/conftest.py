@@ -2,7 +2,15 @@
 
 import pytest
 
-from reelrank.llm import batches, corpus, inner_products, leads, minhash, near_duplicates, substrings
+from reelrank.llm import (
+    batches,
+    corpus,
+    inner_products,
+    leads,
+    minhash,
+    near_duplicates,
+    substrings,
+)
 from tests.limits import shrunken_limits
 
 LIMITS = [
@@ -19,7 +27,7 @@ LIMITS = [
 
 @pytest.fixture(params=["small", "huge"])
 def any_scale(request, spark, monkeypatch):
-    """Run a test as it is, and again with limits so tiny that it takes the routes for huge inputs."""
+    """Run a test as it is, and again with tiny limits, on the routes for huge inputs."""
     if request.param == "small":
         yield
         return

@@ -41,7 +41,8 @@ def prose(seed, n_words, n_distinct=5000):
     """Meaningless lower-case words."""
     draw, syllables = random.Random(seed), [c + v for c in "bdfgkmnprt" for v in "aeiou"]
     numbers = (draw.randrange(n_distinct) for _ in range(n_words))
-    return " ".join("".join(syllables[n // 50**i % 50] for i in range(2 + n // 2500)) for n in numbers)
+    spelt = ((syllables[n // 50**i % 50] for i in range(2 + n // 2500)) for n in numbers)
+    return " ".join(map("".join, spelt))
 
 
 def odd_rows():
@@ -79,6 +80,7 @@ def assert_stays_in_the_jvm(result, capsys):
 
 def held_out_rates(spark, scores, folder, label):
     """The share of held-out documents that are predicted right, for label 0 and for label 1."""
-    labelled = scores.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    labelled = scores.where("held_out").join(labels, "doc_id")
     right = F.avg((F.col("predicted") == F.col(label)).cast("int"))
     return [rate for _, rate in sorted(labelled.groupBy(label).agg(right).collect())]

@@ -57,7 +57,8 @@ def test_odd_rows(spark, vocabulary, monkeypatch):
     texts.append(" ".join(chr(code) * 2 for code in range(0x800)))
     rows = odd_rows() + list(enumerate(texts, 10))
     docs = with_clashes(documents(spark, rows))
-    found, encode = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect(), encoder(vocabulary)
+    found = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
+    encode = encoder(vocabulary)
     assert len(found) == len(rows)
     assert_clashes_survive(found)
     for row in found:

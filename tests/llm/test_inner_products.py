@@ -13,7 +13,7 @@ from tests.support import rows_of
 VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
 SHAPES = {
     "ties": lambda draw: draw.integers(-1, 2, (300, 3)),
-    "any_length": lambda draw: draw.integers(-99, 99, (300, 6)) * 10 ** draw.integers(0, 7, (300, 1)),
+    "any_length": lambda draw: draw.integers(-99, 99, (300, 6)) << draw.integers(0, 20, (300, 1)),
     "close": lambda draw: draw.integers(0, 2, (300, 4)) + 10**9,
 }
 

@@ -45,7 +45,7 @@ def test_all_notices_of_a_text_are_found(spark, gap):
 def test_differences_in_wording_are_named(spark):
     (row,) = scan(spark, [GRANTS["MIT"].replace("any person", "any  human being")])
     (notice,) = row.notices
-    assert (notice.missing, notice.added, notice.confirmed) == (["person"], ["human", "being"], True)
+    assert notice.confirmed and (notice.missing, notice.added) == (["person"], ["human", "being"])
 
 
 def test_changed_meanings_are_not_confirmed(spark):
@@ -56,7 +56,8 @@ def test_changed_meanings_are_not_confirmed(spark):
 
 def test_own_templates(spark):
     own = [Template("House", "for use within the lighthouse only")]
-    assert scan(spark, ["For use within the lighthouse only!"], own, "house")[0].licenses == ["House"]
+    (row,) = scan(spark, ["For use within the lighthouse only!"], own, "house")
+    assert row.licenses == ["House"]
 
 
 def test_sample_tables(spark, sample_tables):

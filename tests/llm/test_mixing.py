@@ -45,7 +45,7 @@ def test_each_leaf_takes_the_prefix_of_its_epochs(spark, any_scale, monkeypatch)
     monkeypatch.setattr(mixing, "PLACE_SHIFTS", (62, 60, 0))
     draw = random.Random(1)
     sizes = [draw.randint(1, 30) for _ in range(400)]
-    rows = [(n, prose(n, size), "en", "small" if n < 50 else "large") for n, size in enumerate(sizes)]
+    rows = [(n, prose(n, sizes[n]), "en", "small" if n < 50 else "large") for n in range(400)]
     docs = documents(spark, rows)
     place = F.xxhash64(F.lit(7), F.col("epoch").cast("bigint"), F.xxhash64("doc_id", "text"))
     sequence = docs.withColumn("epoch", F.explode(F.lit([0, 1, 2]))).orderBy("epoch", place)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelrank.llm.corpus import SCHEMAS
-from tests.llm.support import assert_clashes_survive, documents, odd_rows, prose, table, with_clashes
+from tests.llm.support import (
+    assert_clashes_survive,
+    documents,
+    odd_rows,
+    prose,
+    table,
+    with_clashes,
+)
 
 # The insults are made up for the test.
 PLANTED = {

@@ -75,7 +75,8 @@ def test_junk_counts_wherever_it_stands(spark):
 
 def test_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    assert min(held_out_rates(spark, queries.quality_scores(spark, folder), folder, "quality")) > 0.97
+    scores = queries.quality_scores(spark, folder)
+    assert min(held_out_rates(spark, scores, folder, "quality")) > 0.97
 
 
 @pytest.mark.parametrize("labels, share", [([], 0.5), ([(1, 1), (7, 1), (2, None)], 0.75)])

@@ -18,6 +18,7 @@ from tests.support import assert_same_rows
 EXAMPLES = "url STRING, verdict STRING"
 
 # These addresses are made up for the test.
+LONG_PATH = "/de/" + "x" * 50_000
 RULINGS = [
     ("https://A.Example.NET/en/x?q=/de/#/", "a.example.net", "/en/x", "example.net/en/", ALLOW),
     ("https://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
@@ -27,7 +28,7 @@ RULINGS = [
     ("https://example.net?/", "example.net", "", None, ALLOW),
     ("https://example.com:80/de/", "example.com:80", "/de/", None, ALLOW),
     ("://É.org/fr/\nx", "É.org", "/fr/\nx", "org/fr/", ALLOW),
-    (f"a://example.com/de/{'x' * 50_000}", "example.com", f"/de/{'x' * 50_000}", "example.com/de/", BLOCK),
+    (f"a://example.com{LONG_PATH}", "example.com", LONG_PATH, "example.com/de/", BLOCK),
     ("example.net/", "", "", None, ALLOW),
     ("", "", "", None, ALLOW),
     (None, "", "", None, ALLOW),
