@@ -5,7 +5,8 @@ all windows of words are brought together, and each window gets a *lead* to an e
 with the same hash. Leads only route; nothing is removed on the strength of a hash.
 
 Windows travel in packed parcels, at about nine bytes each. Every step passes on at most two
-windows per hash, so a passage in billions of documents burdens no single task.
+windows per hash, so a passage in billions of documents burdens no single task. Leads, at most one
+per repeated window, are merged per pair of documents and travel in parcels as well.
 """
 
 import math
@@ -20,18 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.batches import PIECE_BYTES, map_groups, places, run_bounds, text_pieces
-from reelrank.llm.words import window_hashes
+from reelrank.llm.words import MULTIPLIER, window_hashes
 from reelrank.operators.arrays import to_numpy
 from reelrank.session import task_limit
 
 # One shuffle sorts windows by at most this many more bits of their hash, which keeps parcels large.
 FAN_OUT_BITS = 13
 
-LEAD = ["doc_id", "source_id", "first", "last", "source_first", "source_last"]
-
-# A step's rows are parcels of windows or finished leads, with nulls in the other kind's columns.
-STEP = "cell BIGINT, hashes BINARY, origins BINARY, " + ", ".join(f"{n} BIGINT" for n in LEAD)
-STEP_TYPES = {"cell": pa.int64(), "hashes": pa.binary(), "origins": pa.binary()}
+# A parcel of windows has their hashes, and their ids and positions as columns. One of leads has no
+# hashes, and the columns of LEADS, whose ends are still the positions of the last windows.
+PARCELS = "cell BIGINT, hashes BINARY, columns BINARY"
+LEADS = ["doc_id", "source_id", "start", "source_start", "end", "source_end"]
 
 
 def find_leads(texts: DataFrame, width: int) -> DataFrame:
@@ -53,97 +53,107 @@ def find_leads(texts: DataFrame, width: int) -> DataFrame:
                 if len(hashes):
                     ids = np.repeat(to_numpy(batch["doc_id"][rows]), counts)
                     cell = int(hashes.sum()) >> (64 - cell_bits)
-                    for table in _step(hashes, ids, places(counts), cell, cell_bits, first_bits):
-                        yield from table.to_batches()
+                    leads, firsts = _match(hashes, np.stack([ids, places(counts)]))
+                    yield from _lead_parcels([leads], cell_bits).to_batches()
+                    yield from _window_parcels(*firsts, cell, first_bits, cell_bits).to_batches()
 
-    rows = texts.mapInArrow(read, STEP)
+    parcels = texts.mapInArrow(read, PARCELS)
     for bits in [*more_bits, None]:
-        rows = map_groups(rows, "cell", partial(_merge, cell_bits=cell_bits, bits=bits), STEP)
-    return rows.groupBy("doc_id", "source_id").agg(
-        F.min("first").alias("start"),
-        (F.max("last") + width).alias("end"),
-        F.min("source_first").alias("source_start"),
-        (F.max("source_last") + width).alias("source_end"),
-    )
-
-
-def _merge(cells: pa.Table, cell_bits: int, bits: int | None) -> Iterator[pa.Table]:
-    """Pass finished leads on, and take a step with the parcels of each cell."""
-    yield cells.filter(cells["hashes"].is_null())
-    unpack = zstandard.ZstdDecompressor().decompress
-    for start, end in pairwise(run_bounds(to_numpy(cells["cell"]))):
-        parcels = cells[start:end].select(list(STEP_TYPES)).drop_null().to_pydict()
-        if parcels["cell"]:
-            hashes = np.concatenate([_from_planes(data) for data in parcels["hashes"]])
-            origins = [_from_planes(unpack(data)).reshape(2, -1) for data in parcels["origins"]]
-            ids = np.concatenate([np.cumsum(steps) for steps, _ in origins])
-            positions = np.concatenate([own for _, own in origins])
-            cell = parcels["cell"][0]
-            yield from _step(hashes.view(np.uint64), ids, positions, cell, cell_bits, bits)
-
-
-def _step(
-    hashes: np.ndarray,
-    ids: np.ndarray,
-    positions: np.ndarray,
-    cell: int,
-    cell_bits: int,
-    bits: int | None,
-) -> Iterator[pa.Table]:
-    """Lead each window to the first with its hash, and deal those by the hash's first ``bits``."""
-    order = np.argsort(ids, kind="stable")
-    hashes, ids, positions = hashes[order], ids[order], positions[order]
+        parcels = map_groups(parcels, "cell", partial(_step, bits, cell_bits), PARCELS)
+    leads = map_groups(parcels, "cell", _gather, ", ".join(f"{name} BIGINT" for name in LEADS))
+    return leads.withColumns({name: F.col(name) + width for name in ("end", "source_end")})
+
+
+def _step(bits: int | None, cell_bits: int, parcels: pa.Table) -> Iterator[pa.Table]:
+    """Match the windows of each cell, and deal the first ones on by ``bits`` of their hash."""
+    yield parcels.filter(parcels["hashes"].is_null())
+    found = []
+    for cell, own in _cells(parcels.drop_null()):
+        hashes = np.concatenate([_from_planes(data) for data in to_numpy(own["hashes"])])
+        leads, firsts = _match(hashes.view(np.uint64), _unpack(own, n_columns=2))
+        found.append(leads)
+        if bits:
+            yield _window_parcels(*firsts, cell, bits, cell_bits)
+    if found:
+        yield _lead_parcels(found, cell_bits)
+
+
+def _gather(parcels: pa.Table) -> Iterator[pa.Table]:
+    for _, own in _cells(parcels):
+        yield pa.table(list(_merged(_unpack(own, len(LEADS)))), LEADS)
+
+
+def _match(hashes: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Lead each window to the first document with its hash. Also return that one's windows."""
+    order = np.argsort(origins[0], kind="stable")
+    hashes, (ids, positions) = hashes[order], origins.take(order, axis=1)
     codes = to_numpy(pa.array(hashes).dictionary_encode().indices)
     firsts = run_bounds(np.maximum.accumulate(codes))[:-1]
-    later = np.flatnonzero(ids[firsts][codes] < ids)
-    sources = firsts[codes[later]]
-    yield _leads(ids[later], ids[sources], positions[later], positions[sources], cell)
-    if bits is None:
-        return
+    repeats = np.delete(np.arange(len(codes)), firsts)
+    is_later = ids[firsts[codes[repeats]]] < ids[repeats]
+    later, again = repeats[is_later], repeats[~is_later]
+    pairs = np.stack([later, firsts[codes[later]]])
+    leads = _merged(np.vstack([ids[pairs], positions[pairs], positions[pairs]]))
+
     # A first document that has a window several times needs its lead for the outermost two.
-    again = np.flatnonzero((ids[firsts][codes] == ids) & (positions[firsts][codes] != positions))
     low, high = positions[firsts], positions[firsts]
     np.minimum.at(low, codes[again], positions[again])
     np.maximum.at(high, codes[again], positions[again])
     twice = np.flatnonzero(low < high)
     firsts, positions = np.insert(firsts, twice, firsts[twice]), np.insert(high, twice, low[twice])
-    yield _parcels(hashes[firsts], ids[firsts], positions, cell, bits, cell_bits - bits)
+    return leads, (hashes[firsts], np.stack([ids[firsts], positions]))
+
 
+def _merged(leads: np.ndarray) -> np.ndarray:
+    """One lead for each pair of documents, which spans all of theirs."""
+    leads = leads.take(np.lexsort(leads[1::-1]), axis=1)
+    starts = np.union1d(run_bounds(leads[0]), run_bounds(leads[1]))[:-1]
+    lowest = np.minimum.reduceat(leads[:4], starts, axis=1)
+    return np.vstack([lowest, np.maximum.reduceat(leads[4:], starts, axis=1)])
 
-def _parcels(
-    hashes: np.ndarray, ids: np.ndarray, positions: np.ndarray, cell: int, bits: int, spare: int
+
+def _window_parcels(
+    hashes: np.ndarray, origins: np.ndarray, sender: int, bits: int, cell_bits: int
 ) -> pa.Table:
-    """A parcel per hash prefix. The ``spare`` bits of its cell are the sender's, to spread load."""
-    prefixes = (hashes >> np.uint64(64 - bits)).view(np.int64)
+    """A cell's number starts with ``bits`` of the hash, and ends like the sender's."""
+    prefixes, spare = (hashes >> np.uint64(64 - bits)).view(np.int64), cell_bits - bits
     order = np.argsort(prefixes.astype(np.uint16), kind="stable")
-    hashes, ids, positions, prefixes = (x[order] for x in (hashes, ids, positions, prefixes))
-    bounds = run_bounds(prefixes)
-    origins = np.stack([np.diff(ids, prepend=0), positions])
-    origins[0, bounds[:-1]] = ids[bounds[:-1]]
-    pack = zstandard.ZstdCompressor(level=1).compress
-    return _step_rows(
-        cell=prefixes[bounds[:-1]] << spare | cell % (1 << spare),
-        hashes=[_to_planes(hashes[start:end]) for start, end in pairwise(bounds)],
-        origins=[pack(_to_planes(origins[:, start:end])) for start, end in pairwise(bounds)],
-    )
-
-
-def _leads(
-    ids: np.ndarray, source_ids: np.ndarray, own: np.ndarray, theirs: np.ndarray, cell: int
-) -> pa.Table:
-    """The first and last position on both sides, for each pair of documents."""
-    order = np.lexsort((source_ids, ids))
-    ids, source_ids, own, theirs = ids[order], source_ids[order], own[order], theirs[order]
-    starts = np.union1d(run_bounds(ids), run_bounds(source_ids))[:-1]
-    extremes = [f.reduceat(x, starts) for x in (own, theirs) for f in (np.minimum, np.maximum)]
-    columns = dict(zip(LEAD, [ids[starts], source_ids[starts], *extremes]))
-    return _step_rows(cell=np.full(len(starts), cell), **columns)
-
-
-def _step_rows(**columns: np.ndarray | list) -> pa.Table:
-    schema = pa.schema(STEP_TYPES | dict.fromkeys(LEAD, pa.int64()))
-    nulls = {field.name: pa.nulls(len(columns["cell"]), field.type) for field in schema}
-    return pa.table(nulls | columns, schema)
+    cells = prefixes[order] << spare | sender % (1 << spare)
+    return _pack(cells, origins.take(order, axis=1), hashes[order])
+
+
+def _lead_parcels(found: list[np.ndarray], cell_bits: int) -> pa.Table:
+    leads = _merged(np.hstack(found))
+    cells = (leads[0].astype(np.uint64) * MULTIPLIER >> np.uint64(64 - cell_bits)).view(np.int64)
+    order = np.argsort(cells, kind="stable")
+    return _pack(cells[order], leads.take(order, axis=1))
+
+
+def _pack(cells: np.ndarray, columns: np.ndarray, hashes: np.ndarray | None = None) -> pa.Table:
+    """A parcel for each run of equal cells. The rising ids are stored as differences."""
+    bounds, compress = run_bounds(cells), zstandard.ZstdCompressor(level=1).compress
+    coded = np.vstack([np.diff(columns[0], prepend=0), columns[1:]])
+    coded[0, bounds[:-1]] = columns[0, bounds[:-1]]
+    runs = [slice(*ends) for ends in pairwise(bounds)]
+    packed = {
+        "hashes": [None if hashes is None else _to_planes(hashes[run]) for run in runs],
+        "columns": [compress(_to_planes(coded[:, run])) for run in runs],
+    }
+    arrays = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
+    return pa.table({"cell": cells[bounds[:-1]], **arrays})
+
+
+def _unpack(parcels: pa.Table, n_columns: int) -> np.ndarray:
+    planes = map(zstandard.ZstdDecompressor().decompress, to_numpy(parcels["columns"]))
+    parts = [_from_planes(data).reshape(n_columns, -1) for data in planes]
+    for columns in parts:
+        columns[0] = columns[0].cumsum()
+    return np.hstack(parts)
+
+
+def _cells(parcels: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    cells = to_numpy(parcels["cell"])
+    return ((int(cells[start]), parcels[start:end]) for start, end in pairwise(run_bounds(cells)))
 
 
 def _to_planes(values: np.ndarray) -> bytes:
