@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.batches import PIECE_BYTES, map_groups, places, run_bounds, text_pieces
-from reelrank.llm.words import MULTIPLIER, window_hashes
+from reelrank.llm.windows import MULTIPLIER, window_hashes
 from reelrank.operators.arrays import to_numpy
 from reelrank.session import task_limit
 

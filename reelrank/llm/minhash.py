@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from reelrank.llm.batches import offsets, run_bounds, text_pieces
-from reelrank.llm.words import window_hashes
+from reelrank.llm.windows import window_hashes
 from reelrank.operators.arrays import is_among, to_numpy
 from reelrank.operators.components import Forest
 

@@ -1,53 +1,11 @@
-"""Words and runs of consecutive words. A word is a maximal run without ASCII white space."""
+"""The words of a text: maximal runs without ASCII white space."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import offsets
-from reelrank.operators.arrays import to_numpy
-
 WORD = r"[^\x20\x09-\x0D]+"
 
-# An odd number with well-mixed bits: 2**64 divided by the golden ratio.
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def words(text: Column | str) -> Column:
     """The words of a text, in order. Null has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
-
-
-def window_hashes(texts: pa.Array, width: int, pad: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every ``width`` consecutive words, text by text, and how many each has.
-
-    With ``pad`` a text of fewer words, but at least one, is a single window.
-    """
-    hashes, counts = _word_hashes(texts)
-    if pad:
-        missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
-        hashes = np.insert(hashes, np.repeat(np.cumsum(counts), missing), 0)
-        counts = counts + missing
-    n_starts = max(len(hashes) - width + 1, 0)
-    rolled = np.zeros(n_starts, dtype=np.uint64)
-    for shift in range(width):
-        rolled += hashes[shift : shift + n_starts]
-        rolled *= MULTIPLIER
-    n_windows = np.maximum(counts - width + 1, 0)
-    lengths = np.column_stack([n_windows, counts - n_windows]).ravel()
-    within_text = np.repeat(np.tile([True, False], len(counts)), lengths)
-    return rolled[within_text[:n_starts]], n_windows
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts = pc.ascii_split_whitespace(texts)
-    coded = parts.flatten().cast(pa.large_binary()).dictionary_encode()
-    known = np.fromiter(map(xxhash.xxh3_64_intdigest, to_numpy(coded.dictionary)), np.uint64)
-    # White space at either end of a text leaves an empty part there.
-    is_word = to_numpy(pc.binary_length(parts.flatten())) > 0
-    bounds = offsets(to_numpy(parts.value_lengths()))
-    bounds -= np.searchsorted(np.flatnonzero(~is_word), bounds)
-    return known[to_numpy(coded.indices)[is_word]], np.diff(bounds)
