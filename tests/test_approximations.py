@@ -8,7 +8,14 @@ import pyarrow as pa
 import pytest
 
 from reelrank.operators.arrays import to_lists
-from reelrank.operators.vector_search import COSINE, DEFAULT_EFFORT, DOT, build_index, index, sharded
+from reelrank.operators.vector_search import (
+    COSINE,
+    DEFAULT_EFFORT,
+    DOT,
+    build_index,
+    index,
+    sharded,
+)
 from reelrank.operators.vector_search.geometry import for_metric
 from reelrank.plans import evaluation, ratings, recommendations, serving, similarity
 from reelrank.plans.evaluation_sql import SORTED_ABSOLUTE_ERRORS
