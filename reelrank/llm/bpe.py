@@ -7,6 +7,7 @@ of them. Nothing is shuffled.
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -24,8 +25,8 @@ from reelrank.operators.arrays import to_numpy
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The text whose words share one replay, and the words or tokens that are looked up at a time.
-REPLAY_BYTES = 32 << 20
-LOOKUP_SIZE = 500_000
+REPLAY_BYTES = 16 << 20
+LOOKUP_SIZE = 100_000
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -33,41 +34,69 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
 
     A null or empty text has no tokens. Rows are independent, so ids may be null or repeated.
     """
-
-    def run(shares: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = regex.compile(pattern).findall
-        for texts in shares:
-            numbers, sequence, bounds = defaultdict(count().__next__), array("i"), [0]
-            for text in texts:
-                sequence.extend(map(numbers.__getitem__, split(text.as_py(), concurrent=False)))
-                bounds.append(len(sequence))
-            spellings = MergeReplay([word.encode() for word in numbers], vocabulary).run()
-            worded = pa.ListArray.from_arrays(bounds, np.asarray(sequence))
-            for rows in pieces(np.diff(bounds), LOOKUP_SIZE):
-                nested = _look_up(worded[rows], spellings)
-                ends = nested.values.offsets.take(nested.offsets)
-                yield pa.ListArray.from_arrays(ends, nested.values.values)
-
+    run = partial(_encoded, vocabulary=vocabulary, pattern=pattern)
     token_ids = map_texts(F.make_valid_utf8("text"), run, "ARRAY<INT>", REPLAY_BYTES)
     return docs.withColumn("token_ids", token_ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. It is null if they hold a null or unknown id."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
+    tokens = _token_table(vocabulary)
 
     @F.arrow_udf("BINARY")
     def run(batch: pa.Array) -> pa.Array:
-        decoded = []
-        for part in pieces(to_numpy(batch.value_lengths().fill_null(0)), LOOKUP_SIZE):
-            decoded.append(pc.binary_join(_look_up(batch[part], tokens, unknown), b""))
-        return pc.if_else(batch.is_valid(), pa.concat_arrays(decoded), None)
+        parts = pieces(to_numpy(batch.value_lengths().fill_null(0)), LOOKUP_SIZE)
+        decoded = pa.concat_arrays([_decoded(batch[part], tokens) for part in parts])
+        return pc.if_else(batch.is_valid(), decoded, None)
 
     return rows.withColumn("decoded", run("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+
+    def run(shares: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = _token_table(vocabulary)
+        for ids in _encoded(shares, vocabulary, pattern):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["ids", "bytes"])
+
+    both = map_texts(F.make_valid_utf8("text"), run, "ids ARRAY<INT>, bytes BINARY", REPLAY_BYTES)
+    return docs.withColumns({"token_ids": both["ids"], "decoded": both["bytes"]})
+
+
+def _encoded(
+    shares: Iterator[pa.Array], vocabulary: Vocabulary, pattern: str
+) -> Iterator[pa.Array]:
+    for texts in shares:
+        words, worded = _numbered_words(texts, pattern)
+        spellings = MergeReplay(words, vocabulary).run()
+        for rows in pieces(to_numpy(worded.value_lengths()), LOOKUP_SIZE):
+            nested = _look_up(worded[rows], spellings)
+            ends = nested.values.offsets.take(nested.offsets)
+            yield pa.ListArray.from_arrays(ends, nested.values.values)
+
+
+def _decoded(token_ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    return pc.binary_join(_look_up(token_ids, tokens, default=len(tokens) - 1), b"")
+
+
+def _token_table(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, followed by a null for unknown ids."""
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def _numbered_words(texts: pa.Array, pattern: str) -> tuple[list[bytes], pa.ListArray]:
+    """The distinct matches of the pattern, and each text as a list of positions among them."""
+    split = regex.compile(pattern).findall
+    numbers, sequence, bounds = defaultdict(count().__next__), array("i"), [0]
+    for text in texts:
+        sequence.extend(map(numbers.__getitem__, split(text.as_py(), concurrent=False)))
+        bounds.append(len(sequence))
+    words = [word.encode() for word in numbers]
+    return words, pa.ListArray.from_arrays(bounds, np.asarray(sequence))
+
+
 def _look_up(lists: pa.ListArray, table: pa.Array, default: int = 0) -> pa.ListArray:
     """Replace every number in the lists by that entry of the table, or else by the default one."""
     numbers = to_numpy(lists.flatten().fill_null(default))

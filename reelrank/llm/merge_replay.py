@@ -14,6 +14,9 @@ from reelrank.operators.arrays import distinct
 # Stands between words and where a token was merged away, and is the rank of pairs that never merge.
 NONE = 2**31 - 1
 
+# The index is first filled with this many pairs at a time, which bounds the memory for sorting.
+POSTED_PAIRS = 250_000
+
 
 class Vocabulary:
     """Tokens with their ranks, which are also their ids. Every single byte must be a token."""
@@ -30,7 +33,8 @@ class Vocabulary:
         left, right, self._merged = np.array([*sorted(merges), (NONE, NONE, NONE)]).T
         self._pairs = left << 32 | right
         # Tokens that are a part of some token which ranks before them.
-        self.outranked = {*left[left > self._merged].tolist(), *right[right > self._merged].tolist()}
+        parts = np.stack([left, right])
+        self.outranked = set(parts[parts > self._merged].tolist())
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -68,7 +72,8 @@ class MergeReplay:
         self._pair_rank = np.full_like(self._token, NONE)
         self._index: dict[int, list[np.ndarray]] = {}
         self._due: list[int] = []
-        self._post(positions[:-1])
+        for some in np.array_split(positions[:-1], len(positions) // POSTED_PAIRS + 1):
+            self._post(some)
 
     def run(self) -> pa.ListArray:
         """The token ids of each word."""

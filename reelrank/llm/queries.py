@@ -53,8 +53,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    vocabulary = multilingual_vocabulary()
-    return bpe.decode(bpe.encode(_documents(spark, folder), vocabulary), vocabulary).select(
+    return bpe.round_trip(_documents(spark, folder), multilingual_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.arrow_udf(_id_digests, "STRING")("token_ids").alias("ids_sha256"),
