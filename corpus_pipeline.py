@@ -50,8 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. Null counts as empty."""
-    vocabulary = multilingual_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, multilingual_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
