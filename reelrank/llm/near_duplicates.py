@@ -18,6 +18,7 @@ from reelrank.llm.batches import map_groups, map_texts
 from reelrank.llm.components import star_components
 from reelrank.llm.corpus import Facts, spare_name
 from reelrank.llm.minhash import SKETCH, MinHash
+from reelrank.llm.words import WORD
 from reelrank.operators.components import EDGES
 from reelrank.scratch import materialize
 
@@ -150,8 +151,9 @@ def _suspects(tiles: DataFrame, sets: DataFrame, method: MinHash) -> Facts:
 
 
 def _confirm(circles: Facts, texts: DataFrame, method: MinHash) -> DataFrame:
-    written = texts.where(F.col("text").rlike(r"\S"))
-    return map_groups(circles.join_to(written, "doc_id"), "circle", method.links, EDGES)
+    """Edges for the true links within circles. A row counts once however often it is repeated."""
+    written = circles.join_to(texts.where(F.col("text").rlike(WORD)), "doc_id").distinct()
+    return map_groups(written, "circle", method.links, EDGES)
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
