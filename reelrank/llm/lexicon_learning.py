@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.batches import map_texts
@@ -14,25 +14,30 @@ from reelrank.llm.fingerprints import shingle_hashes
 from reelrank.llm.folding import fold
 from reelrank.llm.toxicity import (
     BASE_LOG_ODDS,
+    PRIOR_WORDS,
     STARTER_LEXICON,
     Lexicon,
     lexicon_hits,
     term_patterns,
 )
+from reelrank.llm.words import words
 from reelrank.operators.arrays import to_numpy
 from reelrank.scratch import materialize
 
 # Words and their beginnings of these lengths are tried as terms.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 
-# A candidate is in this many toxic documents, and is this many times as likely in a toxic one.
-MIN_SUPPORT = 2
+# A candidate is in several toxic documents, and this many times as dense there as in clean ones.
+# Those are taken to have this many hits per hundred words in one further document.
 MIN_LIFT = 8
+UNSEEN_RATE = 0.15
 MAX_CANDIDATES = 3_000
 
-# The weights that a term can get, and the log-likelihood that a change of weight has to gain.
-WEIGHTS = np.array([0.0, 4.0, 8.0, 12.0])
-MIN_GAIN = 4.5
+# The weights that a term can get, and the log-likelihood that a change of weight has to gain. A
+# new term has to gain more than any one document can give.
+WEIGHTS = np.array([0.0, 3.0, 5.0, 7.0, 9.0, 12.0, 16.0])
+MIN_GAIN = 0.1
+NEW_TERM_GAIN = 0.5 - BASE_LOG_ODDS
 
 
 def learn_lexicon(
@@ -64,22 +69,29 @@ def _candidates(sample: DataFrame, n_clean: int, n_toxic: int) -> list[str]:
     def run(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(fold(to_numpy(texts)), pa.string()) for texts in pieces)
 
-    def stems(length: int) -> Column:
-        return F.regexp_extract_all("folded", F.lit(f" ([^ ]{{{length}}})"))
-
-    whole_words = F.regexp_extract_all("folded", F.lit("([^ ]+ )"))
-    patterns = F.array_distinct(F.concat(whole_words, *map(stems, STEM_LENGTHS)))
-    lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
+    folded = words(map_texts(F.make_valid_utf8("text"), run, "STRING"))
+    is_toxic, rate = F.col("label") == 1, 100 / (F.size("words") + PRIOR_WORDS)
+    occurrences = sample.withColumn("words", folded).select(
+        F.when(is_toxic, rate).otherwise(0).alias("toxic"),
+        F.when(is_toxic, 0).otherwise(rate).alias("clean"),
+        *(F.when(is_toxic, F.col("family")).alias(name) for name in ("first", "last")),
+        "words",
+    )
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    totals = [*sums, F.min("first").alias("first"), F.max("last").alias("last")]
+    stems = (F.expr(f"if(length(word) < {n}, NULL, left(word, {n}) || '*')") for n in STEM_LENGTHS)
+    lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + UNSEEN_RATE) / n_clean)
     best = (
-        sample.select("label", map_texts(F.make_valid_utf8("text"), run, "STRING").alias("folded"))
-        .select("label", F.explode(patterns).alias("pattern"))
-        .groupBy("pattern")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where((F.col("toxic") >= MIN_SUPPORT) & (lift >= MIN_LIFT))
-        .orderBy((F.col("toxic") * F.log(lift)).desc(), F.length("pattern").desc(), "pattern")
-        .take(MAX_CANDIDATES)
+        occurrences.withColumn("word", F.explode_outer("words"))
+        .groupBy("word")
+        .agg(*totals)
+        .withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+        .groupBy("term")
+        .agg(*totals)
+        .where((F.col("first") < F.col("last")) & (lift >= MIN_LIFT))
+        .orderBy(F.round(F.col("toxic") * F.log(lift), 6).desc(), F.length("term").desc(), "term")
     )
-    return [own[:-1] if own.endswith(" ") else f"{own}*" for own, _, _ in best]
+    return [row.term for row in best.take(MAX_CANDIDATES)]
 
 
 def _fit_weights(hits: pa.Table, trial: Lexicon) -> list[float]:
@@ -104,8 +116,8 @@ def _fit_weights(hits: pa.Table, trial: Lexicon) -> list[float]:
         return np.column_stack([np.bincount(term[rows], own, len(weights)) for own in gained])
 
     table = gains(np.arange(len(doc)))
-    while table.max() >= MIN_GAIN:
-        chosen, level = np.unravel_index(table.round(6).argmax(), table.shape)
+    while (net := table - np.where(weights, MIN_GAIN, NEW_TERM_GAIN)[:, None]).max() > 0:
+        chosen, level = np.unravel_index(net.round(6).argmax(), net.shape)
         own = np.flatnonzero(term == chosen)
         touched = np.flatnonzero(np.isin(doc, doc[own]))
         table -= gains(touched)

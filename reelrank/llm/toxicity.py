@@ -15,10 +15,10 @@ from reelrank.llm.folding import fold
 from reelrank.operators.arrays import to_numpy
 
 # The log-odds of a text without hits. A weight is what one hit per hundred words adds to it.
-BASE_LOG_ODDS = -4.0
+BASE_LOG_ODDS = -6.0
 
 # Every text counts as this much longer, so that one mild word does not condemn a short one.
-PRIOR_WORDS = 50
+PRIOR_WORDS = 100
 
 # Insults in English, French, German and Spanish, words that are only sometimes meant as such, and
 # harmless phrases that contain them.
@@ -59,14 +59,14 @@ class Lexicon:
 
 
 STARTER_LEXICON = Lexicon(
-    dict.fromkeys(INSULTS, 8.0) | dict.fromkeys(SLIGHTS, 4.0), HARMLESS_PHRASES
+    dict.fromkeys(INSULTS, 12.0) | dict.fromkeys(SLIGHTS, 5.5), HARMLESS_PHRASES
 )
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFrame:
     """Add ``toxicity`` from 0 to 1, and the ``toxic_terms`` that it rests on.
 
-    A text without hits, such as a null or empty one, scores 0.018. Rows are scored independently,
+    A text without hits, such as a null or empty one, scores 0.002. Rows are scored independently,
     so ids may be null or repeated, and nothing is shuffled.
     """
     hits = lexicon_hits("text", lexicon)

@@ -20,7 +20,7 @@ from tests.llm.support import (
 )
 
 LABELS = "doc_id BIGINT, label INT"
-NO_HITS = pytest.approx(1 / (1 + math.exp(4)))
+NO_HITS = pytest.approx(1 / (1 + math.exp(6)))
 
 
 def scores(spark, texts, lexicon=STARTER_LEXICON):
@@ -48,12 +48,12 @@ def test_numbers_and_borders_survive_folding():
 
 def test_the_score_follows_the_weighted_hits_per_word(spark):
     lexicon = Lexicon({"grok": 3.0, "snarf*": 1.0, "wet sock": 2.0})
-    text = f"grok grok groks snarfing unsnarf wet, sock {prose(1, 143)}"
-    assert scores(spark, [text], lexicon) == [pytest.approx(1 / (1 + math.exp(4 - 9 / 2)))]
+    text = f"grok grok groks snarfing unsnarf wet, sock {prose(1, 93)}"
+    assert scores(spark, [text], lexicon) == [pytest.approx(1 / (1 + math.exp(6 - 9 / 2)))]
 
 
 def test_exceptions_excuse_only_their_own_words(spark):
-    texts = ["the trash can", "pond scum; soap scum", "trash can trash", "the scum can"]
+    texts = ["the trash can", "pond scum; soap scum", "pond scum scum", "the scum can"]
     excused, twice, once, plain = scores(spark, texts)
     assert excused == twice == NO_HITS and min(once, plain) > 0.5
 
