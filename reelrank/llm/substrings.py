@@ -28,13 +28,14 @@ from reelrank.llm.suffix_automaton import (
     matching_statistics,
     maximal_spans,
 )
-from reelrank.scratch import materialize
+from reelrank.scratch import materialize_measured
 from reelrank.session import task_limit
 
-# The words of one automaton, and the most words and documents in all broadcast ones together.
+# The words of one automaton, and the most words, documents and bytes in all broadcast ones.
 SHARD_WORDS = 50_000
 BROADCAST_WORDS = 100_000
 BROADCAST_SOURCES = 2_000
+BROADCAST_TEXT_BYTES = 2 << 20
 
 PASSAGES = "shard INT, visitor BOOLEAN, doc_id BIGINT, text_hash BIGINT, start BIGINT, words BINARY"
 SPANS = "doc_id BIGINT, text_hash BIGINT, start BIGINT, end BIGINT"
@@ -53,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     come from files or a checkpoint.
     """
     texts = docs.select("doc_id", "text").dropna()
-    passages = materialize(_passages(texts, _routes(Facts(find_leads(texts, min_words)).rows)))
+    passages = _passages(texts, _routes(Facts(find_leads(texts, min_words)).rows))
     spans = Facts(
         _matched_spans(passages, min_words)
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
@@ -153,7 +154,10 @@ def _matched_spans(passages: DataFrame, min_words: int) -> DataFrame:
             for row in group:
                 yield from search(automaton, row)
 
-    sent, resident = passages.where(F.col("shard") < 0), passages.where(F.col("shard") >= 0)
+    to_send = F.expr("sum(if(shard < 0 AND NOT visitor, octet_length(words), 0))")
+    passages, n_bytes = materialize_measured(passages, to_send)
+    is_sent = (F.col("shard") < 0) & F.lit((n_bytes or 0) <= BROADCAST_TEXT_BYTES)
+    sent, resident = passages.where(is_sent), passages.where(~is_sent)
     reference = F.collect_set(F.struct("doc_id", "words"))
     shards = sent.where(~F.col("visitor")).groupBy("shard").agg(reference).collect()
     built = {n: build_automaton((i, bytes(words)) for i, words in own) for n, own in shards}
