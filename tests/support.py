@@ -30,6 +30,21 @@ def kill_at_commit(fatal, committed=False):
     return mock.patch.object(CommitLog, "write", dying_write)
 
 
+def losing_executors(spark):
+    """A context in which all shuffle output and cached blocks are lost after each checkpoint."""
+    frame, executor = type(spark.range(0)), spark._jsc.sc().env()
+    checkpoint = frame.checkpoint
+
+    def checkpoint_then_lose_the_rest(rows):
+        saved = checkpoint(rows)
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached_id in list(spark._jsc.getPersistentRDDs()):
+            executor.blockManager().master().removeRdd(cached_id, True)
+        return saved
+
+    return mock.patch.object(frame, "checkpoint", checkpoint_then_lose_the_rest)
+
+
 def run_sql(folder, statement):
     """A DuckDB relation for ``statement`` over the input tables in ``folder``."""
     connection = duckdb.connect()
