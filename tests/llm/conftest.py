@@ -12,6 +12,7 @@ from reelrank.llm import (
     substrings,
 )
 from tests.limits import shrunken_limits
+from tests.support import losing_executors
 
 LIMITS = [
     (batches, "PIECE_BYTES", 2_000),
@@ -27,11 +28,11 @@ LIMITS = [
 
 @pytest.fixture(params=["small", "huge"])
 def any_scale(request, spark, monkeypatch):
-    """Run a test as it is, and again with tiny limits, on the routes for huge inputs."""
+    """Run a test as it is, and again on the routes for huge inputs while executors get lost."""
     if request.param == "small":
         yield
         return
     for module, name, value in LIMITS:
         monkeypatch.setattr(module, name, value)
-    with shrunken_limits(spark):
+    with shrunken_limits(spark), losing_executors(spark):
         yield
