@@ -41,7 +41,9 @@ def test_small_tables_have_no_hot_keys(skewed):
 def test_the_ratings_of_a_heavy_user_are_summed_in_several_blocks(spark, at_scale, skewed):
     ratings = skewed.dropna().selectExpr("key AS user_id", "id AS movie_id", "3D AS rating")
     movies = spark.range(900).withColumn("factor", F.lit([1.0, 2.0]))
-    shares = PairBlocks(pair_terms(ratings), "user").moments(movies).where("id = 1").collect()
+    blocks = PairBlocks(pair_terms(ratings), "user")
+    partners = blocks.partners("user").join(movies, "id")
+    shares = blocks.moments("user", partners).where("id = 1").collect()
     assert sum(share.n for share in shares) == 300
     assert max(share.n for share in shares) < 150
 
