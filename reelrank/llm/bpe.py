@@ -53,27 +53,44 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two.
+
+    Also adds ``packed_ids``, the ids as the little-endian 32-bit integers that trainers read.
+    """
 
     def run(shares: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _token_table(vocabulary)
         for ids in _encoded(shares, vocabulary, pattern):
-            yield pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["ids", "bytes"])
+            packed = pa.array([own.astype("<u4").tobytes() for own in to_numpy(ids)])
+            yield pa.StructArray.from_arrays([ids, packed, _decoded(ids, tokens)], names)
 
-    both = map_texts(F.make_valid_utf8("text"), run, "ids ARRAY<INT>, bytes BINARY", REPLAY_BYTES)
-    return docs.withColumns({"token_ids": both["ids"], "decoded": both["bytes"]})
+    names = ["token_ids", "packed_ids", "decoded"]
+    returns = "token_ids ARRAY<INT>, packed_ids BINARY, decoded BINARY"
+    results = map_texts(F.make_valid_utf8("text"), run, returns, REPLAY_BYTES)
+    return docs.withColumns({name: results[name] for name in names})
 
 
 def _encoded(
     shares: Iterator[pa.Array], vocabulary: Vocabulary, pattern: str
 ) -> Iterator[pa.Array]:
     for texts in shares:
-        words, worded = _numbered_words(texts, pattern)
-        spellings = MergeReplay(words, vocabulary).run()
-        for rows in pieces(to_numpy(worded.value_lengths()), LOOKUP_SIZE):
-            nested = _look_up(worded[rows], spellings)
-            ends = nested.values.offsets.take(nested.offsets)
-            yield pa.ListArray.from_arrays(ends, nested.values.values)
+        yield from _spelt_out(*_replayed(texts, vocabulary, pattern))
+
+
+def _replayed(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> tuple[pa.Array, pa.Array]:
+    """Each text as a list of word numbers, and the token ids of each word."""
+    words, worded = _numbered_words(texts, pattern)
+    # Workers are reused, and a replay should not come on top of what earlier work has freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return worded, MergeReplay(words, vocabulary).run()
+
+
+def _spelt_out(worded: pa.ListArray, spellings: pa.ListArray) -> Iterator[pa.Array]:
+    for rows in pieces(to_numpy(worded.value_lengths()), LOOKUP_SIZE):
+        nested = _look_up(worded[rows], spellings)
+        ends = nested.values.offsets.take(nested.offsets)
+        yield pa.ListArray.from_arrays(ends, nested.values.values)
 
 
 def _decoded(token_ids: pa.ListArray, tokens: pa.Array) -> pa.Array:

@@ -1,10 +1,7 @@
 """Ready-made corpus queries ``(spark, folder)``, and the settings that they run with."""
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +53,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.round_trip(_documents(spark, folder), multilingual_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "STRING")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -150,9 +147,3 @@ def _predictions(scored: DataFrame, score: str, held_out: Column, threshold: flo
         F.col(score).alias("score"),
         (F.col(score) >= threshold).cast("int").alias("predicted"),
     )
-
-
-def _id_digests(token_ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids, written as little-endian unsigned 32-bit integers."""
-    lists = token_ids.to_numpy(zero_copy_only=False)
-    return pa.array([hashlib.sha256(np.asarray(ids, "<u4")).hexdigest() for ids in lists])

@@ -59,7 +59,8 @@ def test_odd_rows(spark, vocabulary, monkeypatch):
     docs = with_clashes(documents(spark, rows))
     found = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
     encode = encoder(vocabulary)
-    assert len(found) == len(rows) and bpe.round_trip(docs, vocabulary).collect() == found
+    assert len(found) == len(rows)
+    assert bpe.round_trip(docs, vocabulary).drop("packed_ids").collect() == found
     assert_clashes_survive(found)
     for row in found:
         assert (row.token_ids, row.decoded) == (encode(row.text or ""), (row.text or "").encode())
