@@ -5,12 +5,13 @@ readers see only what the latest commit lists. So a job that dies leaves the sto
 user and movie vectors can be switched in one step. Nothing is overwritten or removed.
 
 In a keyed table a later part overrides earlier ones, which makes the cost of a write follow the
-size of the change and not of the table. Of two writers at a time, the slower has to start again.
+size of the change and not of the table. Writers may work at the same time; one has to start again
+only if another has meanwhile changed a table that it read or wrote.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import astuple
 from functools import reduce
 from itertools import compress
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.keyed import latest_per_key, replace_rows, require_unique_keys
 from reelrank.schemas import Table, conform, no_rows
-from reelrank.sources.commits import CommitLog
+from reelrank.sources.commits import CommitLog, ConcurrentWriteError
 
 # So that a long-running stream does not pile up parts, this many recent ones of one generation are
 # merged into a part of the next. The first part, which is usually the bulk load, is left alone.
@@ -30,6 +31,9 @@ LOG_PARTS_PER_MERGE = 100
 # Ends the name of a part that was written together with those of other tables.
 SHARED = "-shared"
 
+# Ends the name of a part whose files lie in partition folders.
+PARTITIONED = "-partitioned"
+
 
 class Snapshot:
     """All ``tables`` as of one commit, and the ``marks`` in which jobs note their progress."""
@@ -37,12 +41,12 @@ class Snapshot:
     def __init__(self, store: "Store", number: int, content: dict):
         self.spark = store.spark
         self.number = number
-        self.marks: dict[str, int] = content.get("marks", {})
+        self.marks: dict[str, int] = dict(content.get("marks", {}))
         self.tables = {
             name: Table(name, schema, *map(tuple, layout))
             for name, schema, *layout in content.get("tables", [])
         }
-        self._parts: dict[str, list[str]] = content.get("parts", {})
+        self._parts: dict[str, list[str]] = dict(content.get("parts", {}))
         self._location = store.location
 
     def parts(self, table: Table) -> list[str]:
@@ -53,6 +57,15 @@ class Snapshot:
         """The table with its declared types. One that was never written is empty."""
         return self._read_parts(table, self.parts(table))
 
+    def read_folders(self, table: Table, folders: Column) -> DataFrame:
+        """A table without a key, less the partition folders for which ``folders`` is false."""
+        partitioned = [part for part in self.parts(table) if part.endswith(PARTITIONED)]
+        rows = self._read_parts(table, [p for p in self.parts(table) if p not in partitioned])
+        for part in partitioned:
+            found = self.spark.read.schema(table.schema).parquet(self._path(table, part))
+            rows = rows.union(found.where(folders).select(rows.columns))
+        return rows
+
     def read_latest_part(self, table: Table) -> DataFrame:
         """The rows of the table's last write."""
         return self._read_parts(table, self.parts(table)[-1:])
@@ -62,7 +75,7 @@ class Snapshot:
             return no_rows(self.spark, table.schema)
         if not table.key or len(parts) == 1:
             paths = [self._path(table, part) for part in parts]
-            return self.spark.read.schema(table.schema).parquet(*paths)
+            return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
         first, *later = (self._read_parts(table, [part]) for part in parts)
         changes = later[0]
         if len(later) > 1:
@@ -83,6 +96,15 @@ class Transaction(Snapshot):
     changes nothing, if they hold a null or repeated key.
     """
 
+    def __init__(self, store: "Store", number: int, content: dict):
+        super().__init__(store, number, content)
+        self._used: set[Table] = set()
+
+    def parts(self, table: Table) -> list[str]:
+        """The table's parts, on which the transaction depends from now on."""
+        self._used.add(table)
+        return super().parts(table)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key."""
         if table.key:
@@ -110,9 +132,10 @@ class Transaction(Snapshot):
         self._merge_recent(table, KEYED_PARTS_PER_MERGE)
         return self._write(table, rows, after=self.parts(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._write(table, rows, after=[])
+    def replace(self, table: Table, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, partitioned by their extra BIGINT columns ``folders``."""
+        self._used.add(table)
+        return self._write(table, rows, after=[], folders=folders)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one part, a plain scan, with a range of its order in each file."""
@@ -121,10 +144,21 @@ class Transaction(Snapshot):
         elif len(self.parts(table)) > 1:
             self.replace(table, self.read(table))
 
-    def content(self) -> dict:
-        """What the commit file will hold."""
-        tables = [astuple(table) for table in self.tables.values()]
-        return {"tables": tables, "parts": dict(self._parts), "marks": dict(self.marks)}
+    def content(self, start: Snapshot, latest: Snapshot) -> dict | None:
+        """The commit that adds the changes since ``start`` to ``latest``, if there are any."""
+        written = {t.name: t for t in self.tables.values() if self._parts[t.name] != start.parts(t)}
+        marks = dict(self.marks.items() - start.marks.items())
+        if not written and not marks:
+            return None
+        stale = [table.name for table in self._used if start.parts(table) != latest.parts(table)]
+        stale += [name for name in marks if start.marks.get(name) != latest.marks.get(name)]
+        if stale:
+            raise ConcurrentWriteError(f"another job has changed {', '.join(sorted(stale))}")
+        return {
+            "tables": [astuple(table) for table in (latest.tables | written).values()],
+            "parts": latest._parts | {name: self._parts[name] for name in written},
+            "marks": latest.marks | marks,
+        }
 
     def _merge_recent(self, table: Table, count: int) -> None:
         while len(parts := self.parts(table)) > count:
@@ -134,12 +168,21 @@ class Transaction(Snapshot):
             self._write(table, self._read_parts(table, parts[-count:]), parts[:-count], newest + 1)
 
     def _write(
-        self, table: Table, rows: DataFrame, after: list[str], generation: int = 0
+        self,
+        table: Table,
+        rows: DataFrame,
+        after: list[str],
+        generation: int = 0,
+        folders: Sequence[str] = (),
     ) -> DataFrame:
-        part = f"{generation}-{uuid.uuid4().hex}"
-        typed = conform(rows, table.schema)
-        ordered = typed.sortWithinPartitions(*map(F.expr, table.order)) if table.order else typed
-        ordered.write.parquet(self._path(table, part))
+        part = f"{generation}-{uuid.uuid4().hex}{PARTITIONED if folders else ''}"
+        rows = conform(rows, ", ".join([table.schema, *(f"{name} BIGINT" for name in folders)]))
+        if folders:
+            # Each folder's rows go to one task, or to several if they are too many for one.
+            rows = rows.hint("rebalance", *folders)
+        if order := [*folders, *table.order]:
+            rows = rows.sortWithinPartitions(*map(F.expr, order))
+        rows.write.parquet(self._path(table, part), partitionBy=list(folders) or None)
         written = self._read_parts(table, [part])
         if table.key:
             require_unique_keys(written, *table.key)
@@ -173,11 +216,12 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes together when it ends, and none of them if it raises."""
-        transaction = Transaction(self, *self._commit(None))
-        before = transaction.content()
+        commit = self._commit(None)
+        start, transaction = Snapshot(self, *commit), Transaction(self, *commit)
         yield transaction
-        if transaction.content() != before:
-            self.commits.write(transaction.number + 1, transaction.content())
+        while content := transaction.content(start, latest := self.snapshot()):
+            with suppress(ConcurrentWriteError):
+                return self.commits.write(latest.number + 1, content)
 
     def _commit(self, number: int | None) -> tuple[int, dict]:
         number = self.commits.latest() if number is None else number

@@ -104,6 +104,33 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert rows_of(store.read(LOG)) == [(0,)]
 
 
+def test_writers_of_different_tables_both_commit(spark, store):
+    with store.transaction() as slow:
+        slow.append(LOG, spark.range(5))
+        slow.marks["slow"] = 1
+        with store.transaction() as fast:
+            fast.upsert(KEYED, spark.range(2))
+            fast.marks["fast"] = 2
+    latest = store.snapshot()
+    assert (latest.read(LOG).count(), latest.read(KEYED).count()) == (5, 2)
+    assert (latest.marks, set(latest.tables)) == ({"slow": 1, "fast": 2}, {"log", "keyed"})
+
+
+def test_a_writer_is_refused_if_what_it_read_has_changed(spark, stocked):
+    with pytest.raises(ConcurrentWriteError, match="keyed"), stocked.transaction() as slow:
+        slow.append(LOG, slow.read(KEYED))
+        with stocked.transaction() as fast:
+            fast.upsert(KEYED, spark.range(1))
+    assert stocked.read(LOG).count() == 0
+
+
+def test_two_writers_cannot_both_note_the_same_progress(store):
+    with pytest.raises(ConcurrentWriteError, match="batch"), store.transaction() as slow:
+        slow.marks["batch"] = 0
+        with store.transaction() as fast:
+            fast.marks["batch"] = 0
+
+
 def test_writes_must_suit_the_table(spark, store):
     with store.transaction() as transaction:
         with pytest.raises(ValueError, match="use upsert"):
