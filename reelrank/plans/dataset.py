@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.jobs.ratings import append_ratings
 from reelrank.operators.catalog import build_catalog, with_poster_urls
 from reelrank.operators.models import usable_vectors
 from reelrank.operators.rating_lines import check_lines
-from reelrank.operators.ratings import valid_ratings
+from reelrank.operators.ratings import check_ratings, valid_ratings
 from reelrank.schemas import MOVIES, USERS
 from reelrank.scratch import new_folder
 from reelrank.sources.store import Store
@@ -72,3 +73,9 @@ class Dataset:
     def store_in_service(self) -> Store:
         """A new store that holds the catalogue and the model in service."""
         return self.new_store(self.modelled_catalog(), self.read("user_models"))
+
+    def with_rating_log(self, store: Store) -> Store:
+        """``store``, after the rating log was loaded into it."""
+        with store.transaction() as transaction:
+            append_ratings(transaction, check_ratings(self.read("ratings")))
+        return store

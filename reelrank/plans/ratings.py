@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.filters import logged_during
-from reelrank.jobs.ratings import append_ratings, load_rating_lines, merge_current_ratings
+from reelrank.jobs.counts import verify_write
+from reelrank.jobs.layout import organize_ratings, read_ratings
+from reelrank.jobs.ratings import load_rating_lines, merge_current_ratings
 from reelrank.operators.catalog import look_up_once
 from reelrank.operators.rating_lines import check_lines, infer_field_types
 from reelrank.operators.ratings import (
@@ -105,13 +107,35 @@ def rejected_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 def append_rating_files(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ratings after the good lines of the delivered files were added to the log's."""
     data = Dataset(spark, folder)
-    store = data.new_store()
-    with store.transaction() as transaction:
-        append_ratings(transaction, check_ratings(data.read("ratings")))
+    store = data.with_rating_log(data.new_store())
     load_rating_lines(store, data.read("rating_lines"))
     return store.read(RATINGS).drop("line_id")
 
 
+def organize_stored_ratings(
+    spark: SparkSession,
+    folder: str,
+    user_id: int = 12,
+    during: tuple[datetime, datetime] = (datetime(2016, 1, 1), datetime(2016, 2, 1)),
+) -> DataFrame:
+    """All stored ratings and the file that holds each, once arranged by user and time.
+
+    As a spot check before the commit, the reads of one user and of one time range must give as
+    many rows as they did before.
+    """
+    data = Dataset(spark, folder)
+    store = data.with_rating_log(data.new_store())
+    load_rating_lines(store, data.read("rating_lines"))
+    before = store.snapshot()
+    with store.transaction() as transaction:
+        organize_ratings(transaction)
+        for read in ({"user_ids": [user_id]}, {"during": during}):
+            expected = read_ratings(before, **read).count()
+            verify_write(RATINGS, read_ratings(transaction, **read), expected)
+    located = store.read(RATINGS).withColumn("data_file", F.input_file_name())
+    return located.drop("file_name", "line_id")
+
+
 def merge_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """One current rating per user and movie, from the log and then the delivered files."""
     data = Dataset(spark, folder)
