@@ -51,6 +51,12 @@ in_service AS (
     SELECT 'user' AS side, user_id AS id, NULL::VARCHAR AS title, model FROM user_models
     UNION ALL SELECT 'movie', movie_id, title, model FROM catalog
 ),
+after_changes AS (
+    SELECT 'movie' AS side, movie_id AS id, title, release_year, genres, tmdb_id, change_id, model
+    FROM (FROM latest_changes
+          UNION ALL BY NAME FROM catalog ANTI JOIN latest_changes USING (movie_id))
+    UNION ALL BY NAME SELECT 'user' AS side, user_id AS id, model FROM user_models
+),
 predictions AS NOT MATERIALIZED (
     SELECT user_id, movie_id, release_year, list_dot_product(u.v, c.v) AS score
     FROM user_vectors u, candidates c

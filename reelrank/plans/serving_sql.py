@@ -2,12 +2,14 @@
 
 from reelrank.plans.dataset_sql import DEFINITIONS, best
 
-ANSWER_REQUESTS = f"""{DEFINITIONS},
+_WITH_OTHER_USERS = f"""{DEFINITIONS},
 other_users AS (
     SELECT request_id, k, u.user_id, list_dot_product(q, u.unit) AS score
     FROM asked a JOIN user_vectors u ON u.user_id <> a.user_id
     WHERE kind = 'similar_users' AND q IS NOT NULL
-),
+)"""
+
+ANSWER_REQUESTS = f"""{_WITH_OTHER_USERS},
 lists AS (
     SELECT request_id, list(id ORDER BY rank) AS hit_ids, list(score ORDER BY rank) AS scores
     FROM (SELECT request_id, rank, movie_id AS id, score FROM movie_hits
@@ -21,6 +23,33 @@ SELECT request_id,
        coalesce(hit_ids, []) AS hit_ids, coalesce(scores, []) AS scores
 FROM asked LEFT JOIN lists USING (request_id)"""
 
+SERVE_HIT_RECORDS = f"""{_WITH_OTHER_USERS},
+entries AS (
+    SELECT request_id, rank, movie_id AS id, score, 'movie' AS side FROM movie_hits
+    UNION ALL SELECT *, 'user' FROM {best("other_users", "request_id", "user_id", "k")}
+    UNION ALL SELECT request_id, 0, movie_id, NULL, 'movie' FROM asked
+              WHERE kind = 'similar_movies' AND q IS NOT NULL
+    UNION ALL SELECT request_id, 0, user_id, NULL, 'user' FROM asked
+              WHERE kind IN ('user_recs', 'similar_users') AND q IS NOT NULL
+),
+records AS (
+    SELECT 'movie' AS side, movie_id AS id, * FROM catalog
+    UNION ALL BY NAME SELECT 'user' AS side, user_id AS id, model FROM user_models
+)
+SELECT request_id, rank, side, id, score, title, release_year, genres, tmdb_id, model.*
+FROM entries JOIN records USING (side, id)"""
+
+FETCH_STORED_RECORDS = f"""{DEFINITIONS},
+calls AS (
+    SELECT 'movie' AS side, lookup_id AS call_id, list_pos, movie_id AS id FROM lookup_requests
+    UNION ALL SELECT 'user', request_id, 1, user_id FROM rec_requests
+              WHERE kind IN ('user_recs', 'similar_users')
+)
+SELECT side, call_id, list_pos, id, s.id IS NOT NULL AS found, title, release_year, genres, tmdb_id,
+       if(side = 'user', model.factor, NULL) AS factor, model.version_id,
+       if(side = 'user', model.trained_at, NULL) AS trained_at
+FROM calls LEFT JOIN after_changes s USING (side, id)"""
+
 COUNT_REQUEST_CANDIDATES = f"""{DEFINITIONS}
 SELECT request_id, coalesce(n, 0) AS n_candidates
 FROM rec_requests
