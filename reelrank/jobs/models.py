@@ -4,9 +4,12 @@ Vectors of different training runs cannot be compared. These jobs therefore work
 transaction, and readers see the new users and the new movies together or not at all.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from reelrank.functions.vectors import WIDTH
+from reelrank.jobs.counts import verify_write
 from reelrank.jobs.quarantine import quarantine
 from reelrank.operators.keyed import latest_per_key, newer_rows, touched_by, updated_rows
 from reelrank.operators.models import (
@@ -94,6 +97,20 @@ def fold_in_movies(
     return fitted
 
 
+def fold_in_newcomers(transaction: Transaction, settings: Settings = Settings()) -> Factors:
+    """Fold in the stored movies and then the users, who thus profit from the new movie vectors."""
+    ratings = transaction.read(RATINGS)
+
+    def fold(job: Callable[..., DataFrame], table: Table, partners: Table) -> DataFrame:
+        vectors = usable_vectors(transaction.read(partners), settings.width)
+        fitted = job(transaction, ratings, vectors, settings)
+        verify_write(table, transaction.read_latest_part(table), fitted.count())
+        return fitted
+
+    movies = fold(fold_in_movies, MOVIES, USERS)
+    return Factors(fold(fold_in_users, USERS, MOVIES), movies)
+
+
 def export_models(
     users: DataFrame, movies: DataFrame, folder: str, export_id: int = 1, width: int = WIDTH
 ) -> None:

@@ -8,7 +8,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.filters import has_model
@@ -67,6 +67,13 @@ def one_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("side") == side).drop("side").withColumnRenamed("id", f"{side}_id")
 
 
+def with_rating_counts(rows: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add ``n_ratings`` to rows by ``side`` and ``id``, counting both sides in one scan."""
+    counts = ratings.select(F.inline(_owners())).groupBy("side", "id")
+    counted = rows.join(counts.agg(F.count("*").alias("n_ratings")), ["side", "id"], "left")
+    return counted.fillna(0, ["n_ratings"])
+
+
 def flatten(models: DataFrame, width: int = WIDTH) -> DataFrame:
     """The rows that have a factor, with the model's fields, its length and usability as columns."""
     factor = F.col("model.factor")
@@ -116,9 +123,13 @@ def check_exports(exports: DataFrame, width: int = WIDTH) -> DataFrame:
 
 def accepted_exports(checked: DataFrame) -> DataFrame:
     """The usable rows of :func:`check_exports` by side and id; one with both ids counts twice."""
-    owners = F.array(
-        *(F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES)
-    )
     # A filter on the reason would be pushed down and parse every text several more times.
-    accepted = checked.select(F.inline(F.when(F.col("reason").isNull(), owners)), "*")
+    accepted = checked.select(F.inline(F.when(F.col("reason").isNull(), _owners())), "*")
     return accepted.where(F.col("id").isNotNull()).drop("user_id", "movie_id", "reason")
+
+
+def _owners() -> Column:
+    """A row's user and its movie, each as ``side`` and ``id``."""
+    return F.array(
+        *(F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES)
+    )
