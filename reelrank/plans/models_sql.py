@@ -26,3 +26,21 @@ IMPORT_FACTORS = f"{DEFINITIONS} FROM imported"
 PUBLISH_EXPORTED_MODEL = f"""{DEFINITIONS}
 SELECT side, id, title, export_id IS NOT NULL AS updated, factor, version_id, trained_at
 FROM published"""
+
+MAINTAINED_STORE = f"""{DEFINITIONS},
+stored_ratings AS (
+    SELECT user_id, movie_id FROM timed_events UNION ALL SELECT user_id, movie_id FROM good_lines
+),
+counts AS (
+    SELECT 'user' AS side, user_id AS id, count(*) AS n FROM stored_ratings GROUP BY 2
+    UNION ALL SELECT 'movie', movie_id, count(*) FROM stored_ratings GROUP BY 2
+),
+records AS (
+    FROM after_changes s FULL JOIN imported USING (side, id) WHERE side = 'user' OR s.id IS NOT NULL
+)
+SELECT side, id, title, release_year, genres, tmdb_id, change_id, export_id,
+       if(export_id IS NULL, model.factor, factor) AS factor,
+       if(export_id IS NULL, model.version_id, version_id) AS version_id,
+       if(export_id IS NULL, model.trained_at, trained_at) AS trained_at,
+       coalesce(n, 0) AS n_ratings
+FROM records LEFT JOIN counts USING (side, id)"""

@@ -1,18 +1,24 @@
 """The loading jobs, fed by streams. None drops a row for being late."""
 
+import threading
+from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.vectors import WIDTH
-from reelrank.jobs.catalog import apply_changes
+from reelrank.jobs.catalog import apply_changes, apply_changes_keeping_exports
 from reelrank.jobs.models import publish_newer_exports
 from reelrank.jobs.ratings import append_ratings
 from reelrank.operators.rating_lines import check_lines
 from reelrank.sources.store import Store, Transaction
 from reelrank.streaming.sink import start_stream
 
+# How long to wait for one of several streams before looking at the next.
+WATCH_SECONDS = 1
+
 
 def follow_rating_lines(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append the good lines of arriving rating files and quarantine the others.
@@ -39,3 +45,45 @@ def follow_factor_exports(
     """Put exported vectors into service as they arrive. Per id, the latest export wins."""
     apply = partial(publish_newer_exports, width=width)
     return start_stream(exports, store, "factor_exports", apply, every)
+
+
+def maintain_store(
+    lines: DataFrame,
+    changes: DataFrame,
+    exports: DataFrame,
+    store: Store,
+    every: str | None = None,
+    width: int = WIDTH,
+) -> list[StreamingQuery]:
+    """Start three streams that keep ratings, catalogue and vectors current at the same time.
+
+    Every stored movie holds its latest export, whichever of the two came first, and the table
+    ``unknown_movies`` lists the exported movies that the store still lacks. So the outcome does
+    not depend on how the streams interleave. Catalogue and vectors both write the movies and take
+    turns; ratings load beside them. Wait for the streams with :func:`await_all`.
+    """
+    in_turn = partial(start_stream, every=every, turn=threading.Lock())
+    publish = partial(publish_newer_exports, width=width)
+    starts = [
+        partial(follow_rating_lines, lines, store, every),
+        partial(in_turn, changes, store, "movie_changes", apply_changes_keeping_exports),
+        partial(in_turn, exports, store, "factor_exports", publish),
+    ]
+    streams = []
+    with ExitStack() as on_failure:
+        for start in starts:
+            streams.append(start())
+            on_failure.callback(streams[-1].stop)
+        on_failure.pop_all()
+    return streams
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = streams
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(WATCH_SECONDS)]
+    finally:
+        for stream in streams:
+            stream.stop()

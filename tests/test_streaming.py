@@ -5,12 +5,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelrank import schemas
+from reelrank.jobs.catalog import apply_changes_keeping_exports
+from reelrank.jobs.models import publish_newer_exports
 from reelrank.jobs.serving import server_for
+from reelrank.operators.models import check_exports
 from reelrank.operators.rating_lines import check_lines
 from reelrank.operators.ratings import top_rated, valid_ratings
 from reelrank.plans import catalog, models
 from reelrank.plans.dataset import Dataset
 from reelrank.plans.dataset_sql import DEFINITIONS
+from reelrank.plans.models_sql import MAINTAINED_STORE
 from reelrank.plans.serving_sql import USER_REQUEST_HITS
 from reelrank.sources.files import read_line_stream
 from reelrank.sources.tables import read_table_stream
@@ -24,6 +28,10 @@ from tests.support import (
     rows_of,
 )
 
+EXPORTED_BUT_NOT_STORED = f"""{DEFINITIONS}
+SELECT id AS movie_id, export_id FROM imported ANTI JOIN after_changes USING (side, id)
+WHERE side = 'movie'"""
+
 
 @pytest.fixture
 def data(spark, odd_tables):
@@ -129,6 +137,41 @@ def test_three_streams_load_one_store_at_once(spark, data, tmp_path):
         assert_matches_sql(store.read(table).select(serial).dropna(), data.folder, expected)
 
 
+def test_a_maintained_store_survives_a_stop(spark, data, tmp_path):
+    store = data.with_rating_log(data.store_in_service())
+    names = ["rating_lines", "movie_changes", "factor_exports"]
+    for name in names:
+        data.read(name).repartition(2).write.parquet(f"{tmp_path}/{name}")
+    inputs = [read_table_stream(spark, name, f"{tmp_path}/{name}", 1) for name in names]
+    first = store.snapshot().number
+    with kill_at_commit(first + 3), pytest.raises(StreamingQueryException):
+        loading.await_all(loading.maintain_store(*inputs, store))
+    assert not spark.streams.active
+    loading.await_all(loading.maintain_store(*inputs, store))
+    assert store.snapshot().number == first + 6
+    assert_matches_sql(models.store_overview(store), data.folder, MAINTAINED_STORE)
+    lines, changes, exports = map(data.read, names)
+    for table, serial, faulty in [
+        (schemas.REJECTED_RATINGS, "line_id", check_lines(lines).dropna(subset="reason")),
+        (schemas.REJECTED_CHANGES, "change_id", changes.where("movie_id IS NULL")),
+        (schemas.REJECTED_EXPORTS, "export_id", check_exports(exports).dropna(subset="reason")),
+    ]:
+        assert rows_of(store.read(table).select(serial).dropna()) == rows_of(faulty.select(serial))
+
+
+@pytest.mark.parametrize("vectors_first", [False, True])
+def test_a_movie_and_its_vector_may_arrive_in_either_order(data, vectors_first):
+    store = data.store_in_service()
+    jobs = {"movie_changes": apply_changes_keeping_exports, "factor_exports": publish_newer_exports}
+    for name in reversed(jobs) if vectors_first else jobs:
+        with store.transaction() as transaction:
+            jobs[name](transaction, data.read(name))
+    expected = f"SELECT * EXCLUDE (n_ratings) FROM ({MAINTAINED_STORE})"
+    assert_matches_sql(models.store_overview(store).drop("n_ratings"), data.folder, expected)
+    unknown = store.read(schemas.UNKNOWN_MOVIES).drop("model")
+    assert_matches_sql(unknown, data.folder, EXPORTED_BUT_NOT_STORED)
+
+
 def test_user_requests(data, store, feed):
     model = data.store_in_service()
     feed("rec_requests", store, lambda asked: serving.serve_user_requests(asked, model, store))
