@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.functions.filters import in_genre, released_between, title_has, title_lacks
-from reelrank.jobs import build, catalog, models, ratings, serving
+from reelrank.jobs import build, catalog, layout, models, ratings, refresh, serving
 from reelrank.operators.models import both_sides, coverage, usable_vectors
 from reelrank.operators.ranking import DEFAULT_LIST_SIZE
+from reelrank.operators.records import RECORD
 from reelrank.operators.scoring import error_by_version
 from reelrank.operators.training import Settings
 from reelrank.recommender import Recommender
@@ -20,7 +21,7 @@ from reelrank.session import build_session
 from reelrank.sources.files import read_exports, read_line_stream
 from reelrank.sources.store import Store
 from reelrank.sources.tables import read_table, read_table_stream
-from reelrank.streaming.loading import follow_rating_lines
+from reelrank.streaming.loading import await_all, follow_rating_lines, maintain_store
 from reelrank.streaming.serving import load_and_retrain, serve_requests
 
 Option = tuple[str, dict]
@@ -64,6 +65,7 @@ LISTING = [
     option("--posters", "Parquet table of tmdb_id and poster_path"),
 ]
 OUTPUT = option("output", "location of the store that receives the answers")
+COLUMNS = option("--columns", "the record columns wanted; by default all", nargs="+")
 EVERY = option("--every", "keep running, with a batch at this interval, such as '1 minute'")
 
 
@@ -104,11 +106,20 @@ def _retrain(store: Store, args: argparse.Namespace) -> None:
 def _fold_in(store: Store, args: argparse.Namespace) -> None:
     """Give vectors to rated movies and rating users that have none, without retraining."""
     with store.transaction() as transaction:
-        stored = transaction.read(schemas.RATINGS)
-        users = usable_vectors(transaction.read(schemas.USERS), args.width)
-        models.fold_in_movies(transaction, stored, users, _settings(args))
-        movies = usable_vectors(transaction.read(schemas.MOVIES), args.width)
-        models.fold_in_users(transaction, stored, movies, _settings(args))
+        models.fold_in_newcomers(transaction, _settings(args))
+
+
+@command(
+    "refresh",
+    option("files", "path of delivered rating files"),
+    option("changes", "Parquet table of movie changes"),
+    TRAINING[0],
+)
+def _refresh(store: Store, args: argparse.Namespace) -> None:
+    """Load new ratings, merge catalogue changes, and fold in the ids left without a vector."""
+    changes = read_table(store.spark, "movie_changes", args.changes)
+    folded = refresh.refresh(store, args.files, changes, args.changes, _settings(args))
+    print(f"folded in {folded.movies.count()} movies and {folded.users.count()} users")
 
 
 @command("export", option("folder", "new folder for the text files"))
@@ -141,10 +152,13 @@ def _inspect(store: Store, args: argparse.Namespace) -> None:
 
 @command("compact")
 def _compact(store: Store, _: argparse.Namespace) -> None:
-    """Rewrite every table as one part, which speeds up reading after many small writes."""
-    with store.transaction() as transaction:
-        for table in transaction.tables.values():
-            transaction.compact(table)
+    """Rewrite every table as one part, and arrange the ratings by user and time."""
+    for table in store.published().tables.values():
+        with store.transaction() as transaction:
+            if table.name == schemas.RATINGS.name:
+                layout.organize_ratings(transaction)
+            else:
+                transaction.compact(table)
 
 
 @command("serve", option("requests", "Parquet table of requests"), OUTPUT)
@@ -155,6 +169,28 @@ def _serve(store: Store, args: argparse.Namespace) -> None:
     _show(answers.groupBy("status").count(), "status")
 
 
+@command("serve-records", option("requests", "Parquet table of requests"), COLUMNS, SAVE)
+def _serve_records(store: Store, args: argparse.Namespace) -> None:
+    """Answer a table of requests with the stored records of their seeds and hits."""
+    requests = read_table(store.spark, "rec_requests", args.requests)
+    records = serving.serve_records(store, requests, args.columns or RECORD, args.width)
+    _show(records, "request_id", "rank", output=args.output)
+
+
+@command(
+    "fetch",
+    option("table", "the table to fetch from", choices=["movies", "users"]),
+    option("ids", "Parquet table with movie_id or user_id"),
+    COLUMNS,
+    SAVE,
+)
+def _fetch(store: Store, args: argparse.Namespace) -> None:
+    """Print the stored records of a table of ids, and mark the ids that the store lacks."""
+    table = schemas.MOVIES if args.table == "movies" else schemas.USERS
+    records = serving.fetch_records(store, table, store.spark.read.parquet(args.ids), args.columns)
+    _show(records, *table.key, output=args.output)
+
+
 @command("similar", *LISTING)
 def _similar(store: Store, args: argparse.Namespace) -> None:
     """Print the movies most like the given ones."""
@@ -203,6 +239,21 @@ def _follow_ratings(store: Store, args: argparse.Namespace) -> None:
     stream.awaitTermination()
 
 
+@command(
+    "maintain",
+    option("ratings", "folder in which rating files arrive"),
+    option("changes", "folder in which Parquet files of movie changes arrive"),
+    option("exports", "folder in which Parquet files of exported vectors arrive"),
+    EVERY,
+)
+def _maintain(store: Store, args: argparse.Namespace) -> None:
+    """Follow ratings, catalogue changes and exported vectors at the same time."""
+    lines = read_line_stream(store.spark, args.ratings)
+    changes = read_table_stream(store.spark, "movie_changes", args.changes)
+    exports = read_table_stream(store.spark, "factor_exports", args.exports)
+    await_all(maintain_store(lines, changes, exports, store, args.every, args.width))
+
+
 @command("follow-requests", option("inbox", "folder in which request files arrive"), OUTPUT, EVERY)
 def _follow_requests(store: Store, args: argparse.Namespace) -> None:
     """Answer requests as they arrive, always from the latest model."""
