@@ -67,7 +67,8 @@ def track_user_vectors(
     version_id = Stamp.matching(movies).version_id
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(pair_terms(valid_ratings(batch))) as terms, PairBlocks(terms, "user") as blocks:
+        with cached(pair_terms(valid_ratings(batch))) as terms:
+            blocks = PairBlocks(terms, "user")
             raters = terms.select(F.col("user_id").alias("id"))
             earlier = touched_by(raters, transaction.read(USER_MOMENTS), USER_MOMENTS.key)
             arrived = blocks.moments("user", blocks.partners("user").join(partners, "id"))

@@ -18,6 +18,7 @@ LIMITS = [
     (matching, "CHUNK_HITS", 300),
     (recommend, "BROADCAST_GENRES", 0),
     (least_squares, "BLOCK_PAIRS", 500),
+    (least_squares, "SLICE_PAIRS", 100),
     (least_squares, "CHUNK_IDS", 7),
     (text_search, "RARE_MOVIES", 2),
     (text_search, "FEW_PAIRS", 0),
