@@ -20,6 +20,9 @@ from reelrank.scratch import materialize
 
 SEGMENT_ITERATIONS = 20
 
+# The queries whose bounds for all tiles a task holds at a time.
+CHUNK_QUERIES = 4096
+
 
 def taste_segments(users: DataFrame, segments: int, seed: int = 12) -> DataFrame:
     """``user_id, segment``: a k-means grouping of the users' vectors, numbered from 0."""
@@ -61,9 +64,15 @@ def near_duplicate_groups(movies: DataFrame, min_cosine: float) -> DataFrame:
 
 def _link(queries: pa.Table, block: Block) -> Iterator[pa.Table]:
     """A spanning forest of the pairs of query and item whose cosine reaches the query's floor."""
+    forest = Forest(np.concatenate([to_numpy(queries["item_id"]), block.ids]))
+    for first in range(0, len(queries), CHUNK_QUERIES):
+        _join_close(forest, queries.slice(first, CHUNK_QUERIES), block)
+    yield forest.edges()
+
+
+def _join_close(forest: Forest, queries: pa.Table, block: Block) -> None:
     ids, floor = to_numpy(queries["item_id"]), to_numpy(queries["floor"])[:, None]
     vectors = unit(to_matrix(queries["vector"]))
-    forest = Forest(np.concatenate([ids, block.ids]))
     query_nodes, item_nodes = forest.nodes(ids), forest.nodes(block.ids)
     tiles, bounds, _ = block.tiles(NO_TAG, vectors, np.ones(len(ids)))
     for members, within_reach in zip(tiles, (rounded(bounds) >= floor).T):
@@ -77,4 +86,3 @@ def _link(queries: pa.Table, block: Block) -> Iterator[pa.Table]:
             rows, scores = rows[close[:, 0]], scores[close[:, 0]]
             query, item = np.nonzero(rounded(scores) >= floor[rows])
             forest.join(query_nodes[rows[query]], nodes[item])
-    yield forest.edges()
