@@ -7,7 +7,7 @@ from reelrank.operators import text_search
 from reelrank.operators.recommend import similar
 from reelrank.operators.skew import salted_join
 from reelrank.plans.dataset import Dataset
-from reelrank.scratch import materialize
+from reelrank.scratch import settle
 
 
 def search_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +28,8 @@ def search_then_similar(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     data = Dataset(spark, folder)
     searches = data.read("search_requests").withColumn("num", F.lit(1))
     best = text_search.search(searches, data.catalog(), text_search.all_fields())
-    meant = materialize(best.select("search_id", F.col("movie_id").alias("seed_id")))
-    movies = data.candidates()
+    meant = settle(best.select("search_id", F.col("movie_id").alias("seed_id")))
+    movies = settle(data.candidates().select("movie_id", "vector"))
     seeds = movies.join(meant.select(F.col("seed_id").alias("movie_id")).distinct(), "movie_id")
     lists = salted_join(meant, similar(seeds, movies, "movie_id", k), "seed_id")
     return lists.select("search_id", "rank", "seed_id", "movie_id", "score")
