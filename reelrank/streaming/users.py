@@ -20,8 +20,8 @@ from reelrank.operators.least_squares import (
 from reelrank.operators.models import Stamp, stamp_factors
 from reelrank.operators.ratings import top_rated, valid_ratings
 from reelrank.operators.training import Settings
-from reelrank.schemas import FOLDED_USERS, TOP_RATED, USER_MOMENTS, USERS
-from reelrank.scratch import cached
+from reelrank.schemas import FOLDED_USERS, TOP_RATED, USER_MOMENTS, USER_PAIRS, USERS
+from reelrank.scratch import Scratch, cached
 from reelrank.sources.store import Store, Transaction
 from reelrank.streaming.sink import start_stream
 
@@ -59,22 +59,39 @@ def track_user_vectors(
 ) -> StreamingQuery:
     """Keep each user's best-fitting vector for the fixed ``movies``, over all their ratings so far.
 
-    Only the users' running moments are stored, so earlier ratings are never read again. Each new
-    vector also goes into service, under the version of the movies that it fits.
+    A user's rated movies are stored while they are few, and running moments from then on, so the
+    log is never read again. Each new vector also goes into service, under the version of the
+    movies that it fits.
     """
     partners = movies.select("movie_id", "vector").toDF("id", "factor")
     solver = Solver(settings.regularisation, settings.nonnegative)
     version_id = Stamp.matching(movies).version_id
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(pair_terms(valid_ratings(batch))) as terms:
-            blocks = PairBlocks(terms, "user")
+        with Scratch() as scratch, cached(pair_terms(valid_ratings(batch))) as terms:
             raters = terms.select(F.col("user_id").alias("id"))
-            earlier = touched_by(raters, transaction.read(USER_MOMENTS), USER_MOMENTS.key)
-            arrived = blocks.moments("user", blocks.partners("user").join(partners, "id"))
-            totals = transaction.upsert(USER_MOMENTS, add_moments(earlier.union(arrived)))
-        solved = solve_moments(totals, solver).toDF("user_id", "n_ratings", "factor")
-        fitted = transaction.upsert(FOLDED_USERS, solved)
+            listed, summed = (
+                scratch.save(touched_by(raters, transaction.read(table), table.key))
+                for table in (USER_PAIRS, USER_MOMENTS)
+            )
+            blocks = PairBlocks(terms.union(_terms_of(listed, summed)), "user", save=scratch.save)
+            needed = blocks.partners("user").join(partners, "id")
+            summaries = scratch.save(blocks.summaries("user", needed, solver))
+            few, many = (summaries.where(test("moments")) for test in (F.isnull, F.isnotnull))
+            moments = add_moments(summed.union(many.select(summed.columns)))
+            totals = transaction.upsert(USER_MOMENTS, moments)
+            # A user with moments loses their lists, so that no rating counts twice.
+            lists = few.unionByName(totals.select("id"), allowMissingColumns=True)
+            transaction.upsert(USER_PAIRS, lists)
+            solved = few.select("id", "n", "factor").union(solve_moments(totals, solver))
+            fitted = transaction.upsert(FOLDED_USERS, solved.toDF("user_id", "n_ratings", "factor"))
         transaction.upsert(USERS, stamp_factors(fitted, Stamp(version_id)))
 
     return start_stream(ratings, store, FOLDED_USERS.name, apply, every)
+
+
+def _terms_of(listed: DataFrame, summed: DataFrame) -> DataFrame:
+    """The pair terms in users' stored lists, and an empty term for each user who has moments."""
+    pairs = listed.select("id", F.inline(F.arrays_zip("partners", "targets", "counts")))
+    terms = pairs.selectExpr("id", "partners", "double(counts) AS weight", "targets", "counts")
+    return terms.union(summed.selectExpr("id", "0L", "0D", "0D", "0L"))
