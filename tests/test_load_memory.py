@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from reelrank.jobs.counts import reconcile
 from reelrank.jobs.ratings import load_rating_csv, load_rating_files
 from reelrank.operators.rating_lines import HEADER
-from reelrank.schemas import RATINGS
+from reelrank.schemas import RATINGS, REJECTED_RATINGS
 from reelrank.session import SPLIT_SETTING, splits_of_at_most
 from tests.support import Killed, rows_of
 
@@ -57,3 +58,13 @@ def test_the_split_size_is_only_lowered_and_is_put_back_after_a_failure(spark, g
         assert (inside, spark.conf.get(SPLIT_SETTING, None)) == (used, given)
     finally:
         spark.conf.unset(SPLIT_SETTING)
+
+
+def test_counts_add_up_over_the_small_splits_of_a_load(store, tmp_path, small_splits):
+    # Every tenth user id is corrupted on purpose; the text is made up for the test.
+    users = [user if user % 10 else "?????" for user in range(20_000)]
+    counts = load_rating_csv(store, delivery(tmp_path, users))
+    report = reconcile(store.snapshot(), {RATINGS: counts})
+    assert rows_of(report) == [("ratings", 20_000, 18_000, 18_000, True)]
+    assert store.read(REJECTED_RATINGS).count() == 2_000
+    assert max(map(len, users_by_file(store))) <= SPLIT_LINES
