@@ -1,15 +1,16 @@
 """A larger delivery of ratings is sorted by more tasks, not by larger ones."""
 
 from contextlib import suppress
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelrank.jobs.counts import reconcile
-from reelrank.jobs.ratings import load_rating_csv, load_rating_files
-from reelrank.operators.rating_lines import HEADER
-from reelrank.schemas import RATINGS, REJECTED_RATINGS
+from reelrank.jobs.ratings import append_ratings, load_rating_csv, load_rating_files
+from reelrank.operators.rating_lines import HEADER, check_lines
+from reelrank.schemas import RATING_LINE, RATINGS, REJECTED_RATINGS
 from reelrank.session import SPLIT_SETTING, splits_of_at_most
 from tests.support import Killed, rows_of
 
@@ -68,3 +69,54 @@ def test_counts_add_up_over_the_small_splits_of_a_load(store, tmp_path, small_sp
     assert rows_of(report) == [("ratings", 20_000, 18_000, 18_000, True)]
     assert store.read(REJECTED_RATINGS).count() == 2_000
     assert max(map(len, users_by_file(store))) <= SPLIT_LINES
+
+
+def sort_memory(rows):
+    """The bytes that the last sort of ``rows`` takes when they are computed."""
+    step = rows._jdf.queryExecution().executedPlan()
+    step.execute().count()
+    if step.nodeName() == "AdaptiveSparkPlan":
+        step = step.executedPlan().plan()
+    while step.nodeName() != "Sort":
+        step = step.children().head()
+    return step.metrics().apply("peakMemory").value()
+
+
+@pytest.mark.parametrize("load", [load_rating_csv, load_rating_files])
+def test_a_long_path_takes_no_more_sort_memory_than_a_short_one(store, tmp_path, monkeypatch, load):
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    deep = tmp_path.joinpath(*["d" * 200] * 4)
+    deep.mkdir(parents=True)
+    peaks = []
+    for folder in (tmp_path, deep):
+        assert load(store, delivery(folder, range(90_000))) == (90_000, 90_000)
+        peaks.append(sort_memory(written[-1]))
+    assert 0 < peaks[0] == peaks[1]
+
+
+@pytest.mark.parametrize("load", [load_rating_csv, load_rating_files])
+def test_stored_and_quarantined_rows_name_their_own_file(store, tmp_path, load):
+    paths = []
+    for user, name in enumerate(["plain", "a b", "50%", "été", "[x]", 'say "hi"']):
+        (folder := tmp_path / "in" / name).mkdir(parents=True)
+        # The second user id is corrupted on purpose; the text is made up for the test.
+        paths.append(delivery(folder, [user, f"?{user}"]))
+    assert load(store, f"{tmp_path}/in/*") == (12, 6)
+    for table, order in ((RATINGS, "user_id"), (REJECTED_RATINGS, "line_text")):
+        rows = store.read(table).orderBy(order).collect()
+        assert [unquote(urlparse(row.file_name).path) for row in rows] == paths
+
+
+@pytest.mark.parametrize("files", [[], ["b"], ["b", "", "b", "absent", 'é"\n']])
+def test_the_named_files_do_not_change_what_is_stored(spark, store, files):
+    names = ["b", None, "", "a", 'é"\n', "b"]
+    lines = [(n, name, LINE.format(n).strip()) for n, name in enumerate(names)]
+    with store.transaction() as transaction:
+        append_ratings(transaction, check_lines(spark.createDataFrame(lines, RATING_LINE)), files)
+    assert rows_of(store.read(RATINGS).select("user_id", "file_name")) == list(enumerate(names))
